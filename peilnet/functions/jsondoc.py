@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
@@ -65,3 +67,61 @@ def has_key(doc: Column | str, key: str) -> Column:
     """Whether a top-level key is present in a JSON object, even when its value is null."""
     doc = F.col(doc) if isinstance(doc, str) else doc
     return F.array_contains(F.json_object_keys(doc), F.lit(key))
+
+
+OBJECT_DDL = "map<string,variant>"
+_REMOVE = object()
+
+
+def to_variant(value) -> Column:
+    """A Python value or a column as a variant, for placing into a document."""
+    if isinstance(value, Column):
+        return value.cast("variant")
+    return F.parse_json(F.lit(json.dumps(value)))
+
+
+def _path_tree(sets: dict[str, object], removes: list[str]) -> dict:
+    tree: dict = {}
+    for path, value in list(sets.items()) + [(p, _REMOVE) for p in removes]:
+        node = tree
+        *parents, leaf = path.split(".")
+        for part in parents:
+            node = node.setdefault(part, {})
+            if not isinstance(node, dict):
+                raise ValueError(f"path {path} passes through a value that is also set")
+        node[leaf] = value
+    return tree
+
+
+def _patch_map(doc: Column, tree: dict) -> Column:
+    touched = list(tree)
+    kept = F.map_filter(doc, lambda k, v: ~k.isin(touched))
+    keys, values = [], []
+    for key, node in tree.items():
+        if node is _REMOVE:
+            continue
+        if isinstance(node, dict):
+            child = F.coalesce(F.try_variant_get(F.try_element_at(doc, F.lit(key)), "$", OBJECT_DDL),
+                               F.create_map().cast(OBJECT_DDL))
+            value = F.parse_json(F.to_json(_patch_map(child, node)))
+        else:
+            value = to_variant(node)
+        keys.append(F.lit(key))
+        values.append(value)
+    if not keys:
+        return kept
+    return F.map_concat(kept, F.map_from_arrays(F.array(*keys), F.array(*values)))
+
+
+def patch_document(doc: Column | str, sets: dict[str, object] | None = None,
+                   removes: list[str] | None = None) -> Column:
+    """Set or remove keys of a JSON object held as text, keeping every other key and null.
+
+    Paths are dotted (``a.b.c``); a set creates missing parents. Values are Python values or columns.
+    Text that is not a JSON object gives null.
+    """
+    doc = F.col(doc) if isinstance(doc, str) else doc
+    tree = _path_tree(sets or {}, removes or [])
+    if not tree:
+        return doc
+    return F.to_json(_patch_map(F.from_json(doc, OBJECT_DDL), tree))

@@ -46,3 +46,14 @@ def utc_date_text(utc: Column | str) -> Column:
     """The UTC calendar date of an instant as ``yyyy-MM-dd``."""
     utc = F.col(utc) if isinstance(utc, str) else utc
     return F.to_date(utc).cast("string")
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end`` (``timestamp_ntz``), floored; independent of the session zone."""
+    start = F.col(start) if isinstance(start, str) else start
+    end = F.col(end) if isinstance(end, str) else end
+    gap = end - start
+    total = (F.extract(F.lit("DAY"), gap).cast("decimal(20,6)") * 86400
+             + F.extract(F.lit("HOUR"), gap) * 3600 + F.extract(F.lit("MINUTE"), gap) * 60
+             + F.extract(F.lit("SECOND"), gap))
+    return F.floor(total).cast("long")
