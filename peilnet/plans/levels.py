@@ -294,3 +294,86 @@ def boundary_double_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("int").alias("procedure_count"),
                  F.array_sort(F.collect_list("procedure_idx")).alias("procedure_idxs"))
             .where(F.col("procedure_count") >= 2))
+
+
+def series_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: pending, delivered and null-valued current measurements, and the time range to deliver."""
+    t = Tables(spark, tables_dir)
+    m = M.with_utc_time(M.current_versions(t.measurements))
+    pending = M.is_pending()
+    per_series = m.groupBy("series_id").agg(
+        F.count_if(pending).alias("pending"),
+        F.count_if(F.col("validation_code").eqNullSafe(F.lit("V"))).alias("delivered"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.min(F.when(pending, F.col("utc_time"))).alias("oldest_pending"),
+        F.max(F.when(pending, F.col("utc_time"))).alias("newest_pending"))
+    series = t.timeseries.select("series_id").distinct()
+    return series.join(per_series, "series_id", "left").select(
+        "series_id", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("pending", "delivered", "null_values")],
+        "oldest_pending", "newest_pending")
+
+
+def measurement_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current measurements per series and quality status: rows, missing values, detection limits, delivered."""
+    m = M.current_versions(Tables(spark, tables_dir).measurements)
+    return (m.groupBy("series_id", status_of("flag").alias("status_quality_control"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("null_values"),
+                 F.count_if(F.col("detection_limit").isNotNull()).alias("with_detection_limit"),
+                 F.count_if(F.col("validation_code").eqNullSafe(F.lit("V"))).alias("delivered")))
+
+
+def late_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending measurements older than the newest delivered time of their series (they arrived late)."""
+    m = M.with_utc_time(M.current_versions(Tables(spark, tables_dir).measurements)).where(
+        F.col("utc_time").isNotNull())
+    delivered = (m.where(F.col("validation_code").eqNullSafe(F.lit("V"))).groupBy("series_id")
+                 .agg(F.max("utc_time").alias("latest_delivered")))
+    return (m.where(M.is_pending()).join(delivered, "series_id")
+            .where(F.col("utc_time") < F.col("latest_delivered"))
+            .select("measurement_id", "series_id", F.col("utc_time").alias("time"), "latest_delivered", "landed_at"))
+
+
+def procedure_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps and overlaps between consecutive procedures of each series, with the measurements a gap loses."""
+    t = Tables(spark, tables_dir)
+    p = M.procedure_intervals(t.timeseries).select("series_id", "procedure_idx", "start_time", "end_time")
+    nxt = p.select("series_id", (F.col("procedure_idx") - 1).alias("procedure_idx"),
+                   F.col("start_time").alias("next_start"))
+    pairs = p.join(nxt, ["series_id", "procedure_idx"])
+    kind = (F.when(F.col("end_time") < F.col("next_start"), F.lit("gap"))
+            .when(F.col("next_start") < F.col("end_time"), F.lit("overlap")))
+    found = pairs.select("series_id", "procedure_idx", kind.alias("kind"),
+                         F.least("end_time", "next_start").alias("from_time"),
+                         F.greatest("end_time", "next_start").alias("to_time")).where(F.col("kind").isNotNull())
+    gaps = found.where(F.col("kind") == "gap")
+    m = M.with_utc_time(M.current_versions(t.measurements)).where(F.col("utc_time").isNotNull()) \
+        .join(gaps.select("series_id").distinct(), "series_id", "left_semi")
+    lost = (gaps.alias("g").join(m.alias("m"), (F.col("g.series_id") == F.col("m.series_id"))
+                                 & (F.col("m.utc_time") > F.col("g.from_time"))
+                                 & (F.col("m.utc_time") < F.col("g.to_time")))
+            .groupBy("g.series_id", "g.procedure_idx").agg(F.count(F.lit(1)).alias("measurements")))
+    return (found.join(lost, ["series_id", "procedure_idx"], "left")
+            .select("series_id", "procedure_idx", "kind", "from_time", "to_time",
+                    F.coalesce("measurements", F.lit(0)).cast("long").alias("measurements")))
+
+
+def skipped_locations(spark: SparkSession, tables_dir: str, prefix: str = "") -> DataFrame:
+    """Per location with the prefix and level type: whether the delivery job can use it, or why not."""
+    t = Tables(spark, tables_dir)
+    locations = t.locations.where(F.col("code").startswith(prefix)).select(
+        "code", F.get_json_object("extra_metadata", "$.bro.broid_gld_imbro").alias("gld_bro_id"))
+    types = locations.withColumn("observation_type", F.explode(F.array(*[F.lit(x) for x in LEVEL_TYPES])))
+    series = (t.timeseries.where(F.col("observation_type").isin(*LEVEL_TYPES))
+              .select(F.col("location_code").alias("code"), "observation_type", "series_id",
+                      (F.coalesce(F.size(F.from_json(F.get_json_object("extra_metadata", "$.bro.procedure"),
+                                                    M.PROCEDURE_DDL)), F.lit(0)) > 0).alias("_has_proc")))
+    counted = series.groupBy("code", "observation_type").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("series_id").alias("series_id"),
+        F.max(F.col("_has_proc").cast("int")).alias("_proc"))
+    joined = types.join(counted, ["code", "observation_type"], "left")
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    reason = (F.when(F.col("gld_bro_id").isNull(), F.lit("no_dossier_id"))
+              .when(n == 0, F.lit("no_series")).when(n > 1, F.lit("several_series"))
+              .when(F.col("_proc") == 0, F.lit("no_procedure")).otherwise(F.lit("ok")))
+    return joined.select("code", "observation_type", reason.alias("reason"),
+                         F.when(n == 1, F.col("series_id")).alias("series_id"))

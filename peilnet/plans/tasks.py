@@ -78,12 +78,11 @@ def stuck_tasks(spark: SparkSession, tables_dir: str, as_of: _dt.datetime | None
                 max_age_seconds: int = DEFAULT_MAX_AGE_SECONDS) -> DataFrame:
     """Pending or processing tasks not updated for longer than ``max_age_seconds`` before ``as_of``.
 
-    Without ``as_of`` the newest ``updated_at`` in the table is the reference moment (a one-row aggregate).
+    Without ``as_of`` the newest ``updated_at`` in the table is the reference moment (a scalar subquery).
     """
     tasks = Tables(spark, tables_dir).upload_tasks
     if as_of is None:
-        moment = tasks.agg(F.max("updated_at").alias("_as_of"))
-        tasks = tasks.crossJoin(F.broadcast(moment))
+        tasks = tasks.withColumn("_as_of", tasks.agg(F.max("updated_at")).scalar())
     else:
         stamp = as_of.astimezone(_dt.timezone.utc).replace(tzinfo=None) if as_of.tzinfo else as_of
         tasks = tasks.withColumn("_as_of", F.lit(stamp).cast("timestamp_ntz"))

@@ -46,3 +46,16 @@ def job_folder(spark: SparkSession, job: str, *identity: str) -> str:
     """
     digest = hashlib.sha1("\x1f".join(identity).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/peilnet/{job}/{digest}"
+
+
+def materialize(df):
+    """Cut a frame's lineage by a reliable checkpoint in the shared checkpoint folder, eagerly.
+
+    Used where a result must not be recomputed after its inputs change, e.g. before appending to a table
+    the frame was derived from.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{checkpoint_root(spark)}/peilnet/rdd")
+    return df.checkpoint(eager=True)
