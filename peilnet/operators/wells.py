@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from peilnet.functions.text import date_part, decimal_text
 from peilnet.operators.validation import element_errors, errors_column, required_fields
-from peilnet.schemas import CABLE_DDL, ELECTRODE_DDL
+from peilnet.schemas import CABLE_DDL, ELECTRODE_DDL, ddl_type
 
 MINIMUM_LENGTH = 0.5
 DATUM = "NAP"
@@ -19,8 +18,7 @@ TUBE_DDL = (
     "tube_top_position double, tube_top_positioning_method string, tube_packing_material string, "
     "tube_material string, glue string, screen_length double, screen_protection string, sock_material string, "
     f"plain_tube_part_length double, sediment_sump_length double, geo_ohm_cables array<{CABLE_DDL}>")
-TUBE_TYPE = StructType.fromDDL(TUBE_DDL)
-CONSTRUCTION_TYPE = StructType.fromDDL(
+CONSTRUCTION_DDL = (
     "object_id_accountable_party string, delivery_context string, construction_standard string, "
     "initial_function string, nitg_code string, number_of_monitoring_tubes bigint, ground_level_stable string, "
     "well_stability string, owner string, maintenance_responsible_party string, well_head_protector string, "
@@ -28,8 +26,13 @@ CONSTRUCTION_TYPE = StructType.fromDDL(
     "local_vertical_reference_point string, offset double, vertical_datum string, ground_level_position double, "
     f"ground_level_positioning_method string, monitoring_tubes array<struct<{TUBE_DDL}>>, "
     "date_to_be_corrected string")
-TUBE_FIELDS = [f.name for f in TUBE_TYPE.fields]
-WELL_FIELDS = [f.name for f in CONSTRUCTION_TYPE.fields if f.name != "monitoring_tubes"]
+TUBE_FIELDS = [part.split(" ")[0] for part in TUBE_DDL.split(", ")]
+WELL_FIELDS = ["object_id_accountable_party", "delivery_context", "construction_standard", "initial_function",
+               "nitg_code", "number_of_monitoring_tubes", "ground_level_stable", "well_stability", "owner",
+               "maintenance_responsible_party", "well_head_protector", "well_construction_date",
+               "delivered_location", "horizontal_positioning_method", "local_vertical_reference_point", "offset",
+               "vertical_datum", "ground_level_position", "ground_level_positioning_method",
+               "date_to_be_corrected"]
 
 # Required fields of the records, as the registry's construction model states them.
 CONSTRUCTION_REQUIRED = ["object_id_accountable_party", "delivery_context", "construction_standard",
@@ -77,7 +80,8 @@ def sheet_tube_columns() -> list[Column]:
     mapped["sediment_sump_length"] = F.nullif(F.col("zandvanglengte_m"), F.lit(0.0))
     mapped["screen_protection"] = F.lit(None).cast("string")
     mapped["geo_ohm_cables"] = F.lit(None).cast(f"array<{CABLE_DDL}>")
-    return [mapped[f].cast(TUBE_TYPE[f].dataType).alias(f) for f in TUBE_FIELDS]
+    tube_type = ddl_type(TUBE_DDL)
+    return [mapped[f].cast(tube_type[f].dataType).alias(f) for f in TUBE_FIELDS]
 
 
 def construction_date_text(value: Column) -> Column:
@@ -130,7 +134,7 @@ def normalise_cables(cables: Column) -> Column:
 def tube_record(tubes: DataFrame) -> Column:
     """A tube row as a ``MonitoringTube`` struct with normalised cables."""
     fields = [F.col(f) if f != "geo_ohm_cables" else normalise_cables(F.col(f)).alias(f) for f in TUBE_FIELDS]
-    return F.struct(*fields).cast(TUBE_TYPE)
+    return F.struct(*fields).cast(ddl_type(TUBE_DDL))
 
 
 def assemble_wells(wells: DataFrame, tubes: DataFrame) -> DataFrame:
@@ -163,9 +167,10 @@ def first_records(wells: DataFrame) -> DataFrame:
 def construction_document(df: DataFrame) -> Column:
     """The ``GMWConstruction`` struct of a frame that holds the well fields and ``monitoring_tubes``."""
     present = set(df.columns)
+    construction = ddl_type(CONSTRUCTION_DDL)
     fields = [F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
-              for f in CONSTRUCTION_TYPE.fields]
-    return F.struct(*fields).cast(CONSTRUCTION_TYPE)
+              for f in construction.fields]
+    return F.struct(*fields).cast(construction)
 
 
 def electrode_errors(electrodes: Column, base: Column):

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from peilnet.functions.jsondoc import either_key, json_text, patch_document, stable_key, wire_json
 from peilnet.functions.text import TUBE_CODE_PATTERN, quoted_list, tube_code
 from peilnet.operators.validation import errors_column, required, split_valid
 from peilnet.plans.tasks import reset, whole_number
+from peilnet.schemas import ddl_type
 from peilnet.sources.tables import Tables
 
-START_DOCUMENT_TYPE = StructType.fromDDL(
+START_DOCUMENT_DDL = (
     "object_id_accountable_party string, groundwater_monitoring_nets array<string>, gmw_bro_id string, "
     "tube_number bigint")
-START_METADATA_TYPE = StructType.fromDDL(
+START_METADATA_DDL = (
     "request_reference string, delivery_accountable_party string, bro_id string, quality_regime string, "
     "correction_reason string")
 
@@ -155,7 +155,7 @@ def start_documents(sheet: DataFrame) -> DataFrame:
     doc = F.struct(F.col("objectIdAccountableParty").alias("object_id_accountable_party"),
                    sheet_nets(F.col("groundwaterMonitoringNets")).alias("groundwater_monitoring_nets"),
                    F.col("gmwBroId").alias("gmw_bro_id"),
-                   F.col("tubeNumber").cast("long").alias("tube_number")).cast(START_DOCUMENT_TYPE)
+                   F.col("tubeNumber").cast("long").alias("tube_number")).cast(ddl_type(START_DOCUMENT_DDL))
     errors = errors_column(required("gmw_bro_id", F.col("gmwBroId")), required("tube_number", F.col("tubeNumber")))
     return sheet_order(sheet).select("*", doc.alias("_doc"), errors.alias("errors"))
 
@@ -201,8 +201,8 @@ def start_tasks(planned: DataFrame, project_number: str | None = None) -> DataFr
         stable_key(F.lit("GLD_StartRegistration"), F.col("sheet_row"), F.col("_doc")).alias("task_key"),
         F.lit(1).alias("step"), F.lit("GLD").alias("bro_domain"), project.alias("project_number"),
         F.lit("GLD_StartRegistration").alias("registration_type"), F.lit("registration").alias("request_type"),
-        wire_json(metadata, START_METADATA_TYPE).alias("metadata"),
-        wire_json(F.col("_doc"), START_DOCUMENT_TYPE).alias("sourcedocument_data"))
+        wire_json(metadata, ddl_type(START_METADATA_DDL)).alias("metadata"),
+        wire_json(F.col("_doc"), ddl_type(START_DOCUMENT_DDL)).alias("sourcedocument_data"))
 
 
 START_SHEET_COLUMNS = ["objectIdAccountableParty", "gmwBroId", "tubeNumber", "deliveryAccountableParty",

@@ -7,14 +7,13 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from peilnet.functions.jsondoc import stable_key, stable_uuid, wire_json
 from peilnet.functions.quality import censor_reason, censoring_limit, quality_status as status_of
 from peilnet.functions.timetext import LOCAL_ZONE, local_time_text as local_text, utc_date_text
 from peilnet.operators import measurements as M
 from peilnet.operators.validation import element_errors, errors_column, required, split_valid
-from peilnet.schemas import MEASUREMENT_COLUMNS
+from peilnet.schemas import MEASUREMENT_COLUMNS, ddl_type
 from peilnet.sources.tables import Tables
 
 LEVEL_TYPES = (28, 911)
@@ -127,8 +126,8 @@ def due_documents(spark: SparkSession, tables_dir: str, size: int = M.DEFAULT_CH
                  M.ordered_field(F.collect_list(ordered), "local").alias("local_times")))
 
 
-TVP_TYPE = StructType.fromDDL("time string, value double, status_quality_control string, censor_reason string, "
-                              "censoring_limitvalue double")
+TVP_DDL = ("struct<time:string,value:double,status_quality_control:string,censor_reason:string,"
+           "censoring_limitvalue:double>")
 
 
 def chunk_rows(tables: Tables, size: int, rows_per_bucket: int) -> DataFrame:
@@ -171,15 +170,15 @@ def chunk_documents(spark: SparkSession, tables_dir: str, kvk: str = DEFAULT_KVK
         "observation_type", "evaluation_procedure", "measurement_instrument_type", "process_reference",
         "air_pressure_compensation_type", F.lit(kvk).alias("investigator_kvk"),
         _validation_status(F.col("observation_type")).alias("validation_status"),
-        F.col("pairs").cast(f"array<{TVP_TYPE.simpleString()}>").alias("pairs"))
+        F.col("pairs").cast(f"array<{TVP_DDL}>").alias("pairs"))
 
 
-ADDITION_TYPE = StructType.fromDDL(
+ADDITION_DDL = (
     "date string, observation_id string, observation_process_id string, measurement_timeseries_id string, "
     "validation_status string, investigator_kvk string, observation_type string, evaluation_procedure string, "
     "measurement_instrument_type string, process_reference string, air_pressure_compensation_type string, "
-    f"begin_position string, end_position string, result_time string, time_value_pairs array<{TVP_TYPE.simpleString()}>")
-METADATA_TYPE = StructType.fromDDL(
+    f"begin_position string, end_position string, result_time string, time_value_pairs array<{TVP_DDL}>")
+METADATA_DDL = (
     "request_reference string, delivery_accountable_party string, bro_id string, quality_regime string, "
     "correction_reason string")
 
@@ -230,7 +229,7 @@ def level_addition_tasks(tables: Tables, prefix: str = "", kvk: str = DEFAULT_KV
         F.lit(kvk).alias("investigator_kvk"), "observation_type", "evaluation_procedure",
         "measurement_instrument_type", "process_reference", "air_pressure_compensation_type",
         "begin_position", "end_position", "result_time", F.col("pairs").alias("time_value_pairs"),
-    ).cast(ADDITION_TYPE)
+    ).cast(ddl_type(ADDITION_DDL))
     keyed = docs.withColumn("_doc", doc).withColumn(
         "task_key", stable_key(F.lit("GLD_Addition"), F.col("gld_bro_id"), F.col("series_id"),
                                F.col("procedure_idx"), F.col("chunk"), F.col("_doc")))
@@ -251,8 +250,8 @@ def level_addition_tasks(tables: Tables, prefix: str = "", kvk: str = DEFAULT_KV
         F.lit("GLD").alias("bro_domain"), F.lit("GLD_Addition").alias("registration_type"),
         F.lit("registration").alias("request_type"), F.lit("IMBRO").alias("quality_regime"),
         F.lit(str(project_number)).alias("project_number"), "task_key",
-        wire_json(F.col("_doc"), ADDITION_TYPE).alias("sourcedocument_data"),
-        wire_json(metadata, METADATA_TYPE).alias("metadata"),
+        wire_json(F.col("_doc"), ddl_type(ADDITION_DDL)).alias("sourcedocument_data"),
+        wire_json(metadata, ddl_type(METADATA_DDL)).alias("metadata"),
         addition_errors(F.col("_doc")).alias("errors"),
         "measurement_ids",
     )

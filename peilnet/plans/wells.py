@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from peilnet.functions.jsondoc import stable_key, wire_json
 from peilnet.operators import wells as W
 from peilnet.operators.validation import errors_column, split_valid
+from peilnet.schemas import ddl_type
 from peilnet.sources.tables import Tables
 
 DEFAULT_KVK = "00000000"
@@ -86,7 +87,7 @@ def registration_tasks(wells: DataFrame, kvk: str, project_number: str) -> DataF
         F.lit("IMBRO").alias("quality_regime"),
         stable_key(F.lit("GMW_Construction"), F.lit("registration"), F.col("object_id_accountable_party"),
                    F.col("_doc")).alias("task_key"),
-        wire_json(F.col("_doc"), W.CONSTRUCTION_TYPE).alias("sourcedocument_data"))
+        wire_json(F.col("_doc"), ddl_type(W.CONSTRUCTION_DDL)).alias("sourcedocument_data"))
 
 
 def well_registrations(spark: SparkSession, tables_dir: str, kvk: str = DEFAULT_KVK,
@@ -175,7 +176,7 @@ def move_tasks(tables: Tables, kvk: str, project_number: str) -> tuple[DataFrame
         F.lit("IMBRO").alias("quality_regime"), F.lit("eigenCorrectie").alias("correction_reason"),
         F.lit(kvk).alias("delivery_accountable_party"), F.lit(str(project_number)).alias("project_number"),
         stable_key(F.lit("move"), F.col("gmw"), doc).alias("task_key"),
-        wire_json(doc, W.CONSTRUCTION_TYPE).alias("sourcedocument_data"))
+        wire_json(doc, ddl_type(W.CONSTRUCTION_DDL)).alias("sourcedocument_data"))
     return tasks, unknown
 
 
@@ -204,7 +205,7 @@ def replacement_tasks(tables: Tables, kvk: str, project_number: str,
         F.lit("inOnderzoek").alias("correction_reason"), F.lit(kvk).alias("delivery_accountable_party"),
         F.lit(str(project_number)).alias("project_number"), F.lit(request_reference).alias("request_reference"),
         stable_key(F.lit("replace"), F.col("bro_id"), doc).alias("task_key"),
-        wire_json(doc, W.CONSTRUCTION_TYPE).alias("sourcedocument_data"))
+        wire_json(doc, ddl_type(W.CONSTRUCTION_DDL)).alias("sourcedocument_data"))
     return tasks, rejects
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql.types import StructType
 
 ELECTRODE_DDL = ("struct<electrode_number:bigint,electrode_packing_material:string,"
@@ -64,3 +66,9 @@ TABLE_DDL: dict[str, str] = {
 def table_schema(name: str) -> StructType:
     """The declared schema of a landed table."""
     return StructType.fromDDL(TABLE_DDL[name])
+
+
+@lru_cache(maxsize=None)
+def ddl_type(ddl: str) -> StructType:
+    """A struct type from its DDL text (parsed by Spark on first use, so importing needs no session)."""
+    return StructType.fromDDL(ddl)
