@@ -43,10 +43,14 @@ def with_utc_time(measurements: DataFrame) -> DataFrame:
     return measurements.withColumn("utc_time", strict_utc("time"))
 
 
-def deliverable(measurements: DataFrame) -> DataFrame:
-    """Current, pending measurements whose time text is well formed, with ``utc_time``."""
-    return (with_utc_time(current_versions(measurements))
-            .where(is_pending() & F.col("utc_time").isNotNull()))
+def deliverable(measurements: DataFrame, newest_only: bool = True) -> DataFrame:
+    """Pending measurements whose time text is well formed, with ``utc_time``.
+
+    By default only the current version of each measurement counts; with ``newest_only=False`` every landed
+    version is tested on its own (as an incremental run sees them).
+    """
+    versions = current_versions(measurements) if newest_only else measurements
+    return with_utc_time(versions).where(is_pending() & F.col("utc_time").isNotNull())
 
 
 def procedure_intervals(timeseries: DataFrame) -> DataFrame:

@@ -95,9 +95,10 @@ def unique_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return level_series(t.locations, t.timeseries).select("code", "observation_type", "series_id")
 
 
-def matched_measurements(tables: Tables) -> DataFrame:
+def matched_measurements(tables: Tables, newest_only: bool = True) -> DataFrame:
     """Deliverable measurements joined to every procedure of their series whose closed interval holds them."""
-    return M.assign_procedures(M.deliverable(tables.measurements), M.procedure_intervals(tables.timeseries))
+    return M.assign_procedures(M.deliverable(tables.measurements, newest_only),
+                               M.procedure_intervals(tables.timeseries))
 
 
 def assign_procedures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,13 +131,14 @@ TVP_DDL = ("struct<time:string,value:double,status_quality_control:string,censor
            "censoring_limitvalue:double>")
 
 
-def chunk_rows(tables: Tables, size: int, rows_per_bucket: int) -> DataFrame:
-    """One row per chunk with its bounds, procedure attributes, pairs in order and its measurement ids."""
-    matched = matched_measurements(tables)
+def chunk_rows(tables: Tables, size: int, rows_per_bucket: int, newest_only: bool = True) -> DataFrame:
+    """One row per chunk with its bounds, procedure attributes, pairs in order and its member versions."""
+    matched = matched_measurements(tables, newest_only)
     chunks = M.assign_chunks(matched, size, rows_per_bucket)
     chunks = chunks.join(series_limits(tables), "series_id", "left")
     pair = M.time_value_pair(F.col("upper_limit"), F.col("lower_limit"))
-    keyed = F.struct("utc_time", "measurement_id", F.col("time").alias("time_text"), pair.alias("pair"))
+    keyed = F.struct("utc_time", "measurement_id", "last_modified", F.col("time").alias("time_text"),
+                     pair.alias("pair"))
     docs = (chunks.groupBy("series_id", "procedure_idx", "chunk")
             .agg(F.array_sort(F.collect_list(keyed)).alias("_rows"),
                  F.min("utc_time").alias("first_time"), F.max("utc_time").alias("last_time")))
@@ -153,7 +155,9 @@ def chunk_rows(tables: Tables, size: int, rows_per_bucket: int) -> DataFrame:
         "observation_type", "evaluation_procedure", "measurement_instrument_type", "process_reference",
         "air_pressure_compensation_type", "start_text", "end_text",
         F.transform("_rows", lambda r: r.getField("pair")).alias("pairs"),
-        F.transform("_rows", lambda r: r.getField("measurement_id")).alias("measurement_ids"),
+        F.transform("_rows", lambda r: F.struct(r.getField("measurement_id").alias("measurement_id"),
+                                                r.getField("last_modified").alias("last_modified")))
+        .alias("members"),
     )
 
 
@@ -206,7 +210,7 @@ def run_stamp(run_time: _dt.datetime | None = None) -> str:
 def level_addition_tasks(tables: Tables, prefix: str = "", kvk: str = DEFAULT_KVK,
                          project_number: str = DEFAULT_PROJECT, run_time: _dt.datetime | None = None,
                          size: int = M.DEFAULT_CHUNK_SIZE,
-                         rows_per_bucket: int = M.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                         rows_per_bucket: int = M.DEFAULT_ROWS_PER_BUCKET, newest_only: bool = True) -> DataFrame:
     """All level-addition documents of qualifying locations, with task key, envelope, JSON and errors.
 
     A location qualifies when its code starts with ``prefix`` and it names a dossier; each of its level
@@ -218,8 +222,8 @@ def level_addition_tasks(tables: Tables, prefix: str = "", kvk: str = DEFAULT_KV
     chosen = pairs.join(locations, "code").select(
         F.col("code").alias("location_code"), "series_id", "gld_bro_id", "upper_limit", "lower_limit")
     measurements = tables.measurements.join(chosen.select("series_id"), "series_id", "left_semi")
-    scoped = _Scoped(tables, measurements)
-    docs = chunk_rows(scoped, size, rows_per_bucket).join(chosen.select("series_id", "location_code",
+    scoped = Scoped(tables, measurements)
+    docs = chunk_rows(scoped, size, rows_per_bucket, newest_only).join(chosen.select("series_id", "location_code",
                                                                        "gld_bro_id"), "series_id")
     doc = F.struct(
         F.col("date"), F.lit(None).cast("string").alias("observation_id"),
@@ -253,11 +257,11 @@ def level_addition_tasks(tables: Tables, prefix: str = "", kvk: str = DEFAULT_KV
         wire_json(F.col("_doc"), ddl_type(ADDITION_DDL)).alias("sourcedocument_data"),
         wire_json(metadata, ddl_type(METADATA_DDL)).alias("metadata"),
         addition_errors(F.col("_doc")).alias("errors"),
-        "measurement_ids",
+        "members",
     )
 
 
-class _Scoped(Tables):
+class Scoped(Tables):
     """The same tables with the measurements replaced by a narrowed frame."""
 
     def __init__(self, tables: Tables, measurements: DataFrame):
