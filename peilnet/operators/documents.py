@@ -108,7 +108,7 @@ def well_event_documents(events: DataFrame, tube_rows: DataFrame, electrode_rows
             tube_fields = _ddl_fields(spec["tubes"])
             defaults = spec.get("tube_defaults", {})
 
-            tube_struct = _tube_builder(tube_fields, defaults)
+            tube_struct = _tube_builder(tube_fields, defaults, set(tube_rows.columns))
             nested = F.when(F.col("_tubes").isNotNull(), F.transform("_tubes", tube_struct))
             fields.append(nested.alias("monitoring_tubes"))
             ddl_parts.append(f"monitoring_tubes array<struct<{spec['tubes']}>>")
@@ -128,11 +128,14 @@ def well_event_documents(events: DataFrame, tube_rows: DataFrame, electrode_rows
     return out
 
 
-def _tube_builder(tube_fields: list[tuple[str, str]], defaults: dict[str, str]):
-    """A one-argument function building an event's tube struct (with defaults) from a tube row."""
+def _tube_builder(tube_fields: list[tuple[str, str]], defaults: dict[str, str], present: set[str]):
+    """A one-argument function building an event's tube struct (with defaults) from a tube row; fields the
+    tube rows lack are null."""
     def build(t: Column) -> Column:
-        return F.struct(*[(F.coalesce(t.getField(n), F.lit(defaults[n])) if n in defaults
-                           else t.getField(n)).cast(tp).alias(n) for n, tp in tube_fields])
+        def value(n: str) -> Column:
+            given = t.getField(n) if n in present else F.lit(None)
+            return F.coalesce(given, F.lit(defaults[n])) if n in defaults else given
+        return F.struct(*[value(n).cast(tp).alias(n) for n, tp in tube_fields])
     return build
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from peilnet.functions.jsondoc import either_key, json_text, patch_document, stable_key, wire_json
 from peilnet.functions.text import TUBE_CODE_PATTERN, quoted_list, tube_code
@@ -21,9 +22,16 @@ START_METADATA_DDL = (
 
 
 def sheet_order(df: DataFrame) -> DataFrame:
-    """Add ``sheet_row``: the row's place in the landed sheet (file, then row within the file)."""
-    return df.withColumn("sheet_row", F.struct(F.col("_metadata.file_name").alias("file"),
-                                               F.col("_metadata.row_index").alias("row")))
+    """Add ``sheet_row``: the row's place in the landed sheet (file, then row within the file).
+
+    A frame that was not read from files is numbered in its reading order instead.
+    """
+    landed = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return df.withColumn("sheet_row", landed)
+    except AnalysisException:
+        return df.withColumn("sheet_row", F.struct(F.lit("").alias("file"),
+                                                   F.monotonically_increasing_id().alias("row")))
 
 
 def pairs_of(sheet: DataFrame) -> DataFrame:
