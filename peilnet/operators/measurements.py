@@ -97,14 +97,22 @@ def _epoch_seconds(ntz: Column) -> Column:
     return days * 86400 + F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)
 
 
+# Most (series, procedure) groups whose per-group bucket widths are broadcast to the tasks holding the rows.
+BROADCAST_GROUPS = 2_000_000
+
+
 def assign_chunks(matched: DataFrame, size: int = DEFAULT_CHUNK_SIZE,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, groups_bound: int | None = None) -> DataFrame:
     """Number the rows of each (series, procedure) by (utc_time, measurement_id) and cut runs of ``size``.
 
     Adds ``position`` (1-based) and ``chunk`` (0-based). A single series may hold a large share of all rows,
     so numbering is done in time buckets: each (series, procedure) is split into buckets of about
     ``rows_per_bucket`` rows, bucket sizes are summed into offsets (a small table), and each bucket is
     numbered by its own task. No task ever sorts a whole hot series.
+
+    ``groups_bound`` is an upper bound on the number of (series, procedure) groups, e.g. the number of
+    procedures. When it is known and small, the per-group widths are broadcast instead of shuffling the rows
+    on (series, procedure) only to attach them.
     """
     secs = _epoch_seconds(F.col("utc_time"))
     keyed = matched.withColumn("_sec", secs)
@@ -114,7 +122,10 @@ def assign_chunks(matched: DataFrame, size: int = DEFAULT_CHUNK_SIZE,
         "_width", F.greatest(F.lit(1).cast("long"),
                              F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_bucket) / F.col("_rows"))
                              .cast("long")))
-    bucketed = (keyed.join(spans.select(*PROCEDURE_KEY, "_lo", "_width"), PROCEDURE_KEY)
+    widths = spans.select(*PROCEDURE_KEY, "_lo", "_width")
+    if groups_bound is not None and groups_bound <= BROADCAST_GROUPS:
+        widths = F.broadcast(widths)
+    bucketed = (keyed.join(widths, PROCEDURE_KEY)
                 .withColumn("_bucket", F.floor((F.col("_sec") - F.col("_lo")) / F.col("_width")).cast("long"))
                 .drop("_lo", "_width", "_sec"))
     counts = bucketed.groupBy(*PROCEDURE_KEY, "_bucket").agg(F.count(F.lit(1)).alias("_n"))

@@ -101,6 +101,20 @@ def matched_measurements(tables: Tables, newest_only: bool = True) -> DataFrame:
                                M.procedure_intervals(tables.timeseries))
 
 
+def procedure_count(tables: Tables) -> int:
+    """Number of procedures over all series: a bound on the (series, procedure) groups of a chunking.
+
+    One small job over the series table; it decides whether per-group figures are broadcast.
+    """
+    return M.procedure_intervals(tables.timeseries).count()
+
+
+def chunked(tables: Tables, size: int, rows_per_bucket: int, newest_only: bool = True) -> DataFrame:
+    """Matched measurements numbered into chunks (see :func:`peilnet.operators.measurements.assign_chunks`)."""
+    return M.assign_chunks(matched_measurements(tables, newest_only), size, rows_per_bucket,
+                           groups_bound=procedure_count(tables))
+
+
 def assign_procedures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each deliverable measurement with each procedure whose closed interval holds its time."""
     matched = matched_measurements(Tables(spark, tables_dir))
@@ -110,14 +124,14 @@ def assign_procedures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_chunks(spark: SparkSession, tables_dir: str, size: int = M.DEFAULT_CHUNK_SIZE,
                   rows_per_bucket: int = M.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Position and chunk number of each match within its (series, procedure), ordered by time then id."""
-    chunks = M.assign_chunks(matched_measurements(Tables(spark, tables_dir)), size, rows_per_bucket)
+    chunks = chunked(Tables(spark, tables_dir), size, rows_per_bucket)
     return chunks.select("measurement_id", "series_id", "procedure_idx", "chunk", "position")
 
 
 def due_documents(spark: SparkSession, tables_dir: str, size: int = M.DEFAULT_CHUNK_SIZE,
                   rows_per_bucket: int = M.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Which delivery documents are due: one summary row per chunk of every series and procedure."""
-    chunks = M.assign_chunks(matched_measurements(Tables(spark, tables_dir)), size, rows_per_bucket)
+    chunks = chunked(Tables(spark, tables_dir), size, rows_per_bucket)
     ordered = F.struct("utc_time", "measurement_id", local_text("utc_time").alias("local"))
     return (chunks.groupBy("series_id", "procedure_idx", "chunk")
             .agg(F.count(F.lit(1)).alias("pairs"),
@@ -133,8 +147,7 @@ TVP_DDL = ("struct<time:string,value:double,status_quality_control:string,censor
 
 def chunk_rows(tables: Tables, size: int, rows_per_bucket: int, newest_only: bool = True) -> DataFrame:
     """One row per chunk with its bounds, procedure attributes, pairs in order and its member versions."""
-    matched = matched_measurements(tables, newest_only)
-    chunks = M.assign_chunks(matched, size, rows_per_bucket)
+    chunks = chunked(tables, size, rows_per_bucket, newest_only)
     chunks = chunks.join(series_limits(tables), "series_id", "left")
     pair = M.time_value_pair(F.col("upper_limit"), F.col("lower_limit"))
     keyed = F.struct("utc_time", "measurement_id", "last_modified", F.col("time").alias("time_text"),
