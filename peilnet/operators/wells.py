@@ -40,8 +40,7 @@ CONSTRUCTION_REQUIRED = ["object_id_accountable_party", "delivery_context", "con
                          "well_head_protector", "well_construction_date", "delivered_location",
                          "horizontal_positioning_method", "local_vertical_reference_point", "offset",
                          "vertical_datum", "ground_level_positioning_method", "monitoring_tubes"]
-TUBE_REQUIRED = ["tube_number", "tube_type", "artesian_well_cap_present", "sediment_sump_present",
-                 "number_of_geo_ohm_cables", "tube_status", "tube_top_position", "tube_top_positioning_method",
+TUBE_REQUIRED = ["tube_number", "tube_type", "artesian_well_cap_present", "sediment_sump_present", "tube_status", "tube_top_position", "tube_top_positioning_method",
                  "tube_packing_material", "tube_material", "glue", "screen_length", "sock_material",
                  "plain_tube_part_length"]
 CABLE_REQUIRED = ["cable_number"]

@@ -11,6 +11,7 @@ from peilnet.functions.text import TUBE_CODE_PATTERN, quoted_list, tube_code
 from peilnet.operators.validation import errors_column, required, split_valid
 from peilnet.plans.tasks import reset, whole_number
 from peilnet.schemas import ddl_type
+from peilnet.session import job_folder
 from peilnet.sources.tables import Tables
 
 START_DOCUMENT_DDL = (
@@ -130,9 +131,21 @@ def delete_list(tables: Tables) -> DataFrame:
     return pairs_of(tables.duplicate_sheet).select("sheet_row", "position", F.col("current_id").alias("broId"))
 
 
-def write_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The duplicate dossier ids to delete, as the one-column sheet ``broId``."""
-    return delete_list(Tables(spark, tables_dir)).select("broId")
+def write_delete_sheet(tables: Tables, folder: str) -> str:
+    """Write the delete list as a CSV sheet with the header ``broId``, rows in sheet order.
+
+    The rows are sorted globally before writing, so the part files, read in name order, keep that order.
+    """
+    (delete_list(tables).orderBy("sheet_row", "position").select("broId")
+     .write.mode("overwrite").option("header", True).csv(folder))
+    return folder
+
+
+def write_sheet(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The duplicate dossier ids to delete, written as the one-column CSV sheet ``broId`` and read back."""
+    folder = out_dir or job_folder(spark, "write_sheet", tables_dir)
+    write_delete_sheet(Tables(spark, tables_dir), folder)
+    return spark.read.schema("broId string").option("header", True).csv(folder)
 
 
 def registered_starts(tasks: DataFrame) -> DataFrame:
