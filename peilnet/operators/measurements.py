@@ -101,8 +101,27 @@ def _epoch_seconds(ntz: Column) -> Column:
 BROADCAST_GROUPS = 2_000_000
 
 
+def group_density(rows: DataFrame) -> DataFrame:
+    """Rows and time range (epoch seconds ``_sec``) per (series, procedure): the input of bucket widths."""
+    return rows.groupBy(*PROCEDURE_KEY).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_sec").alias("_lo"), F.max("_sec").alias("_hi"))
+
+
+def density_estimate(measurements: DataFrame, procedures: DataFrame) -> DataFrame:
+    """Bucket-width input estimated from the landed rows without de-duplication.
+
+    Widths only bound how many rows one task numbers, so counting every landed version is enough; it saves
+    a de-duplicating shuffle of the whole input.
+    """
+    rows = (measurements.select("series_id", strict_utc("time").alias("utc_time"), "value", "validation_code")
+            .where(is_pending() & F.col("utc_time").isNotNull()))
+    matched = assign_procedures(rows.alias("m"), procedures)
+    return matched.select(*PROCEDURE_KEY, _epoch_seconds(F.col("utc_time")).alias("_sec"))
+
+
 def assign_chunks(matched: DataFrame, size: int = DEFAULT_CHUNK_SIZE,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, groups_bound: int | None = None) -> DataFrame:
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, groups_bound: int | None = None,
+                  density: DataFrame | None = None) -> DataFrame:
     """Number the rows of each (series, procedure) by (utc_time, measurement_id) and cut runs of ``size``.
 
     Adds ``position`` (1-based) and ``chunk`` (0-based). A single series may hold a large share of all rows,
@@ -112,12 +131,11 @@ def assign_chunks(matched: DataFrame, size: int = DEFAULT_CHUNK_SIZE,
 
     ``groups_bound`` is an upper bound on the number of (series, procedure) groups, e.g. the number of
     procedures. When it is known and small, the per-group widths are broadcast instead of shuffling the rows
-    on (series, procedure) only to attach them.
+    on (series, procedure) only to attach them. ``density`` (rows with ``series_id, procedure_idx, _sec``)
+    may stand in for ``matched`` when sizing buckets, e.g. :func:`density_estimate`.
     """
-    secs = _epoch_seconds(F.col("utc_time"))
-    keyed = matched.withColumn("_sec", secs)
-    spans = keyed.groupBy(*PROCEDURE_KEY).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_sec").alias("_lo"), F.max("_sec").alias("_hi"))
+    keyed = matched.withColumn("_sec", _epoch_seconds(F.col("utc_time")))
+    spans = group_density(keyed if density is None else density)
     spans = spans.withColumn(
         "_width", F.greatest(F.lit(1).cast("long"),
                              F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_bucket) / F.col("_rows"))

@@ -110,9 +110,11 @@ def procedure_count(tables: Tables) -> int:
 
 
 def chunked(tables: Tables, size: int, rows_per_bucket: int, newest_only: bool = True) -> DataFrame:
-    """Matched measurements numbered into chunks (see :func:`peilnet.operators.measurements.assign_chunks`)."""
+    """Matched measurements numbered into chunks (see :func:`peilnet.operators.measurements.assign_chunks`);
+    bucket widths come from an estimate over the landed rows."""
+    density = M.density_estimate(tables.measurements, M.procedure_intervals(tables.timeseries))
     return M.assign_chunks(matched_measurements(tables, newest_only), size, rows_per_bucket,
-                           groups_bound=procedure_count(tables))
+                           groups_bound=procedure_count(tables), density=density)
 
 
 def assign_procedures(spark: SparkSession, tables_dir: str) -> DataFrame:
