@@ -63,8 +63,9 @@ def checked_sheet_wells(sheet: DataFrame, kvk: str) -> DataFrame:
     named = named.withColumn("_doc", W.construction_document(named))
     unnamed_rows = sheet.where(F.col("putnaam").isNull())
     unnamed = W.sheet_wells(unnamed_rows.withColumn("putnaam", F.concat(F.lit("\u0000"), F.col("row_ord"))), kvk)
+    # The missing name is the one error of naming: the code derived from it is not reported a second time.
     unnamed = (unnamed.withColumn("object_id_accountable_party", F.lit(None).cast("string"))
-               .withColumn("nitg_code", F.lit(None).cast("string")))
+               .withColumn("nitg_code", F.lit("")))
     unnamed = unnamed.withColumn("_doc", W.construction_document(unnamed))
     both = named.unionByName(unnamed)
     return both.withColumn("errors", W.construction_errors(F.col("_doc")))
