@@ -194,3 +194,23 @@ def construction_errors(doc: Column) -> Column:
     nested = element_errors(doc.getField("monitoring_tubes"), "monitoring_tubes", lambda t, p: tube_errors(t, p))
     return errors_column(*singles, nested)
 
+
+
+def nest_flat_tubes(tubes: DataFrame, cables: DataFrame, electrodes: DataFrame) -> DataFrame:
+    """Nest flat rows: electrodes ``(tube_uuid, cable_number, electrode fields)`` into cables
+    ``(tube_uuid, cable_number)``, cables into tubes (``uuid``), each level ordered by number.
+
+    A tube without cables gets null; a cable without electrodes gets ``[]``. Each level is one ordered
+    aggregation and one left join, so no level is ever gathered beyond one parent.
+    """
+    key = ["tube_uuid", "cable_number"]
+    per_cable = electrodes.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct(
+        "electrode_number", "electrode_packing_material", "electrode_status", "electrode_position")))
+        .alias("electrodes"))
+    filled = cables.select(*key).join(per_cable, key, "left").select(
+        *key, F.coalesce("electrodes", F.array().cast(f"array<{ELECTRODE_DDL}>")).alias("electrodes"))
+    per_tube = filled.groupBy("tube_uuid").agg(
+        F.array_sort(F.collect_list(F.struct("cable_number", "electrodes"))).alias("geo_ohm_cables"))
+    base = tubes.drop("geo_ohm_cables") if "geo_ohm_cables" in tubes.columns else tubes
+    return (base.join(per_tube, base["uuid"] == per_tube["tube_uuid"], "left").drop("tube_uuid")
+            .withColumn("geo_ohm_cables", F.col("geo_ohm_cables").cast(f"array<{CABLE_DDL}>")))

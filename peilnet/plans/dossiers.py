@@ -188,6 +188,18 @@ def dossier_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "_doc.groundwater_monitoring_nets")
 
 
+CLOSURE_DDL = "event_date string"
+
+
+def closure_documents(closures: DataFrame) -> DataFrame:
+    """Level dossier closure documents from rows ``(gld_bro_id, event_date)``; a missing date is rejected."""
+    doc_type = ddl_type(CLOSURE_DDL)
+    doc = F.struct(F.col("event_date").cast("string").alias("event_date"))
+    return closures.select("gld_bro_id", F.lit("GLD_Closure").alias("registration_type"),
+                           wire_json(doc, doc_type).alias("sourcedocument_data"),
+                           errors_column(required("event_date", F.col("event_date"))).alias("errors"))
+
+
 DEFAULT_PROJECT = "0"
 
 

@@ -77,3 +77,10 @@ def test_backfill_patches_only_locations_with_a_bro_object(spark, sf_small):
         assert meta["bro"][r.id_key] == r.gld_bro_id
     for r in D.backfill_location_gld_ids(spark, sf_small).collect():
         assert json.loads(r.extra_metadata)["bro"]["broid_gld_imbro"] == r.gld_bro_id
+
+
+def test_closure_documents(spark):
+    rows = spark.createDataFrame([("GLD1", "2024-05-01"), ("GLD2", None)], "gld_bro_id string, event_date string")
+    got = {r.gld_bro_id: r for r in D.closure_documents(rows).collect()}
+    assert json.loads(got["GLD1"].sourcedocument_data) == {"eventDate": "2024-05-01"} and got["GLD1"].errors == []
+    assert [(e.path, e.rule) for e in got["GLD2"].errors] == [("event_date", "required")]

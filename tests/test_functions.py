@@ -90,3 +90,26 @@ def test_seconds_between_floors(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 9, 59, 58, 500000), dt.datetime(2024, 1, 2, 10, 0, 0))],
                                "a timestamp_ntz, b timestamp_ntz")
     assert df.select(seconds_between("a", "b")).first()[0] == 86401
+
+
+def test_conform_reads_either_spelling_at_every_depth(spark):
+    from pyspark.sql.types import StructType
+    from peilnet.functions.conform import conform, type_errors
+    dtype = StructType.fromDDL("event_date string, well_head_protector string, monitoring_tubes "
+                               "array<struct<tube_number:bigint,variable_diameter:string,tube_top_position:double>>")
+    docs = ['{"eventDate": "2023-10-01", "monitoringTubes": [{"tubeNumber": 1, "tubeTopPosition": "10.5"}], '
+            '"unknown": {"deep": 1}}',
+            '{"event_date": "2023-10-02", "eventDate": "2023-10-03", "monitoring_tubes": '
+            '[{"tube_number": 2.0, "variable_diameter": "nee"}, {"tube_number": 2.5}]}',
+            '{"eventDate": 5, "monitoringTubes": "none"}']
+    df = spark.createDataFrame([(d,) for d in docs], "doc string")
+    out = df.select(conform("doc", dtype, {"monitoring_tubes[].variable_diameter": "ja"}).alias("c"),
+                    type_errors("doc", dtype).alias("e")).collect()
+    first, second, third = out
+    assert first.c.event_date == "2023-10-01" and first.c.well_head_protector is None
+    assert [tuple(t) for t in first.c.monitoring_tubes] == [(1, "ja", 10.5)]
+    assert second.c.event_date == "2023-10-03"
+    assert [tuple(t) for t in second.c.monitoring_tubes] == [(2, "nee", None), (None, "ja", None)]
+    assert [(e.path, e.rule) for e in second.e] == [("monitoring_tubes[1].tube_number", "type")]
+    assert third.c.event_date == "5" and third.c.monitoring_tubes is None
+    assert [(e.path, e.rule) for e in third.e] == [("monitoring_tubes", "type")]

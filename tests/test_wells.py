@@ -108,3 +108,16 @@ def test_moves_strip_one_suffix_and_reject_unknown_wells(spark):
                                    ("R-1", "GMW1", "a", "b")], table_schema("move_sheet"))
     got = sorted(r.internal_id for r in candidates(moves).collect())
     assert got == ["R", "R", "X-1"]
+
+
+def test_flat_rows_nest_like_the_stored_tubes(spark, data_root):
+    tubes = read_table(spark, f"{data_root}/odd", "tubes")
+    cables = tubes.select(F.col("uuid").alias("tube_uuid"), F.explode("geo_ohm_cables").alias("c")).select(
+        "tube_uuid", "c.cable_number", "c.electrodes")
+    electrodes = cables.select("tube_uuid", "cable_number", F.explode("electrodes").alias("e")).select(
+        "tube_uuid", "cable_number", "e.*")
+    rebuilt = W.nest_flat_tubes(tubes, cables.drop("electrodes"), electrodes)
+    expected = {r.uuid: r.c for r in tubes.select("uuid", W.normalise_cables(F.col("geo_ohm_cables")).alias("c"))
+                .collect()}
+    got = {r.uuid: r.geo_ohm_cables for r in rebuilt.select("uuid", "geo_ohm_cables").collect()}
+    assert got == expected
