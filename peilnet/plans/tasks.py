@@ -334,3 +334,35 @@ def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     from peilnet.sources.snapshots import apply_changes as apply
     tasks = Tables(spark, tables_dir).upload_tasks
     return apply(tasks, daily_changes(tasks), "uuid").select(*TASK_CHANGE_COLUMNS)
+
+
+def envelope_errors(tasks: DataFrame) -> Column:
+    """Errors of a stored task against the upload model: required envelope and metadata fields, and the
+    value lists of domain, registration type, request type, quality regime and correction reason."""
+    from peilnet.operators.validation import errors_column, required, rule_error
+    from peilnet.schemas import (BRO_DOMAINS, CORRECTION_REASONS, QUALITY_REGIMES, REGISTRATION_TYPES,
+                                 REQUEST_TYPES)
+
+    def enum(path: str, value: Column, allowed: list[str]) -> Column:
+        return rule_error(path, value.isNotNull() & ~value.isin(*allowed), "enum")
+
+    reference = either_key("metadata", "request_reference")
+    regime = either_key("metadata", "quality_regime")
+    reason = either_key("metadata", "correction_reason")
+    checks = [required(c, F.col(c)) for c in ("bro_domain", "project_number", "registration_type", "request_type",
+                                               "sourcedocument_data")]
+    checks += [required("metadata.request_reference", reference), required("metadata.quality_regime", regime),
+               enum("bro_domain", F.col("bro_domain"), BRO_DOMAINS),
+               enum("registration_type", F.col("registration_type"), REGISTRATION_TYPES),
+               enum("request_type", F.col("request_type"), REQUEST_TYPES),
+               enum("metadata.quality_regime", regime, QUALITY_REGIMES),
+               enum("metadata.correction_reason", reason, CORRECTION_REASONS)]
+    return errors_column(*checks)
+
+
+def task_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored upload tasks checked against the upload model: valid flag and every error with its path."""
+    tasks = Tables(spark, tables_dir).upload_tasks
+    checked = tasks.select("uuid", "bro_domain", "registration_type", envelope_errors(tasks).alias("errors"))
+    return checked.select("uuid", "bro_domain", "registration_type", (F.size("errors") == 0).alias("valid"),
+                          "errors")

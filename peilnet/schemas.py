@@ -72,3 +72,36 @@ def table_schema(name: str) -> StructType:
 def ddl_type(ddl: str) -> StructType:
     """A struct type from its DDL text (parsed by Spark on first use, so importing needs no session)."""
     return StructType.fromDDL(ddl)
+
+
+# Value lists of the upload model, as the registry defines them.
+QUALITY_REGIMES = ["IMBRO", "IMBRO/A"]
+CORRECTION_REASONS = ["eigenCorrectie", "bronhouder", "kwaliteitsregime", "inOnderzoek"]
+BRO_DOMAINS = ["GMW", "GMN", "GAR", "GLD", "FRD"]
+REQUEST_TYPES = ["registration", "replace", "insert", "move", "delete"]
+REGISTRATION_TYPES = [
+    "GMW_Construction",
+    "GMW_ElectrodeStatus",
+    "GMW_GroundLevel",
+    "GMW_GroundLevelMeasuring",
+    "GMW_Insertion",
+    "GMW_Lengthening",
+    "GMW_Maintainer",
+    "GMW_Owner",
+    "GMW_Positions",
+    "GMW_PositionsMeasuring",
+    "GMW_Removal",
+    "GMW_Shift",
+    "GMW_Shortening",
+    "GMW_TubeStatus",
+    "GMW_WellHeadProtector",
+    "GMN_Startregistration",
+    "GMN_MeasuringPoint",
+    "GMN_MeasuringPointEndDate",
+    "GMN_TubeReference",
+    "GMN_Closure",
+    "GAR",
+    "GLD_StartRegistration",
+    "GLD_Addition",
+    "GLD_Closure",
+]

@@ -112,3 +112,15 @@ def test_stuck_tasks_respect_the_reference_moment(spark, sf_small):
     got = T.stuck_tasks(spark, sf_small, as_of=moment).collect()
     assert all(r.updated_at < moment and r.status in ("PENDING", "PROCESSING") for r in got)
     assert all(r.age_seconds > 45 for r in got)
+
+
+def test_envelope_validation_flags_unknown_values(spark):
+    rows = [_task("ok"), ("bad", "INVALID", "1", "FRD_StartRegistration", "upsert", "PENDING", "", 0.0, None, None,
+                          None, '{"qualityRegime": "IMBRO/B", "correctionReason": "eigenCorrectie"}', "{}")]
+    df = spark.createDataFrame(rows, TASK_DDL)
+    got = {r.uuid: [(e.path, e.rule) for e in r.errors] for r in
+           df.select("uuid", T.envelope_errors(df).alias("errors")).collect()}
+    assert got["ok"] == []
+    assert got["bad"] == [("bro_domain", "enum"), ("metadata.quality_regime", "enum"),
+                          ("metadata.request_reference", "required"), ("registration_type", "enum"),
+                          ("request_type", "enum")]
