@@ -39,8 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="peilnet-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="peilnet-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
