@@ -230,13 +230,18 @@ def level_addition_tasks(tables: Tables, prefix: str = "", kvk: str = DEFAULT_KV
 
     A location qualifies when its code starts with ``prefix`` and it names a dossier; each of its level
     types needs exactly one series. Qualifying series are chosen on the small tables before the
-    measurements are touched, so only their rows are joined and chunked.
+    measurements are touched, so only their rows are joined and chunked. The chosen ids (at most one per
+    series) are broadcast when the series table is within the broadcast limit, so the measurements are
+    filtered where they are read instead of being shuffled for the semi-join.
     """
     locations = M.location_limits(tables.locations).where(F.col("code").startswith(prefix))
     pairs = level_series(locations.select("code"), tables.timeseries)
     chosen = pairs.join(locations, "code").select(
         F.col("code").alias("location_code"), "series_id", "gld_bro_id", "upper_limit", "lower_limit")
-    measurements = tables.measurements.join(chosen.select("series_id"), "series_id", "left_semi")
+    chosen_ids = chosen.select("series_id")
+    if tables.timeseries.count() <= M.BROADCAST_GROUPS:
+        chosen_ids = F.broadcast(chosen_ids)
+    measurements = tables.measurements.join(chosen_ids, "series_id", "left_semi")
     scoped = Scoped(tables, measurements)
     docs = chunk_rows(scoped, size, rows_per_bucket, newest_only).join(chosen.select("series_id", "location_code",
                                                                        "gld_bro_id"), "series_id")

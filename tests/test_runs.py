@@ -50,3 +50,33 @@ def test_backfill_keeps_every_location(spark, sf_small, scratch):
     assert snap.count() == read_table(spark, sf_small, "locations").count()
     for r in snap.where(F.col("extra_metadata").contains("gldIdImbro")).collect():
         assert "bro" in json.loads(r.extra_metadata)
+
+
+def test_well_runs_split_their_input(spark, sf_small, scratch):
+    moves = R.run_well_moves(spark, sf_small, f"{scratch}/moves")
+    from peilnet.plans.wells import candidates
+    assert (read_outbox(spark, moves["outbox"]).count() + spark.read.parquet(moves["quarantine"]).count()
+            == candidates(read_table(spark, sf_small, "move_sheet")).count())
+    replaced = R.run_well_replacements(spark, sf_small, f"{scratch}/replace")
+    with_code = read_table(spark, sf_small, "wells").where(F.col("nitg_code").isNotNull()).select("bro_id").distinct()
+    assert (read_outbox(spark, replaced["outbox"]).count() + spark.read.parquet(replaced["rejects"]).count()
+            == with_code.count())
+    assembled = R.run_assembled_wells(spark, sf_small, f"{scratch}/assembled")
+    wells = read_table(spark, sf_small, "wells").select("bro_id").distinct().count()
+    assert (spark.read.parquet(assembled["documents"]).count() + spark.read.parquet(assembled["rejects"]).count()
+            == wells)
+    validated = R.run_tube_validation(spark, sf_small, f"{scratch}/tubes")
+    assert (spark.read.parquet(validated["valid"]).count() + spark.read.parquet(validated["rejects"]).count()
+            == read_table(spark, sf_small, "tubes").count())
+
+
+def test_start_run_writes_tasks_for_new_rows_and_the_sheet(spark, sf_small, scratch):
+    paths = R.run_dossier_starts(spark, sf_small, scratch)
+    sheet = spark.read.option("header", True).csv(paths["sheet"])
+    assert sheet.count() == read_table(spark, sf_small, "start_sheet").count()
+    assert "broId" in sheet.columns and "action" in sheet.columns
+    new = sheet.where((F.col("action") == "new") & F.col("gmwBroId").isNotNull()
+                      & F.col("tubeNumber").isNotNull()).count()
+    assert read_outbox(spark, paths["outbox"]).count() == new
+    R.run_dossier_starts(spark, sf_small, scratch)
+    assert read_outbox(spark, paths["outbox"]).count() == new
