@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peilnet.functions.jsondoc import wire_json
-from peilnet.operators.validation import element_errors, errors_column, required, required_fields
+from peilnet.operators.validation import ERROR_DDL, element_errors, errors_column, required, required_fields
 from peilnet.schemas import ELECTRODE_DDL, ddl_type
 
 # Well events ---------------------------------------------------------------------------------------------
@@ -92,40 +92,44 @@ def well_event_documents(events: DataFrame, tube_rows: DataFrame, electrode_rows
         F.col("electrode_position")))).alias("_electrodes")))
     joined = events.join(tubes, key, "left").join(electrodes, key, "left")
     present = set(events.columns)
-    out = None
+    json_expr, error_expr = None, None
     for kind, spec in WELL_EVENTS.items():
-        rows = joined.where(F.col("registration_type") == kind)
-        fields: list[Column] = [F.col("event_date").cast("string").alias("event_date")]
-        ddl_parts = ["event_date string"]
-        for name in spec["fields"]:
-            value = F.col(name) if name in present else F.lit(None)
-            if name in spec.get("defaults", {}):
-                value = F.coalesce(value, F.lit(spec["defaults"][name]))
-            fields.append(value.cast(WELL_EVENT_FIELD_TYPES[name]).alias(name))
-            ddl_parts.append(f"{name} {WELL_EVENT_FIELD_TYPES[name]}")
-        checks: list = [required("event_date", F.col("event_date"))]
-        if "tubes" in spec:
-            tube_fields = _ddl_fields(spec["tubes"])
-            defaults = spec.get("tube_defaults", {})
-
-            tube_struct = _tube_builder(tube_fields, defaults, set(tube_rows.columns))
-            nested = F.when(F.col("_tubes").isNotNull(), F.transform("_tubes", tube_struct))
-            fields.append(nested.alias("monitoring_tubes"))
-            ddl_parts.append(f"monitoring_tubes array<struct<{spec['tubes']}>>")
-            checks.append(element_errors(nested, "monitoring_tubes",
-                                         lambda t, p, req=spec["tube_required"]: required_fields(t, req, p)))
-        if spec.get("electrodes"):
-            fields.append(F.col("_electrodes").alias("electrodes"))
-            ddl_parts.append(f"electrodes array<{ELECTRODE_DDL}>")
-            checks.append(element_errors(F.col("_electrodes"), "electrodes",
-                                         lambda e, p: required_fields(e, ELECTRODE_REQUIRED, p)))
-        doc = F.struct(*fields)
-        checks.extend(required(n, doc.getField(n)) for n in spec["required"])
-        doc_type = ddl_type(", ".join(_ddl_to_struct_fields(ddl_parts)))
-        built = rows.select(*key, wire_json(doc.cast(doc_type), doc_type).alias("sourcedocument_data"),
-                            errors_column(*checks).alias("errors"))
-        out = built if out is None else out.unionByName(built)
-    return out
+        document, errors = _well_event(kind, spec, present, set(tube_rows.columns))
+        is_kind = F.col("registration_type") == kind
+        json_expr = F.when(is_kind, document) if json_expr is None else json_expr.when(is_kind, document)
+        error_expr = F.when(is_kind, errors) if error_expr is None else error_expr.when(is_kind, errors)
+    unknown = F.array(F.struct(F.lit("registration_type").alias("path"), F.lit("enum").alias("rule")))
+    return joined.select(*key, json_expr.alias("sourcedocument_data"),
+                         error_expr.otherwise(unknown.cast(ERROR_DDL)).alias("errors"))
+
+
+def _well_event(kind: str, spec: dict, present: set[str], tube_present: set[str]) -> tuple[Column, Column]:
+    """The wire JSON and the errors of one well-event type, over the joined event row."""
+    fields: list[Column] = [F.col("event_date").cast("string").alias("event_date")]
+    ddl_parts = ["event_date string"]
+    for name in spec["fields"]:
+        value = F.col(name) if name in present else F.lit(None)
+        if name in spec.get("defaults", {}):
+            value = F.coalesce(value, F.lit(spec["defaults"][name]))
+        fields.append(value.cast(WELL_EVENT_FIELD_TYPES[name]).alias(name))
+        ddl_parts.append(f"{name} {WELL_EVENT_FIELD_TYPES[name]}")
+    checks: list = [required("event_date", F.col("event_date"))]
+    if "tubes" in spec:
+        tube_struct = _tube_builder(_ddl_fields(spec["tubes"]), spec.get("tube_defaults", {}), tube_present)
+        nested = F.when(F.col("_tubes").isNotNull(), F.transform("_tubes", tube_struct))
+        fields.append(nested.alias("monitoring_tubes"))
+        ddl_parts.append(f"monitoring_tubes array<struct<{spec['tubes']}>>")
+        checks.append(element_errors(nested, "monitoring_tubes",
+                                     lambda t, p, req=spec["tube_required"]: required_fields(t, req, p)))
+    if spec.get("electrodes"):
+        fields.append(F.col("_electrodes").alias("electrodes"))
+        ddl_parts.append(f"electrodes array<{ELECTRODE_DDL}>")
+        checks.append(element_errors(F.col("_electrodes"), "electrodes",
+                                     lambda e, p: required_fields(e, ELECTRODE_REQUIRED, p)))
+    doc = F.struct(*fields)
+    checks.extend(required(n, doc.getField(n)) for n in spec["required"])
+    doc_type = ddl_type(", ".join(_ddl_to_struct_fields(ddl_parts)))
+    return wire_json(doc.cast(doc_type), doc_type), errors_column(*checks)
 
 
 def _tube_builder(tube_fields: list[tuple[str, str]], defaults: dict[str, str], present: set[str]):
