@@ -1,8 +1,9 @@
 """Bulk-upload bundles: per-key data files paired with their upload metadata in a manifest.
 
-Data rows are shuffled once on the bundle key plus a salt and written with ``partitionBy``, so each key's
-rows land in their own folder, spread over at most ``spread`` files: a hot key never lands in one task. The
-manifest is one aggregation per key (row counts) joined to the key's metadata.
+Row counts per key come first (one partial aggregation); each key then gets as many salt values as it
+needs files of ``rows_per_file`` rows, and the rows are shuffled once on (key, salt) and written with
+``partitionBy``. A small key stays in one file, a hot key is spread over many tasks. The counts also make
+the manifest, joined to each key's metadata.
 """
 
 from __future__ import annotations
@@ -13,13 +14,17 @@ from pyspark.sql import functions as F
 BUNDLE_KEY = "bundle_key"
 
 
-def write_bundle_files(rows: DataFrame, key: Column, folder: str, spread: int = 16) -> DataFrame:
+def write_bundle_files(rows: DataFrame, key: Column, folder: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Write the rows of every key to ``folder/bundle_key=<key>/`` as CSV with a header; returns counts."""
     keyed = rows.withColumn(BUNDLE_KEY, key)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(spread))
-    (keyed.repartition(BUNDLE_KEY, salt).write.mode("overwrite").partitionBy(BUNDLE_KEY)
-     .option("header", True).csv(folder))
-    return keyed.groupBy(BUNDLE_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    counts = keyed.groupBy(BUNDLE_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    spreads = counts.select(BUNDLE_KEY, F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_file)))
+                            .cast("long").alias("_spread"))
+    salted = keyed.join(spreads, BUNDLE_KEY).withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_spread")))
+    (salted.repartition(BUNDLE_KEY, "_salt").drop("_salt", "_spread").write.mode("overwrite")
+     .partitionBy(BUNDLE_KEY).option("header", True).csv(folder))
+    return counts
 
 
 def manifest(kind: str, counts: DataFrame, metadata: DataFrame, folder: str, role: str) -> DataFrame:
