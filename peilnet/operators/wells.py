@@ -139,9 +139,11 @@ def tube_record(tubes: DataFrame) -> Column:
 def assemble_wells(wells: DataFrame, tubes: DataFrame) -> DataFrame:
     """Each registered well (first record per ``bro_id``) rebuilt with its tubes ordered by number then uuid.
 
-    The object id becomes the ``bro_id``; a well without tubes gets ``[]`` and a count of 0.
+    The object id becomes the ``bro_id``; a well without tubes gets ``[]`` and a count of 0. A tube record
+    landed twice counts once.
     """
     first = first_records(wells)
+    tubes = tubes.dropDuplicates()
     nested = (tubes.groupBy("gmw_bro_id")
               .agg(F.array_sort(F.collect_list(F.struct("tube_number", "uuid", tube_record(tubes).alias("t"))))
                    .alias("_tubes")))

@@ -89,7 +89,7 @@ def run_assembled_wells(spark: SparkSession, tables_dir: str, out_dir: str) -> d
 
 def run_tube_validation(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Stored tubes split into a valid table and a rejects table with every error."""
-    checked = P.tube_validation(Tables(spark, tables_dir).tubes)
+    checked = P.tube_validation(Tables(spark, tables_dir).tubes.dropDuplicates())
     paths = {"valid": f"{out_dir}/valid", "rejects": f"{out_dir}/rejects"}
     checked.where(F.size("errors") == 0).drop("errors").write.mode("overwrite").parquet(paths["valid"])
     checked.where(F.size("errors") > 0).select("uuid", "gmw_bro_id", "tube_number", "errors") \

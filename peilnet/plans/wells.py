@@ -100,8 +100,8 @@ def well_registrations(spark: SparkSession, tables_dir: str, kvk: str = DEFAULT_
 
 
 def nest_tubes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tubes with cables and electrodes normalised and sorted, with their counts."""
-    tubes = Tables(spark, tables_dir).tubes
+    """Tubes with cables and electrodes normalised and sorted, with their counts (landed copies once)."""
+    tubes = Tables(spark, tables_dir).tubes.dropDuplicates()
     cables = W.normalise_cables(F.col("geo_ohm_cables"))
     electrodes = F.aggregate(F.coalesce(cables, F.array().cast(f"array<{W.CABLE_DDL}>")), F.lit(0).cast("long"),
                              lambda acc, c: acc + F.size(c.getField("electrodes")))
@@ -118,7 +118,7 @@ def tube_validation(tubes: DataFrame) -> DataFrame:
 
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered tubes checked against the tube record; valid flag and errors per tube."""
-    checked = tube_validation(Tables(spark, tables_dir).tubes)
+    checked = tube_validation(Tables(spark, tables_dir).tubes.dropDuplicates())
     return checked.select("uuid", (F.size("errors") == 0).alias("valid"), "errors")
 
 
