@@ -25,6 +25,16 @@ def main(argv: list[str] | None = None) -> None:
         job.add_argument("--kvk", default="00000000")
         job.add_argument("--project", default="0")
         job.add_argument("--prefix", default="")
+    for name in ("stream-statuses", "stream-measurements", "stream-additions"):
+        stream = sub.add_parser(name, help="process every newly landed file once, then stop")
+        stream.add_argument("landed_path")
+        stream.add_argument("work_dir")
+        stream.add_argument("--tables-dir", default=None)
+        stream.add_argument("--kvk", default="00000000")
+        stream.add_argument("--project", default="0")
+        stream.add_argument("--prefix", default="")
+    compact = sub.add_parser("compact-measurements")
+    compact.add_argument("work_dir")
     report = sub.add_parser("report", help="write one read-only job's result as Parquet")
     report.add_argument("name")
     report.add_argument("tables_dir")
@@ -40,6 +50,18 @@ def main(argv: list[str] | None = None) -> None:
         else:
             raise SystemExit(f"unknown job {args.name}")
         return
+    if args.job.startswith("stream-") or args.job == "compact-measurements":
+        from peilnet.streaming import jobs as streams
+        if args.job == "stream-statuses":
+            streams.run_task_status_stream(spark, args.landed_path, args.work_dir)
+        elif args.job == "stream-measurements":
+            streams.run_measurement_upserts(spark, args.landed_path, args.work_dir)
+        elif args.job == "stream-additions":
+            streams.run_incremental_additions(spark, args.tables_dir, args.landed_path, args.work_dir, args.prefix,
+                                              args.kvk, args.project)
+        else:
+            print(f"compacted up to batch {streams.compact_measurements(spark, args.work_dir)}")
+        return
     if args.job == "deliver-levels":
         written = delivery.deliver_level_additions(spark, args.tables_dir, args.out_dir, args.prefix, args.kvk,
                                                    args.project)
