@@ -242,7 +242,7 @@ def level_addition_tasks(tables: Tables, prefix: str = "", kvk: str = DEFAULT_KV
     if tables.timeseries.count() <= M.BROADCAST_GROUPS:
         chosen_ids = F.broadcast(chosen_ids)
     measurements = tables.measurements.join(chosen_ids, "series_id", "left_semi")
-    scoped = Scoped(tables, measurements)
+    scoped = tables.replaced(measurements=measurements)
     docs = chunk_rows(scoped, size, rows_per_bucket, newest_only).join(chosen.select("series_id", "location_code",
                                                                        "gld_bro_id"), "series_id")
     doc = F.struct(
@@ -281,19 +281,6 @@ def level_addition_tasks(tables: Tables, prefix: str = "", kvk: str = DEFAULT_KV
     )
 
 
-class Scoped(Tables):
-    """The same tables with the measurements replaced by a narrowed frame."""
-
-    def __init__(self, tables: Tables, measurements: DataFrame):
-        super().__init__(tables.spark, tables.tables_dir)
-        self._measurements = measurements
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name == "measurements":
-            return self._measurements
-        return super().__getattr__(name)
-
-
 LEVEL_ADDITION_COLUMNS = [
     "location_code", "series_id", "procedure_idx", "chunk", "gld_bro_id", "first_time", "last_time",
     "pair_count", "begin_position", "end_position", "observation_type", "validation_status", "bro_domain",

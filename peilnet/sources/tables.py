@@ -17,13 +17,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The landed tables of one folder, read lazily by name."""
+    """The landed tables of one folder, read lazily by name; some may be replaced by frames."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._frames = dict(frames or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
+        if name in self._frames:
+            return self._frames[name]
         return read_table(self.spark, self.tables_dir, name)
+
+    def replaced(self, **frames: DataFrame) -> "Tables":
+        """The same tables with the named ones replaced, e.g. the measurements of one micro-batch."""
+        return Tables(self.spark, self.tables_dir, {**self._frames, **frames})

@@ -9,17 +9,9 @@ from peilnet.schemas import table_schema
 from peilnet.sources.tables import Tables
 
 
-class FakeTables(Tables):
+def fake_tables(spark, **frames):
     """Tables served from frames built in the test."""
-
-    def __init__(self, spark, **frames):
-        super().__init__(spark, "unused")
-        self._frames = frames
-
-    def __getattr__(self, name):
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return self._frames[name]
+    return Tables(spark, "unused").replaced(**frames)
 
 
 def test_duplicate_pairs_from_list_cells(spark):
@@ -42,7 +34,7 @@ def test_merge_emits_a_delete_then_a_registration_per_task(spark):
     meta = '{"requestReference": "GLDC: IMBRO GLD_Addition", "qualityRegime": "IMBRO", "broId": "GLDC"}'
     tasks = spark.createDataFrame([_task("u1", "GLDC", meta), _task("u2", "GLDC", meta, status="FAILED"),
                                    _task("u3", "GLDN", meta)], table_schema("upload_tasks"))
-    merged = D.merge_tasks(FakeTables(spark, duplicate_sheet=sheet, observations=observations, upload_tasks=tasks))
+    merged = D.merge_tasks(fake_tables(spark, duplicate_sheet=sheet, observations=observations, upload_tasks=tasks))
     rows = sorted(merged.collect(), key=lambda r: (r.source_uuid, r.step))
     assert [(r.source_uuid, r.step, r.request_type) for r in rows] == [
         ("u1", 1, "delete"), ("u1", 2, "registration"), ("u2", 1, "delete"), ("u2", 2, "registration")]
@@ -51,7 +43,7 @@ def test_merge_emits_a_delete_then_a_registration_per_task(spark):
     assert "correctionReason" not in second and second["broId"] == "GLDT"
     assert second["requestReference"] == "GLDT: IMBRO GLD_Addition"
     assert all(r.status == "PENDING" and r.bro_id == "" for r in rows)
-    listed = [r.broId for r in D.delete_list(FakeTables(spark, duplicate_sheet=sheet)).collect()]
+    listed = [r.broId for r in D.delete_list(fake_tables(spark, duplicate_sheet=sheet)).collect()]
     assert listed == ["GLDC", "GLDN"]
 
 
@@ -64,10 +56,10 @@ def test_dossier_starts_choose_an_action_per_row(spark):
         _task("s2", "GLD5", "{}", rtype="GLD_StartRegistration")], table_schema("upload_tasks"))
     tasks = tasks.withColumn("sourcedocument_data", F.lit('{"object_id_accountable_party": "C"}'))
     planned = {r.objectIdAccountableParty: r for r in D.start_plan(
-        FakeTables(spark, start_sheet=sheet, upload_tasks=tasks)).collect()}
+        fake_tables(spark, start_sheet=sheet, upload_tasks=tasks)).collect()}
     assert planned["A"].action == "new" and planned["B"].action == "no_nets"
     assert planned["C"].action == "registered" and planned["C"].broId == "GLD5"
-    new = D.start_tasks(D.start_plan(FakeTables(spark, start_sheet=sheet, upload_tasks=tasks))).collect()
+    new = D.start_tasks(D.start_plan(fake_tables(spark, start_sheet=sheet, upload_tasks=tasks))).collect()
     assert [json.loads(r.sourcedocument_data)["objectIdAccountableParty"] for r in new] == ["A"]
 
 
