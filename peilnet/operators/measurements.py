@@ -143,8 +143,10 @@ def assign_chunks(matched: DataFrame, size: int = DEFAULT_CHUNK_SIZE,
     widths = spans.select(*PROCEDURE_KEY, "_lo", "_width")
     if groups_bound is not None and groups_bound <= BROADCAST_GROUPS:
         widths = F.broadcast(widths)
-    bucketed = (keyed.join(widths, PROCEDURE_KEY)
-                .withColumn("_bucket", F.floor((F.col("_sec") - F.col("_lo")) / F.col("_width")).cast("long"))
+    # A group the density input does not cover still gets buckets (one day wide), so no row is ever lost.
+    bucketed = (keyed.join(widths, PROCEDURE_KEY, "left")
+                .withColumn("_bucket", F.floor((F.col("_sec") - F.coalesce("_lo", F.lit(0))) /
+                                               F.coalesce("_width", F.lit(86_400))).cast("long"))
                 .drop("_lo", "_width", "_sec"))
     counts = bucketed.groupBy(*PROCEDURE_KEY, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*PROCEDURE_KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -67,3 +67,15 @@ def test_current_versions_keep_the_newest(spark):
         .withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
     got = sorted((r.measurement_id, r.value) for r in current_versions(df).collect())
     assert got == [(1, 2.0), (2, 3.0)]
+
+
+def test_groups_missing_from_the_density_input_keep_their_rows(spark):
+    matched = _matched(spark)
+    density = matched.where("series_id = 2").select("series_id", "procedure_idx",
+                                                     F.lit(0).cast("long").alias("_sec"))
+    got = assign_chunks(matched, size=13, rows_per_bucket=5, density=density)
+    assert got.count() == matched.count()
+    whole = Window.partitionBy("series_id", "procedure_idx").orderBy("utc_time", "measurement_id")
+    expected = {(r.measurement_id, r.p) for r in matched.select(
+        "measurement_id", F.row_number().over(whole).alias("p")).collect()}
+    assert {(r.measurement_id, r.position) for r in got.collect()} == expected
