@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peilnet.functions.jsondoc import json_text
@@ -52,3 +52,37 @@ def dossier_delivery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("pending", F.lit(0)).cast("long").alias("pending"), "oldest_pending",
                     F.coalesce("tasks_delivered", F.lit(0)).cast("long").alias("tasks_delivered"),
                     F.coalesce("tasks_failed", F.lit(0)).cast("long").alias("tasks_failed"), "last_delivered_end"))
+
+
+def _pair_utc(text: Column) -> Column:
+    """UTC time of a registry pair's local time text ``yyyy-MM-ddTHH:mm:ss+HH:00``."""
+    wall = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    offset = F.substring(text, 20, 3).try_cast("int")
+    return wall - F.make_dt_interval(hours=F.coalesce(offset, F.lit(0)))
+
+
+def _month(ntz: Column) -> Column:
+    """``yyyy-MM`` of a ``timestamp_ntz`` taken from its text, so no session time zone is involved."""
+    return F.substring(ntz.cast("string"), 1, 7)
+
+
+def dossier_delivery_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per level dossier and UTC month: pairs delivered by completed or unfinished addition tasks, and
+    measurements of the dossier's level series still pending, to see which months are behind."""
+    t = Tables(spark, tables_dir)
+    dossiers = M.location_limits(t.locations).select(F.col("code").alias("location_code"), "gld_bro_id")
+    series = (t.timeseries.where(F.col("observation_type").isin(*LEVEL_TYPES)).select("series_id", "location_code")
+              .join(dossiers, "location_code").select("series_id", "gld_bro_id"))
+    pending = (M.deliverable(t.measurements).join(series, "series_id")
+               .select("gld_bro_id", _month(F.col("utc_time")).alias("month"),
+                       F.lit(1).alias("pending"), F.lit(0).alias("delivered_pairs")))
+    delivered_tasks = t.upload_tasks.where((F.col("registration_type") == "GLD_Addition")
+                                           & F.col("status").isin(*DELIVERED_STATUSES) & F.col("bro_id").isNotNull())
+    pairs = delivered_tasks.select(F.col("bro_id").alias("gld_bro_id"), F.explode(F.from_json(
+        json_text("sourcedocument_data", "timeValuePairs"), "array<struct<time:string>>")).alias("p"))
+    delivered = (pairs.select("gld_bro_id", _month(_pair_utc(F.col("p.time"))).alias("month"),
+                              F.lit(0).alias("pending"), F.lit(1).alias("delivered_pairs"))
+                 .where(F.col("month").isNotNull()))
+    return (pending.unionByName(delivered).groupBy("gld_bro_id", "month")
+            .agg(F.sum("pending").cast("long").alias("pending"),
+                 F.sum("delivered_pairs").cast("long").alias("delivered_pairs")))
