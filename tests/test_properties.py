@@ -58,3 +58,40 @@ def test_chunk_numbering_matches_whole_group_numbering(spark, rows, size, per_bu
     got = {(r.measurement_id, r.position, r.chunk)
            for r in assign_chunks(df, size=size, rows_per_bucket=per_bucket).collect()}
     assert got == expected
+
+
+_change = st.tuples(st.sampled_from(["upsert", "patch_a", "patch_b", "delete"]), st.integers(0, 5),
+                    st.integers(0, 9), st.integers(0, 9))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.dictionaries(st.integers(0, 5), st.tuples(st.integers(0, 9), st.integers(0, 9)), max_size=6),
+       st.lists(_change, max_size=25))
+def test_change_sets_match_a_sequential_fold(spark, table, changes):
+    from peilnet.sources.snapshots import DELETE, PATCH, UPSERT, change_set
+    from peilnet.sources.snapshots import apply_changes as apply
+    state = {k: list(v) for k, v in table.items()}
+    for kind, key, a, b in changes:
+        if kind == "upsert":
+            state[key] = [a, b]
+        elif kind == "delete":
+            state.pop(key, None)
+        elif key in state:
+            state[key][0 if kind == "patch_a" else 1] = a if kind == "patch_a" else b
+    base = spark.createDataFrame([(k, a, b) for k, (a, b) in table.items()], "k int, a int, b int")
+    parts = []
+    for seq, (kind, key, a, b) in enumerate(changes):
+        row = spark.createDataFrame([(key, a, b)], "k int, a int, b int")
+        if kind == "upsert":
+            parts.append(change_set(row, "k", UPSERT, seq, ["a", "b"]))
+        elif kind == "delete":
+            parts.append(change_set(row.select("k"), "k", DELETE, seq, ["a", "b"]))
+        else:
+            parts.append(change_set(row, "k", PATCH, seq, ["a", "b"], ["a" if kind == "patch_a" else "b"]))
+    if not parts:
+        return
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    got = {r.k: [r.a, r.b] for r in apply(base, merged, "k").collect()}
+    assert got == state
