@@ -95,3 +95,33 @@ def test_change_sets_match_a_sequential_fold(spark, table, changes):
         merged = merged.unionByName(part)
     got = {r.k: [r.a, r.b] for r in apply(base, merged, "k").collect()}
     assert got == state
+
+
+_json_value = st.recursive(
+    st.one_of(st.none(), st.booleans(), st.integers(-1000, 1000), st.text("abcxyz", max_size=5)),
+    lambda children: st.one_of(st.lists(children, max_size=3),
+                               st.dictionaries(st.sampled_from(["a", "b", "c", "d"]), children, max_size=3)),
+    max_leaves=8)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.dictionaries(st.sampled_from(["a", "b", "c", "d"]), _json_value, max_size=4), min_size=1,
+                max_size=20))
+def test_json_patches_match_dictionary_edits(spark, docs):
+    import json as _json
+
+    from peilnet.functions.jsondoc import patch_document
+    sets = {"a": "set", "c.n": 7}
+    removes = ["b"]
+    expected = []
+    for doc in docs:
+        edited = {k: v for k, v in doc.items() if k not in ("a", "b")}
+        edited["a"] = "set"
+        child = doc.get("c")
+        child = dict(child) if isinstance(child, dict) else {}
+        child["n"] = 7
+        edited["c"] = child
+        expected.append(edited)
+    df = spark.createDataFrame([(i, _json.dumps(d)) for i, d in enumerate(docs)], "i int, doc string")
+    got = [_json.loads(r.p) for r in df.orderBy("i").select(patch_document("doc", sets, removes).alias("p")).collect()]
+    assert got == expected
