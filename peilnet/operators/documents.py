@@ -189,6 +189,11 @@ def network_start_documents(networks: DataFrame, points: DataFrame) -> DataFrame
                          wire_json(doc, doc_type).alias("sourcedocument_data"), errors_column(*checks).alias("errors"))
 
 
+def _incomplete_date(name: str, value: Column) -> Column:
+    """Incomplete dates (year-month, year) are text; an empty one is no date at all."""
+    return F.nullif(value.cast("string"), F.lit("")) if name in ("year_month", "year") else value
+
+
 def network_event_documents(events: DataFrame) -> DataFrame:
     """Flat network events as documents: ``GMN_MeasuringPoint``, ``GMN_TubeReference``,
     ``GMN_MeasuringPointEndDate`` and ``GMN_Closure`` (one row each, keyed by ``network_id``)."""
@@ -199,8 +204,8 @@ def network_event_documents(events: DataFrame) -> DataFrame:
                               ("GMN_MeasuringPointEndDate", END_DATE_DDL, POINT_REQUIRED),
                               ("GMN_Closure", CLOSURE_DDL, ["end_date_monitoring"])]:
         doc_type = ddl_type(ddl)
-        doc = F.struct(*[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-                         for f in doc_type.fields])
+        doc = F.struct(*[_incomplete_date(f.name, F.col(f.name) if f.name in present else F.lit(None))
+                         .cast(f.dataType).alias(f.name) for f in doc_type.fields])
         rows = events.where(F.col("registration_type") == kind).select(
             "network_id", "registration_type", wire_json(doc, doc_type).alias("sourcedocument_data"),
             errors_column(*[required(n, doc.getField(n)) for n in needed]).alias("errors"))

@@ -73,3 +73,17 @@ def test_registered_document_jobs_run(spark, sf_small):
         rows = job(spark, sf_small).collect()
         assert rows and all(json.loads(r.sourcedocument_data) is not None for r in rows)
         assert all(r.valid == (len(r.errors) == 0) for r in rows)
+
+
+def test_network_events_and_empty_incomplete_dates(spark):
+    events = spark.createDataFrame([("N1", "GMN_MeasuringPointEndDate", None, "", "2024", "P1", "GMW1", 1, None),
+                                    ("N1", "GMN_Closure", None, None, None, None, None, None, "2025-01-01"),
+                                    ("N1", "GMN_TubeReference", "2024-02-02", None, None, "P1", None, 1, None)],
+                                   "network_id string, registration_type string, event_date string, year_month string, "
+                                   "year string, measuring_point_code string, bro_id string, tube_number bigint, "
+                                   "end_date_monitoring string")
+    docs = {r.registration_type: r for r in D.network_event_documents(events).collect()}
+    end = json.loads(docs["GMN_MeasuringPointEndDate"].sourcedocument_data)
+    assert end["yearMonth"] is None and end["year"] == "2024" and docs["GMN_MeasuringPointEndDate"].errors == []
+    assert json.loads(docs["GMN_Closure"].sourcedocument_data) == {"endDateMonitoring": "2025-01-01"}
+    assert [(e.path, e.rule) for e in docs["GMN_TubeReference"].errors] == [("bro_id", "required")]
