@@ -43,14 +43,17 @@ def with_utc_time(measurements: DataFrame) -> DataFrame:
     return measurements.withColumn("utc_time", strict_utc("time"))
 
 
-def deliverable(measurements: DataFrame, newest_only: bool = True) -> DataFrame:
+def deliverable(measurements: DataFrame, newest_only: bool = True, keep_censored: bool = False) -> DataFrame:
     """Pending measurements whose time text is well formed, with ``utc_time``.
 
     By default only the current version of each measurement counts; with ``newest_only=False`` every landed
-    version is tested on its own (as an incremental run sees them).
+    version is tested on its own (as an incremental run sees them). With ``keep_censored`` measurements
+    without a value are delivered too, as censored pairs.
     """
     versions = current_versions(measurements) if newest_only else measurements
-    return with_utc_time(versions).where(is_pending() & F.col("utc_time").isNotNull())
+    undelivered = ~F.col("validation_code").eqNullSafe(F.lit("V"))
+    test = undelivered if keep_censored else is_pending()
+    return with_utc_time(versions).where(test & F.col("utc_time").isNotNull())
 
 
 def procedure_intervals(timeseries: DataFrame) -> DataFrame:

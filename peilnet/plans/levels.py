@@ -95,9 +95,9 @@ def unique_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return level_series(t.locations, t.timeseries).select("code", "observation_type", "series_id")
 
 
-def matched_measurements(tables: Tables, newest_only: bool = True) -> DataFrame:
+def matched_measurements(tables: Tables, newest_only: bool = True, keep_censored: bool = False) -> DataFrame:
     """Deliverable measurements joined to every procedure of their series whose closed interval holds them."""
-    return M.assign_procedures(M.deliverable(tables.measurements, newest_only),
+    return M.assign_procedures(M.deliverable(tables.measurements, newest_only, keep_censored),
                                M.procedure_intervals(tables.timeseries))
 
 
@@ -109,11 +109,12 @@ def procedure_count(tables: Tables) -> int:
     return M.procedure_intervals(tables.timeseries).count()
 
 
-def chunked(tables: Tables, size: int, rows_per_bucket: int, newest_only: bool = True) -> DataFrame:
+def chunked(tables: Tables, size: int, rows_per_bucket: int, newest_only: bool = True,
+            keep_censored: bool = False) -> DataFrame:
     """Matched measurements numbered into chunks (see :func:`peilnet.operators.measurements.assign_chunks`);
     bucket widths come from an estimate over the landed rows."""
     density = M.density_estimate(tables.measurements, M.procedure_intervals(tables.timeseries))
-    return M.assign_chunks(matched_measurements(tables, newest_only), size, rows_per_bucket,
+    return M.assign_chunks(matched_measurements(tables, newest_only, keep_censored), size, rows_per_bucket,
                            groups_bound=procedure_count(tables), density=density)
 
 
@@ -147,9 +148,10 @@ TVP_DDL = ("struct<time:string,value:double,status_quality_control:string,censor
            "censoring_limitvalue:double>")
 
 
-def chunk_rows(tables: Tables, size: int, rows_per_bucket: int, newest_only: bool = True) -> DataFrame:
+def chunk_rows(tables: Tables, size: int, rows_per_bucket: int, newest_only: bool = True,
+               keep_censored: bool = False) -> DataFrame:
     """One row per chunk with its bounds, procedure attributes, pairs in order and its member versions."""
-    chunks = chunked(tables, size, rows_per_bucket, newest_only)
+    chunks = chunked(tables, size, rows_per_bucket, newest_only, keep_censored)
     chunks = chunks.join(series_limits(tables), "series_id", "left")
     pair = M.time_value_pair(F.col("upper_limit"), F.col("lower_limit"))
     keyed = F.struct("utc_time", "measurement_id", "last_modified", F.col("time").alias("time_text"),
@@ -181,9 +183,13 @@ def _validation_status(observation_type):
 
 
 def chunk_documents(spark: SparkSession, tables_dir: str, kvk: str = DEFAULT_KVK,
-                    size: int = M.DEFAULT_CHUNK_SIZE, rows_per_bucket: int = M.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """One level-addition document per chunk: dates, procedure attributes, investigator and ordered pairs."""
-    docs = chunk_rows(Tables(spark, tables_dir), size, rows_per_bucket)
+                    size: int = M.DEFAULT_CHUNK_SIZE, rows_per_bucket: int = M.DEFAULT_ROWS_PER_BUCKET,
+                    keep_censored: bool = False) -> DataFrame:
+    """One level-addition document per chunk: dates, procedure attributes, investigator and ordered pairs.
+
+    With ``keep_censored`` measurements without a value go out too, with their censoring reason and limit.
+    """
+    docs = chunk_rows(Tables(spark, tables_dir), size, rows_per_bucket, keep_censored=keep_censored)
     return docs.select(
         "series_id", "procedure_idx", "chunk", "date", "begin_position", "end_position", "result_time",
         "observation_type", "evaluation_procedure", "measurement_instrument_type", "process_reference",
@@ -225,7 +231,8 @@ def run_stamp(run_time: _dt.datetime | None = None) -> str:
 def level_addition_tasks(tables: Tables, prefix: str = "", kvk: str = DEFAULT_KVK,
                          project_number: str = DEFAULT_PROJECT, run_time: _dt.datetime | None = None,
                          size: int = M.DEFAULT_CHUNK_SIZE,
-                         rows_per_bucket: int = M.DEFAULT_ROWS_PER_BUCKET, newest_only: bool = True) -> DataFrame:
+                         rows_per_bucket: int = M.DEFAULT_ROWS_PER_BUCKET, newest_only: bool = True,
+                         keep_censored: bool = False) -> DataFrame:
     """All level-addition documents of qualifying locations, with task key, envelope, JSON and errors.
 
     A location qualifies when its code starts with ``prefix`` and it names a dossier; each of its level
@@ -243,7 +250,7 @@ def level_addition_tasks(tables: Tables, prefix: str = "", kvk: str = DEFAULT_KV
         chosen_ids = F.broadcast(chosen_ids)
     measurements = tables.measurements.join(chosen_ids, "series_id", "left_semi")
     scoped = tables.replaced(measurements=measurements)
-    docs = chunk_rows(scoped, size, rows_per_bucket, newest_only).join(chosen.select("series_id", "location_code",
+    docs = chunk_rows(scoped, size, rows_per_bucket, newest_only, keep_censored).join(chosen.select("series_id", "location_code",
                                                                        "gld_bro_id"), "series_id")
     doc = F.struct(
         F.col("date"), F.lit(None).cast("string").alias("observation_id"),

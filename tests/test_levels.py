@@ -60,3 +60,17 @@ def test_only_locations_with_one_series_per_type_qualify(spark, sf_small):
                .groupBy("location_code", "observation_type").count().where("count > 1")
                .join(tables.timeseries, ["location_code", "observation_type"]).select("series_id").collect())
     assert not {r.series_id for r in several} & delivered
+
+
+def test_censored_measurements_go_out_only_when_asked(spark, sf_small):
+    plain = L.chunk_documents(spark, sf_small)
+    kept = L.chunk_documents(spark, sf_small, keep_censored=True)
+    plain_pairs = plain.select(F.explode("pairs").alias("p"))
+    kept_pairs = kept.select(F.explode("pairs").alias("p"))
+    assert plain_pairs.where("p.value IS NULL").count() == 0
+    censored = kept_pairs.where("p.value IS NULL").collect()
+    assert censored and all(r.p.censor_reason is not None for r in censored)
+    for r in censored:
+        if r.p.censor_reason == "onbekend":
+            assert r.p.censoring_limitvalue is None
+    assert kept_pairs.count() == plain_pairs.count() + len(censored)
