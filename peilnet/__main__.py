@@ -25,6 +25,8 @@ def main(argv: list[str] | None = None) -> None:
         job.add_argument("--kvk", default="00000000")
         job.add_argument("--project", default="0")
         job.add_argument("--prefix", default="")
+        job.add_argument("--keep-censored", action="store_true",
+                         help="deliver measurements without a value as censored pairs")
     for name in ("stream-statuses", "stream-measurements", "stream-additions"):
         stream = sub.add_parser(name, help="process every newly landed file once, then stop")
         stream.add_argument("landed_path")
@@ -64,7 +66,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job == "deliver-levels":
         written = delivery.deliver_level_additions(spark, args.tables_dir, args.out_dir, args.prefix, args.kvk,
-                                                   args.project)
+                                                   args.project, keep_censored=args.keep_censored)
     elif args.job == "register-wells":
         written = runs.run_well_registrations(spark, args.tables_dir, args.out_dir, args.kvk, args.project)
     elif args.job == "move-wells":
