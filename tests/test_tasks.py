@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from peilnet.functions.jsondoc import patch_document
 from peilnet.plans import tasks as T
+from peilnet.schemas import REGISTRATION_TYPES
 from peilnet.sources.snapshots import DELETE, PATCH, UPSERT, apply_changes, change_set
 from peilnet.sources.tables import read_table
 
@@ -124,3 +125,12 @@ def test_envelope_validation_flags_unknown_values(spark):
     assert got["bad"] == [("bro_domain", "enum"), ("metadata.quality_regime", "enum"),
                           ("metadata.request_reference", "required"), ("registration_type", "enum"),
                           ("request_type", "enum")]
+
+
+def test_stored_tasks_of_an_unknown_registration_type_are_invalid(spark, sf_mid):
+    checked = T.task_validation(spark, sf_mid)
+    for r in checked.collect():
+        paths = {(e.path, e.rule) for e in r.errors}
+        known = r.registration_type in REGISTRATION_TYPES
+        assert (("registration_type", "enum") in paths) == (r.registration_type is not None and not known)
+        assert r.valid == (len(r.errors) == 0)
