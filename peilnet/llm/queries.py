@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peilnet.llm import byte_bpe, decontamination, token_files
+from peilnet.llm import byte_bpe, decontamination, quality_ranking, quality_rules, sharding, token_files, toxicity
 from peilnet.llm.storage import work_folder
 from peilnet.sources.tables import table_path
 
 END_OF_DOCUMENT = 2
+SHARDS = 24
+#: Labelled documents are set aside for measuring by the remainder of the checksum of their id.
+TOXIC_FOLDS, TOXIC_HELD_OUT = 4, 2
+QUALITY_FOLDS, QUALITY_HELD_OUT = 5, 0
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
@@ -50,3 +54,36 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def held_out(folds: int, remainder: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == remainder
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document, from a model that never saw the held-out labels."""
+    docs, aside = table(spark, sf_dir, "documents"), held_out(TOXIC_FOLDS, TOXIC_HELD_OUT)
+    model = toxicity.train(docs, table(spark, sf_dir, "labels").where(~aside))
+    return toxicity.score(docs, model).select(
+        "doc_id", aside.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents dealt to shards of near-equal bytes."""
+    placed = sharding.assign_shards(table(spark, sf_dir, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The counts and verdicts of the quality rules for every document."""
+    return quality_rules.judge(table(spark, sf_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document, from a ranking that never saw the held-out labels."""
+    docs, aside = table(spark, sf_dir, "documents"), held_out(QUALITY_FOLDS, QUALITY_HELD_OUT)
+    model = quality_ranking.train(docs, table(spark, sf_dir, "labels").where(~aside))
+    return quality_ranking.score(docs, model).select(
+        "doc_id", aside.alias("held_out"), "score",
+        (F.col("score") >= quality_ranking.THRESHOLD).cast("int").alias("predicted"))

@@ -9,6 +9,7 @@ start in it, which is enough to get every document back from the files alone.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -24,66 +25,53 @@ from peilnet.llm.storage import file_system, stored
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 64
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 600_000
 
-# Visible ASCII and Latin-1 letters: no composition and no context-dependent lower case.
-PLAIN = re.compile("[!-~À-ÿ]*")
+# White space, visible ASCII and Latin-1 letters: no composition and no context-dependent lower case.
+PLAIN = re.compile("[ \\t\\n\\r!-~À-ÿ]*")
+# The split that a tokenizers file states for lower-case text, and what it comes to for plain text.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
 FILES_SCHEMA = "shard int, path string, n_tokens long, n_documents long"
 
 
 class TextEncoder:
-    """Encodes whole texts with a tokenizers file, meeting each distinct piece of text only once.
+    """Encodes whole texts with a tokenizers file, meeting each distinct word of plain text only once.
 
-    The vocabulary's tokens never span white space, so a text's ids are those of its pieces between spaces
-    and line ends, in order. Pieces repeat, so their ids are kept (up to ``MEMO_ENTRIES``).
+    The library's normalising and splitting take most of its time. Where the file splits lower-case text by
+    ``SPLIT``, a plain text is split here instead, and the library's model encodes the words that are new. Up
+    to ``MEMO_ENTRIES`` words are kept. Any other text takes the library's own way as a whole.
     """
 
     def __init__(self, definition: str, end_id: int):
         self.whole = Tokenizer.from_str(definition)
-        self.wide = max(self.whole.get_vocab_size(), end_id + 1) > 1 << 16
-        self.dtype = np.dtype("<u4" if self.wide else "<u2")
+        self.dtype = np.dtype("<u4" if max(self.whole.get_vocab_size(), end_id + 1) > 1 << 16 else "<u2")
         self.end = np.array([end_id], self.dtype).tobytes()
-        self.pieces: dict[str, bytes] = {}
-        self.words = None
-        if '"pattern":{"Regex":"' + self.SPLIT in definition.replace(" ", "").replace("\n", ""):
-            self.words = Tokenizer(self.whole.model)
-            self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-            self.word_ids: dict[str, bytes] = {}
-
-    # The split of lower-case text that needs no tokenizer pass of its own, as written in the file.
-    SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
-    SPLIT_PLAIN = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9]"
-                             "|[^a-z0-9ªµºß-öø-ÿ]+")
+        self.words = Tokenizer(self.whole.model)
+        self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.memo: dict[str, bytes] = {}
+        stated = json.loads(definition)
+        self.splits_words = (
+            [x["type"] for x in (stated["normalizer"] or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
+            and [x.get("pattern") for x in stated["pre_tokenizer"].get("pretokenizers", [])] == [{"Regex": SPLIT}, None])
 
     def _ids(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
-    def _learn(self, pieces: list[str]) -> None:
-        plain = [p for p in pieces if self.words and "<|" not in p and PLAIN.fullmatch(p)]
-        rest = set(pieces).difference(plain)
-        split = [self.SPLIT_PLAIN.findall(p.lower()) for p in plain]
-        new = list({w for words in split for w in words}.difference(self.word_ids)) if plain else []
-        if new:
-            self.word_ids.update(zip(new, self._ids(self.words, new)))
-        for piece, words in zip(plain, split):
-            self.pieces[piece] = b"".join([self.word_ids[w] for w in words])
-        if rest:
-            rest = list(rest)
-            self.pieces.update(zip(rest, self._ids(self.whole, rest)))
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian integers; a null text counts as empty."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self.pieces) > MEMO_ENTRIES:
-            self.pieces.clear()
-            if self.words:
-                self.word_ids.clear()
-        new = [p for p in set().union(*split) if p not in self.pieces]
-        if new:
-            self._learn(new)
-        ids = self.pieces
-        return [b"".join([ids[p] for p in pieces]) + self.end for pieces in split]
+        texts = [text or "" for text in texts]
+        plain = [self.splits_words and "<|" not in text and bool(PLAIN.fullmatch(text)) for text in texts]
+        split = [PLAIN_SPLIT.findall(text.lower()) for text, is_plain in zip(texts, plain) if is_plain]
+        other = iter(self._ids(self.whole, [text for text, is_plain in zip(texts, plain) if not is_plain]))
+        memo = self.memo
+        if len(memo) > MEMO_ENTRIES:
+            memo.clear()
+        new = list(set().union(*split).difference(memo))
+        memo.update(zip(new, self._ids(self.words, new)))
+        known = iter([b"".join([memo[word] for word in words]) for words in split])
+        return [next(known if is_plain else other) + self.end for is_plain in plain]
 
 
 @functools.lru_cache(maxsize=1)
