@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peilnet.llm import byte_bpe, decontamination, quality_ranking, quality_rules, sharding, token_files, toxicity
+from peilnet.llm import (byte_bpe, decontamination, licenses, near_duplicates, quality_ranking, quality_rules, sharding,
+                         token_files, toxicity)
 from peilnet.llm.storage import work_folder
 from peilnet.sources.tables import table_path
 
@@ -46,26 +47,34 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.sha2(names, 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"), "spans")
 
 
-def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents encoded to byte-level BPE ids and decoded again, with digests of both."""
+def round_trip(docs: DataFrame) -> DataFrame:
+    """Byte-level BPE ids of every text, with digests of the ids and of what they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode(table(spark, sf_dir, "documents"), ranks, WORD_PATTERN)
-    decoded = byte_bpe.decode(encoded, ranks, WORD_PATTERN)
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks, WORD_PATTERN), ranks, WORD_PATTERN)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
+
+
+def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents encoded to byte-level BPE ids and decoded again, with digests of both."""
+    return round_trip(table(spark, sf_dir, "documents")).drop("ids")
 
 
 def held_out(folds: int, remainder: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == remainder
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.Model:
+    """A model of the labels that are not held out."""
+    return toxicity.train(docs, table(spark, sf_dir, "labels").where(~held_out(TOXIC_FOLDS, TOXIC_HELD_OUT)))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A toxicity score for every document, from a model that never saw the held-out labels."""
-    docs, aside = table(spark, sf_dir, "documents"), held_out(TOXIC_FOLDS, TOXIC_HELD_OUT)
-    model = toxicity.train(docs, table(spark, sf_dir, "labels").where(~aside))
-    return toxicity.score(docs, model).select(
-        "doc_id", aside.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+    docs = table(spark, sf_dir, "documents")
+    return toxicity.score(docs, toxicity_model(spark, docs, sf_dir)).select(
+        "doc_id", held_out(TOXIC_FOLDS, TOXIC_HELD_OUT).alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,3 +96,16 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality_ranking.score(docs, model).select(
         "doc_id", aside.alias("held_out"), "score",
         (F.col("score") >= quality_ranking.THRESHOLD).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence notices in every document, and the licence that the fullest of them names."""
+    found = licenses.find_notices(table(spark, sf_dir, "documents"))
+    best = F.array_max(F.transform("notices", lambda n: F.struct(n["coverage"], n["license"])))
+    return found.select("doc_id", best["license"].alias("license"), best["coverage"].alias("coverage"),
+                        F.size("notices").alias("n_notices"), "notices")
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document its class of near duplicates and how many documents it is linked to."""
+    return near_duplicates.near_duplicates(table(spark, sf_dir, "documents")).select("doc_id", "class_id", "n_links")
