@@ -33,6 +33,7 @@ HASHES = BANDS * ROWS
 TOLERANCE, STEP = 1e-6, 16
 SKETCH = 64
 BLOCK = 256
+FILTER_BITS = 1 << 25
 
 # Letters a-z, digits and everything beyond ASCII make words; A-Z count as a-z.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
@@ -118,6 +119,27 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
+def _slot(*keys: str | Column) -> Column:
+    """A number from 1 to ``FILTER_BITS`` for the keys of a document."""
+    return F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS)) + 1
+
+
+def possibly_in(docs: DataFrame, chosen: DataFrame, doc_id: Column, text_key: Column, inside: bool = True) -> DataFrame:
+    """The rows of ``docs`` whose keys may be among those of ``chosen`` (or, not ``inside``, surely are not).
+
+    A bitmap of fixed size, 4 MB at most, is broadcast, so most other texts never move. It lets more of them
+    through the more keys are chosen, which costs time but no result.
+    """
+    slot = _slot("doc_id", "text_key")
+    maps = chosen.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    at = F.bitmap_bit_position(_slot(doc_id, text_key))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.getbit(byte, (at % 8).cast("int")) == 1
+    same = F.bitmap_bucket_number(_slot(doc_id, text_key)) == F.col("_bucket")
+    return docs.join(F.broadcast(maps), same & found, "left_semi" if inside else "left_anti")
+
+
 def fingerprints(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Per row: doc_id, text_key, node (equal for equal shingle sets) and signature (null without words)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,10 +171,11 @@ def _tiles(rows: DataFrame, group: str, size: Column) -> DataFrame:
 
 def neighbours(nodes: DataFrame, threshold: float) -> DataFrame:
     """Ties (node, other) between nodes whose signatures let them reach the threshold."""
-    bands = nodes.select("node", F.substring("signature", 1, 2 * SKETCH).alias("sketch"), F.explode(F.transform(
+    bands = nodes.select("node", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.xxhash64(
             band, F.substring(F.col("signature"), band * (2 * ROWS) + 1, F.lit(2 * ROWS))))).alias("band"))
     met = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    sketches = nodes.select("node", F.substring("signature", 1, 2 * SKETCH).alias("sketch"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "tile"):
@@ -169,7 +192,7 @@ def neighbours(nodes: DataFrame, threshold: float) -> DataFrame:
             ties = np.unique(np.stack([node[tied], node[first[tied]]]), axis=1)
             yield pa.record_batch([pa.array(x) for x in ties], names=["node", "other"])
 
-    return _tiles(bands.join(met, "band"), "band", F.col("size")).select("tile", "node", "sketch").mapInArrow(
+    return _tiles(bands.join(met, "band").join(sketches, "node"), "band", F.col("size")).select("tile", "node", "sketch").mapInArrow(
         run, "node long, other long")
 
 
@@ -277,10 +300,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.first("signature").alias("signature")), "nodes")
     near = components(neighbours(nodes, threshold))
     sizes = near.groupBy("component").agg(F.count("*").alias("size"))
-    chosen = nodes.join(near, "node").join(sizes, "component").select(
-        "source.doc_id", "source.text_key", "node", "component", "size", "copies", "signature")
+    chosen = stored(nodes.join(near, "node").join(sizes, "component").select(
+        "source.doc_id", "source.text_key", "node", "component", "size", "copies", "signature"), "neighbourhoods")
     texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(F.col(text_column)).alias("text_key"),
-                        F.col(text_column).alias("text")).join(chosen, ["doc_id", "text_key"])
+                        F.col(text_column).alias("text"))
+    texts = possibly_in(texts, chosen, texts["doc_id"], texts["text_key"]).join(chosen, ["doc_id", "text_key"])
     links = stored(exact_links(texts, threshold), "links")
     classes = nodes.select("node", "source", "copies").join(
         components(links.select("node", "other")), "node", "left").join(
@@ -288,7 +312,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "node", "source", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "node").alias("component"))
     heads = classes.groupBy("component").agg(F.min("source").alias("head"))
-    named = classes.join(heads, "component").select("node", "n_links", "head")
+    named = stored(classes.join(heads, "component").select("node", "n_links", "head"), "classes")
     alone = F.struct("doc_id", "text_key")
     return prints.select("doc_id", "text_key", "node").where("node is not null").join(named, "node").drop("node").unionByName(
         prints.where("node is null").select("doc_id", "text_key", F.lit(0).cast("long").alias("n_links"), alone.alias("head"))
@@ -298,11 +322,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 threshold: float = THRESHOLD) -> DataFrame:
     """The documents, all columns kept, without near duplicates: the one with the least id of each class stays."""
-    found = near_duplicates(docs, id_column, text_column, threshold).where("first").select("doc_id", "text_key").distinct()
-    text_key = F.xxhash64(docs[text_column])
-    kept = docs.join(found, docs[id_column].eqNullSafe(found["doc_id"]) & (text_key == found["text_key"]), "left_semi")
+    found = stored(near_duplicates(docs, id_column, text_column, threshold).where("n_links > 0"), "duplicates")
+    doc_id, text_key = docs[id_column], F.xxhash64(docs[text_column])
+    alone = possibly_in(docs, found, doc_id, text_key, inside=False)
     # Repeated rows are equal in both keys; one of them stays.
     number = "row " + " ".join(docs.columns)
     order = Window.partitionBy(F.col(id_column), F.xxhash64(F.col(text_column))).orderBy(F.lit(0))
-    return kept.withColumn(number, F.row_number().over(order)).where(F.col(f"`{number}`") == 1).select(
-        *[F.col(f"`{name}`") for name in docs.columns])
+    dropped = found.where("not first").select("doc_id", "text_key").distinct()
+    others = possibly_in(docs, found, doc_id, text_key).join(
+        dropped, doc_id.eqNullSafe(dropped["doc_id"]) & (text_key == dropped["text_key"]), "left_anti")
+    others = others.withColumn(number, F.row_number().over(order)).where(F.col(f"`{number}`") == 1)
+    return alone.unionByName(others.drop(number))
