@@ -11,7 +11,6 @@ from peilnet.functions.timetext import OPEN_END, lenient_utc, local_time_text, s
 DEFAULT_CHUNK_SIZE = 7000
 # Rows one task numbers in a single sort when a (series, procedure) is cut into chunks. A hot series is
 # split into time buckets of about this many rows, so no window partition grows with the data.
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
 PROCEDURE_DDL = ("array<struct<start:string,eind:string,observationtype:string,processreference:string,"
                  "evaluationprocedure:string,measurementinstrumenttype:string,"
@@ -94,72 +93,24 @@ def assign_procedures(measurements: DataFrame, procedures: DataFrame) -> DataFra
             .select("m.*", F.col("p.procedure_idx")))
 
 
-def _epoch_seconds(ntz: Column) -> Column:
-    """Whole seconds since 1970 of a ``timestamp_ntz``, independent of the session time zone."""
-    days = F.datediff(F.to_date(ntz), F.lit("1970-01-01").cast("date")).cast("long")
-    return days * 86400 + F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)
-
-
-# Most (series, procedure) groups whose per-group bucket widths are broadcast to the tasks holding the rows.
-BROADCAST_GROUPS = 2_000_000
-
-
-def group_density(rows: DataFrame) -> DataFrame:
-    """Rows and time range (epoch seconds ``_sec``) per (series, procedure): the input of bucket widths."""
-    return rows.groupBy(*PROCEDURE_KEY).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_sec").alias("_lo"), F.max("_sec").alias("_hi"))
-
-
-def density_estimate(measurements: DataFrame, procedures: DataFrame) -> DataFrame:
-    """Bucket-width input estimated from the landed rows without de-duplication.
-
-    Widths only bound how many rows one task numbers, so counting every landed version is enough; it saves
-    a de-duplicating shuffle of the whole input.
-    """
-    rows = (measurements.select("series_id", strict_utc("time").alias("utc_time"), "value", "validation_code")
-            .where(is_pending() & F.col("utc_time").isNotNull()))
-    matched = assign_procedures(rows.alias("m"), procedures)
-    return matched.select(*PROCEDURE_KEY, _epoch_seconds(F.col("utc_time")).alias("_sec"))
-
-
-def assign_chunks(matched: DataFrame, size: int = DEFAULT_CHUNK_SIZE,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, groups_bound: int | None = None,
-                  density: DataFrame | None = None) -> DataFrame:
+def assign_chunks(matched: DataFrame, size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Number the rows of each (series, procedure) by (utc_time, measurement_id) and cut runs of ``size``.
 
     Adds ``position`` (1-based) and ``chunk`` (0-based). A single series may hold a large share of all rows,
-    so numbering is done in time buckets: each (series, procedure) is split into buckets of about
-    ``rows_per_bucket`` rows, bucket sizes are summed into offsets (a small table), and each bucket is
-    numbered by its own task. No task ever sorts a whole hot series.
-
-    ``groups_bound`` is an upper bound on the number of (series, procedure) groups, e.g. the number of
-    procedures. When it is known and small, the per-group widths are broadcast instead of shuffling the rows
-    on (series, procedure) only to attach them. ``density`` (rows with ``series_id, procedure_idx, _sec``)
-    may stand in for ``matched`` when sizing buckets, e.g. :func:`density_estimate`.
+    dense in some years and sparse in others. So rows are numbered within each calendar day, and the exact
+    counts of the days before it are added: no task sorts more of a series at once than one day.
     """
-    keyed = matched.withColumn("_sec", _epoch_seconds(F.col("utc_time")))
-    spans = group_density(keyed if density is None else density)
-    spans = spans.withColumn(
-        "_width", F.greatest(F.lit(1).cast("long"),
-                             F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_bucket) / F.col("_rows"))
-                             .cast("long")))
-    widths = spans.select(*PROCEDURE_KEY, "_lo", "_width")
-    if groups_bound is not None and groups_bound <= BROADCAST_GROUPS:
-        widths = F.broadcast(widths)
-    # A group the density input does not cover still gets buckets (one day wide), so no row is ever lost.
-    bucketed = (keyed.join(widths, PROCEDURE_KEY, "left")
-                .withColumn("_bucket", F.floor((F.col("_sec") - F.coalesce("_lo", F.lit(0))) /
-                                               F.coalesce("_width", F.lit(86_400))).cast("long"))
-                .drop("_lo", "_width", "_sec"))
-    counts = bucketed.groupBy(*PROCEDURE_KEY, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*PROCEDURE_KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*PROCEDURE_KEY, "_bucket",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_offset"))
-    in_bucket = Window.partitionBy(*PROCEDURE_KEY, "_bucket").orderBy("utc_time", "measurement_id")
-    numbered = (bucketed.join(offsets, [*PROCEDURE_KEY, "_bucket"])
-                .withColumn("position", (F.row_number().over(in_bucket) + F.col("_offset")).cast("long")))
-    return (numbered.withColumn("chunk", F.floor((F.col("position") - 1) / F.lit(size)).cast("long"))
-            .drop("_bucket", "_offset"))
+    day_key = [*PROCEDURE_KEY, "_day"]
+    dated = matched.withColumn("_day", F.to_date("utc_time"))
+    counts = dated.groupBy(*day_key).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*PROCEDURE_KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*day_key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    in_day = Window.partitionBy(*day_key).orderBy("utc_time", "measurement_id")
+    numbered = dated.withColumn("_n", F.row_number().over(in_day)).join(offsets, day_key)
+    position = (F.col("_offset") + F.col("_n")).cast("long")
+    return (numbered.withColumn("position", position)
+            .withColumn("chunk", F.floor((F.col("position") - 1) / F.lit(size)).cast("long"))
+            .drop("_day", "_n", "_offset"))
 
 
 def location_limits(locations: DataFrame, require_dossier: bool = True) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -12,7 +12,7 @@ from peilnet.operators.validation import errors_column, required, split_valid
 from peilnet.plans.tasks import reset, whole_number
 from peilnet.schemas import ddl_type
 from peilnet.session import job_folder
-from peilnet.sources.tables import Tables
+from peilnet.sources.tables import SHEET_READ, SHEET_WRITE, Tables
 
 START_DOCUMENT_DDL = (
     "object_id_accountable_party string, groundwater_monitoring_nets array<string>, gmw_bro_id string, "
@@ -137,7 +137,7 @@ def write_delete_sheet(tables: Tables, folder: str) -> str:
     The rows are sorted globally before writing, so the part files, read in name order, keep that order.
     """
     (delete_list(tables).orderBy("sheet_row", "position").select("broId")
-     .write.mode("overwrite").option("header", True).csv(folder))
+     .write.mode("overwrite").options(**SHEET_WRITE).csv(folder))
     return folder
 
 
@@ -145,7 +145,15 @@ def write_sheet(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """The duplicate dossier ids to delete, written as the one-column CSV sheet ``broId`` and read back."""
     folder = out_dir or job_folder(spark, "write_sheet", tables_dir)
     write_delete_sheet(Tables(spark, tables_dir), folder)
-    return spark.read.schema("broId string").option("header", True).csv(folder)
+    return read_delete_sheet(spark, folder)
+
+
+def read_delete_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The written sheet in its order: by file name, then by place in the file."""
+    rows = spark.read.schema("broId string").options(**SHEET_READ).csv(folder)
+    return (rows.select("broId", F.col("_metadata.file_name").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"))
+            .orderBy("_file", "_block", "_row").select("broId"))
 
 
 def registered_starts(tasks: DataFrame) -> DataFrame:
@@ -223,6 +231,8 @@ def start_plan(tables: Tables, project_number: str | None = None) -> DataFrame:
 def start_tasks(planned: DataFrame, project_number: str | None = None) -> DataFrame:
     """Upload tasks for the rows to register: one dossier start registration each, regime IMBRO."""
     new = planned.where((F.col("action") == "new") & (F.size("errors") == 0))
+    # Equal sheet rows are told apart by a count, so the key does not depend on where a row stands.
+    new = new.withColumn("occurrence", F.row_number().over(Window.partitionBy("_doc").orderBy("sheet_row")))
     project = F.coalesce(F.lit(project_number).cast("string") if project_number is not None else F.lit(None),
                          F.col("projectNumber").cast("string"), F.lit(DEFAULT_PROJECT))
     party = F.col("deliveryAccountableParty").cast("string")
@@ -231,7 +241,7 @@ def start_tasks(planned: DataFrame, project_number: str | None = None) -> DataFr
                         F.lit(None).cast("string").alias("bro_id"), F.lit("IMBRO").alias("quality_regime"),
                         F.lit(None).cast("string").alias("correction_reason"))
     return new.select(
-        stable_key(F.lit("GLD_StartRegistration"), F.col("sheet_row"), F.col("_doc")).alias("task_key"),
+        stable_key(F.lit("GLD_StartRegistration"), F.col("_doc"), F.col("occurrence")).alias("task_key"),
         F.lit(1).alias("step"), F.lit("GLD").alias("bro_domain"), project.alias("project_number"),
         F.lit("GLD_StartRegistration").alias("registration_type"), F.lit("registration").alias("request_type"),
         wire_json(metadata, ddl_type(START_METADATA_DDL)).alias("metadata"),

@@ -101,21 +101,9 @@ def matched_measurements(tables: Tables, newest_only: bool = True, keep_censored
                                M.procedure_intervals(tables.timeseries))
 
 
-def procedure_count(tables: Tables) -> int:
-    """Number of procedures over all series: a bound on the (series, procedure) groups of a chunking.
-
-    One small job over the series table; it decides whether per-group figures are broadcast.
-    """
-    return M.procedure_intervals(tables.timeseries).count()
-
-
-def chunked(tables: Tables, size: int, rows_per_bucket: int, newest_only: bool = True,
-            keep_censored: bool = False) -> DataFrame:
-    """Matched measurements numbered into chunks (see :func:`peilnet.operators.measurements.assign_chunks`);
-    bucket widths come from an estimate over the landed rows."""
-    density = M.density_estimate(tables.measurements, M.procedure_intervals(tables.timeseries))
-    return M.assign_chunks(matched_measurements(tables, newest_only, keep_censored), size, rows_per_bucket,
-                           groups_bound=procedure_count(tables), density=density)
+def chunked(tables: Tables, size: int, newest_only: bool = True, keep_censored: bool = False) -> DataFrame:
+    """Matched measurements numbered into chunks (see :func:`peilnet.operators.measurements.assign_chunks`)."""
+    return M.assign_chunks(matched_measurements(tables, newest_only, keep_censored), size)
 
 
 def assign_procedures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,17 +112,15 @@ def assign_procedures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matched.select("measurement_id", "series_id", "procedure_idx", F.col("utc_time").alias("time"))
 
 
-def assign_chunks(spark: SparkSession, tables_dir: str, size: int = M.DEFAULT_CHUNK_SIZE,
-                  rows_per_bucket: int = M.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def assign_chunks(spark: SparkSession, tables_dir: str, size: int = M.DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Position and chunk number of each match within its (series, procedure), ordered by time then id."""
-    chunks = chunked(Tables(spark, tables_dir), size, rows_per_bucket)
+    chunks = chunked(Tables(spark, tables_dir), size)
     return chunks.select("measurement_id", "series_id", "procedure_idx", "chunk", "position")
 
 
-def due_documents(spark: SparkSession, tables_dir: str, size: int = M.DEFAULT_CHUNK_SIZE,
-                  rows_per_bucket: int = M.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def due_documents(spark: SparkSession, tables_dir: str, size: int = M.DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Which delivery documents are due: one summary row per chunk of every series and procedure."""
-    chunks = chunked(Tables(spark, tables_dir), size, rows_per_bucket)
+    chunks = chunked(Tables(spark, tables_dir), size)
     ordered = F.struct("utc_time", "measurement_id", local_text("utc_time").alias("local"))
     return (chunks.groupBy("series_id", "procedure_idx", "chunk")
             .agg(F.count(F.lit(1)).alias("pairs"),
@@ -148,12 +134,14 @@ TVP_DDL = ("struct<time:string,value:double,status_quality_control:string,censor
            "censoring_limitvalue:double>")
 
 
-def chunk_rows(tables: Tables, size: int, rows_per_bucket: int, newest_only: bool = True,
+def chunk_rows(tables: Tables, size: int, newest_only: bool = True,
                keep_censored: bool = False) -> DataFrame:
     """One row per chunk with its bounds, procedure attributes, pairs in order and its member versions."""
-    chunks = chunked(tables, size, rows_per_bucket, newest_only, keep_censored)
-    chunks = chunks.join(series_limits(tables), "series_id", "left")
-    pair = M.time_value_pair(F.col("upper_limit"), F.col("lower_limit"))
+    chunks = chunked(tables, size, newest_only, keep_censored)
+    pair = M.time_value_pair()
+    if keep_censored:  # only a measurement without a value has a censoring limit
+        chunks = chunks.join(series_limits(tables), "series_id", "left")
+        pair = M.time_value_pair(F.col("upper_limit"), F.col("lower_limit"))
     keyed = F.struct("utc_time", "measurement_id", "last_modified", F.col("time").alias("time_text"),
                      pair.alias("pair"))
     docs = (chunks.groupBy("series_id", "procedure_idx", "chunk")
@@ -183,13 +171,13 @@ def _validation_status(observation_type):
 
 
 def chunk_documents(spark: SparkSession, tables_dir: str, kvk: str = DEFAULT_KVK,
-                    size: int = M.DEFAULT_CHUNK_SIZE, rows_per_bucket: int = M.DEFAULT_ROWS_PER_BUCKET,
+                    size: int = M.DEFAULT_CHUNK_SIZE,
                     keep_censored: bool = False) -> DataFrame:
     """One level-addition document per chunk: dates, procedure attributes, investigator and ordered pairs.
 
     With ``keep_censored`` measurements without a value go out too, with their censoring reason and limit.
     """
-    docs = chunk_rows(Tables(spark, tables_dir), size, rows_per_bucket, keep_censored=keep_censored)
+    docs = chunk_rows(Tables(spark, tables_dir), size, keep_censored=keep_censored)
     return docs.select(
         "series_id", "procedure_idx", "chunk", "date", "begin_position", "end_position", "result_time",
         "observation_type", "evaluation_procedure", "measurement_instrument_type", "process_reference",
@@ -230,28 +218,23 @@ def run_stamp(run_time: _dt.datetime | None = None) -> str:
 
 def level_addition_tasks(tables: Tables, prefix: str = "", kvk: str = DEFAULT_KVK,
                          project_number: str = DEFAULT_PROJECT, run_time: _dt.datetime | None = None,
-                         size: int = M.DEFAULT_CHUNK_SIZE,
-                         rows_per_bucket: int = M.DEFAULT_ROWS_PER_BUCKET, newest_only: bool = True,
+                         size: int = M.DEFAULT_CHUNK_SIZE, newest_only: bool = True,
                          keep_censored: bool = False) -> DataFrame:
     """All level-addition documents of qualifying locations, with task key, envelope, JSON and errors.
 
     A location qualifies when its code starts with ``prefix`` and it names a dossier; each of its level
     types needs exactly one series. Qualifying series are chosen on the small tables before the
-    measurements are touched, so only their rows are joined and chunked. The chosen ids (at most one per
-    series) are broadcast when the series table is within the broadcast limit, so the measurements are
-    filtered where they are read instead of being shuffled for the semi-join.
+    measurements are touched, so only their rows are joined and chunked; Spark broadcasts the chosen ids
+    while they are within its limit.
     """
     locations = M.location_limits(tables.locations).where(F.col("code").startswith(prefix))
     pairs = level_series(locations.select("code"), tables.timeseries)
     chosen = pairs.join(locations, "code").select(
         F.col("code").alias("location_code"), "series_id", "gld_bro_id", "upper_limit", "lower_limit")
-    chosen_ids = chosen.select("series_id")
-    if tables.timeseries.count() <= M.BROADCAST_GROUPS:
-        chosen_ids = F.broadcast(chosen_ids)
-    measurements = tables.measurements.join(chosen_ids, "series_id", "left_semi")
+    measurements = tables.measurements.join(chosen.select("series_id"), "series_id", "left_semi")
     scoped = tables.replaced(measurements=measurements)
-    docs = chunk_rows(scoped, size, rows_per_bucket, newest_only, keep_censored).join(chosen.select("series_id", "location_code",
-                                                                       "gld_bro_id"), "series_id")
+    docs = chunk_rows(scoped, size, newest_only, keep_censored).join(
+        chosen.select("series_id", "location_code", "gld_bro_id"), "series_id")
     doc = F.struct(
         F.col("date"), F.lit(None).cast("string").alias("observation_id"),
         F.lit(None).cast("string").alias("observation_process_id"),

@@ -7,7 +7,7 @@ never overwrites an input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peilnet.functions.jsondoc import patch_document, stable_key, wire_json
@@ -17,7 +17,7 @@ from peilnet.plans import wells as P
 from peilnet.schemas import ddl_type
 from peilnet.sources.outbox import write_outbox
 from peilnet.sources.snapshots import DELETE, PATCH, apply_changes, change_set
-from peilnet.sources.tables import Tables
+from peilnet.sources.tables import SHEET_WRITE, Tables
 
 METADATA_DDL = ("request_reference string, delivery_accountable_party string, bro_id string, quality_regime string, "
                 "correction_reason string")
@@ -100,9 +100,10 @@ def run_tube_validation(spark: SparkSession, tables_dir: str, out_dir: str) -> d
 def run_merge_dossiers(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Delete-then-register task pairs to the outbox (``step`` orders them) and the delete-list sheet."""
     tables = Tables(spark, tables_dir)
-    merged = D.merge_tasks(tables).withColumn(
-        "task_key", stable_key(F.lit("merge"), F.col("source_uuid"), F.col("sheet_row"), F.col("position"),
-                               F.col("target_id")))
+    # Repeated pairs of the sheet are told apart by a count, so a key does not depend on where its row stands.
+    repeats = Window.partitionBy("source_uuid", "target_id", "step").orderBy("sheet_row", "position")
+    merged = D.merge_tasks(tables).withColumn("occurrence", F.row_number().over(repeats)).withColumn(
+        "task_key", stable_key(F.lit("merge"), F.col("source_uuid"), F.col("target_id"), F.col("occurrence")))
     paths = {"outbox": f"{out_dir}/outbox", "sheet": f"{out_dir}/delete_sheet"}
     write_outbox(spark, merged, paths["outbox"])
     D.write_delete_sheet(tables, paths["sheet"])
@@ -116,7 +117,7 @@ def run_dossier_starts(spark: SparkSession, tables_dir: str, out_dir: str,
     paths = {"outbox": f"{out_dir}/outbox", "sheet": f"{out_dir}/start_sheet"}
     write_outbox(spark, D.start_tasks(planned, project_number), paths["outbox"])
     (planned.orderBy("sheet_row").select(*D.START_SHEET_COLUMNS, "broId", "action")
-     .write.mode("overwrite").option("header", True).csv(paths["sheet"]))
+     .write.mode("overwrite").options(**SHEET_WRITE).csv(paths["sheet"]))
     planned.unpersist()
     return paths
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peilnet.sources.tables import SHEET_WRITE
+
 BUNDLE_KEY = "bundle_key"
 
 
@@ -23,7 +25,7 @@ def write_bundle_files(rows: DataFrame, key: Column, folder: str, rows_per_file:
     salted = keyed.join(spreads, BUNDLE_KEY).withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_spread")))
     (salted.repartition(BUNDLE_KEY, "_salt").drop("_salt", "_spread").write.mode("overwrite")
-     .partitionBy(BUNDLE_KEY).option("header", True).csv(folder))
+     .partitionBy(BUNDLE_KEY).options(**SHEET_WRITE).csv(folder))
     return counts
 
 

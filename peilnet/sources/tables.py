@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peilnet.schemas import table_schema
 
+# CSV sheets keep every cell: spaces at either end stay, and an empty text ("") differs from no value.
+SHEET_WRITE = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+SHEET_READ = {**SHEET_WRITE, "nullValue": "\x00"}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

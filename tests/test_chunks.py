@@ -30,15 +30,13 @@ def test_bucketed_numbering_equals_whole_group_numbering(spark):
     whole = Window.partitionBy("series_id", "procedure_idx").orderBy("utc_time", "measurement_id")
     expected = {(r.measurement_id, r.p) for r in matched.select(
         "measurement_id", F.row_number().over(whole).alias("p")).collect()}
-    for per_bucket in (1, 7, 50, 1_000_000):
-        got = assign_chunks(matched, size=13, rows_per_bucket=per_bucket)
-        rows = got.select("measurement_id", "position", "chunk").collect()
-        assert {(r.measurement_id, r.position) for r in rows} == expected, per_bucket
-        assert all(r.chunk == (r.position - 1) // 13 for r in rows)
+    rows = assign_chunks(matched, size=13).select("measurement_id", "position", "chunk").collect()
+    assert {(r.measurement_id, r.position) for r in rows} == expected
+    assert all(r.chunk == (r.position - 1) // 13 for r in rows)
 
 
 def test_chunks_keep_every_row_and_respect_the_size(spark):
-    got = assign_chunks(_matched(spark), size=100, rows_per_bucket=64)
+    got = assign_chunks(_matched(spark), size=100)
     sizes = got.groupBy("series_id", "procedure_idx", "chunk").count().collect()
     assert max(r["count"] for r in sizes) <= 100
     assert sum(r["count"] for r in sizes) == _matched(spark).count()
@@ -69,13 +67,14 @@ def test_current_versions_keep_the_newest(spark):
     assert got == [(1, 2.0), (2, 3.0)]
 
 
-def test_groups_missing_from_the_density_input_keep_their_rows(spark):
-    matched = _matched(spark)
-    density = matched.where("series_id = 2").select("series_id", "procedure_idx",
-                                                     F.lit(0).cast("long").alias("_sec"))
-    got = assign_chunks(matched, size=13, rows_per_bucket=5, density=density)
-    assert got.count() == matched.count()
-    whole = Window.partitionBy("series_id", "procedure_idx").orderBy("utc_time", "measurement_id")
-    expected = {(r.measurement_id, r.p) for r in matched.select(
-        "measurement_id", F.row_number().over(whole).alias("p")).collect()}
-    assert {(r.measurement_id, r.position) for r in got.collect()} == expected
+def test_an_old_reading_before_dense_new_ones_is_numbered_by_days(spark):
+    # made-up series: one row in 1950, then 2,000 rows within ten days of 2024
+    rows = [(0, dt.datetime(1950, 1, 1))] + [(i, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=7 * i)) for i in range(1, 2001)]
+    matched = spark.createDataFrame(rows, "measurement_id long, utc_time timestamp_ntz").withColumns(
+        {"series_id": F.lit(1).cast("long"), "procedure_idx": F.lit(0)})
+    got = assign_chunks(matched, size=700)
+    assert sorted((r.measurement_id, r.position, r.chunk) for r in got.collect()) == [
+        (i, i + 1, i // 700) for i in range(2001)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "row_number()" in line and "Window [" in line]
+    assert windows and all("_day" in line.split("row_number()")[1] for line in windows)

@@ -15,7 +15,7 @@ def test_results_do_not_depend_on_time_zone_or_partitioning(spark, sf_small):
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        other = L.due_documents(spark, sf_small, size=10, rows_per_bucket=5).collect()
+        other = L.due_documents(spark, sf_small, size=10).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
         spark.conf.set("spark.sql.shuffle.partitions", parts)

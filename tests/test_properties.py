@@ -47,8 +47,8 @@ def test_local_time_text_matches_zoneinfo(spark, moments):
 
 @settings(max_examples=4, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 1), st.integers(0, 5000)), min_size=1, max_size=300),
-       st.integers(1, 40), st.integers(1, 60))
-def test_chunk_numbering_matches_whole_group_numbering(spark, rows, size, per_bucket):
+       st.integers(1, 40))
+def test_chunk_numbering_matches_whole_group_numbering(spark, rows, size):
     base = dt.datetime(2024, 1, 1)
     data = [(i, s, p, base + dt.timedelta(minutes=m)) for i, (s, p, m) in enumerate(rows)]
     df = spark.createDataFrame(data, "measurement_id long, series_id long, procedure_idx int, utc_time timestamp_ntz")
@@ -56,7 +56,7 @@ def test_chunk_numbering_matches_whole_group_numbering(spark, rows, size, per_bu
     expected = {(r.measurement_id, r.p, (r.p - 1) // size)
                 for r in df.select("measurement_id", F.row_number().over(whole).alias("p")).collect()}
     got = {(r.measurement_id, r.position, r.chunk)
-           for r in assign_chunks(df, size=size, rows_per_bucket=per_bucket).collect()}
+           for r in assign_chunks(df, size=size).collect()}
     assert got == expected
 
 

@@ -6,11 +6,11 @@ import os
 from pyspark.sql import functions as F
 
 from peilnet.plans.delivery import apply_delivered, deliver_level_additions, land_measurements
-from peilnet.plans.dossiers import delete_list
+from peilnet.plans.dossiers import read_delete_sheet, start_plan, start_tasks, write_delete_sheet
 from peilnet.sources.landing import (SHEET_HEADERS, land_measurements_job, scan_pages, scan_sheet_files,
                                      sheet_column_name)
 from peilnet.sources.outbox import read_outbox
-from peilnet.sources.tables import Tables, read_table
+from peilnet.sources.tables import SHEET_READ, SHEET_WRITE, Tables, read_table
 
 
 def test_outbox_is_partitioned_and_a_rerun_adds_nothing(spark, sf_small, scratch):
@@ -44,14 +44,41 @@ def test_delivered_marks_apply_as_a_patch_and_twice_is_stable(spark, sf_small, s
     assert snapshot.count() == current.count()
 
 
-def test_delete_list_sheet_reads_back_in_order(spark, sf_small, scratch):
-    sheet = delete_list(Tables(spark, sf_small))
-    expected = [r.broId for r in sheet.orderBy("sheet_row", "position").collect()]
-    sheet.orderBy("sheet_row", "position").select("broId").coalesce(1).write.option("header", True).csv(
-        f"{scratch}/sheet")
-    back = spark.read.option("header", True).csv(f"{scratch}/sheet")
-    assert back.columns == ["broId"]
-    assert [r.broId for r in back.collect()] == expected
+def test_delete_list_sheet_keeps_its_order_over_part_files(spark, sf_small, scratch):
+    # made-up sheet: many short lists, so the sorted sheet is written in several part files
+    lists = spark.range(3000).select(F.concat(F.lit("['GLD1', 'GLD"), F.col("id").cast("string"), F.lit("']")).alias("broId"))
+    lists.coalesce(1).write.parquet(f"{scratch}/lists")
+    tables = Tables(spark, sf_small).replaced(duplicate_sheet=spark.read.parquet(f"{scratch}/lists"))
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_delete_sheet(tables, f"{scratch}/sheet")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    assert len([f for f in os.listdir(f"{scratch}/sheet") if f.startswith("part-")]) > 1
+    assert [r.broId for r in read_delete_sheet(spark, f"{scratch}/sheet").collect()] == [f"GLD{i}" for i in range(3000)]
+
+
+def test_sheets_keep_spaces_and_empty_texts(spark, scratch):
+    rows = [("B1 ", 1), (" B2", 2), ("", 3), (None, 4), ("B3", 5)]
+    spark.createDataFrame(rows, "name string, n int").coalesce(1).write.options(**SHEET_WRITE).csv(f"{scratch}/cells")
+    back = spark.read.schema("name string, n int").options(**SHEET_READ).csv(f"{scratch}/cells")
+    assert sorted((r.n, r.name) for r in back.collect()) == [(n, name) for name, n in rows]
+
+
+def test_start_and_merge_keys_survive_landing_the_sheets_again(spark, sf_small, scratch):
+    def land(name, again):
+        sheet = read_table(spark, sf_small, name).coalesce(1)
+        if again:  # a new file with a row above the others
+            sheet = spark.createDataFrame([tuple([None] * len(sheet.columns))], sheet.schema).unionByName(sheet).coalesce(1)
+        sheet.write.parquet(f"{scratch}/{name}-{again}")
+        return spark.read.parquet(f"{scratch}/{name}-{again}")
+
+    keys = []
+    for again in (False, True):
+        tables = Tables(spark, sf_small).replaced(start_sheet=land("start_sheet", again))
+        keys.append(sorted(r.task_key for r in start_tasks(start_plan(tables)).select("task_key").collect()))
+    assert keys[0] == keys[1] and len(set(keys[0])) == len(keys[0])
 
 
 def test_pages_round_trip(spark, scratch):
