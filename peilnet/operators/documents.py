@@ -77,20 +77,20 @@ def _ddl_fields(ddl: str) -> list[tuple[str, str]]:
     return [tuple(part.strip().split(" ", 1)) for part in ddl.split(", ")]
 
 
-def well_event_documents(events: DataFrame, tube_rows: DataFrame, electrode_rows: DataFrame) -> DataFrame:
-    """One document per (well, event type, event date).
+def well_event_documents(events: DataFrame, tube_rows: DataFrame, electrode_rows: DataFrame,
+                         key: tuple[str, ...] = ("gmw_bro_id", "registration_type", "event_date")) -> DataFrame:
+    """One document per event, told apart by the columns of ``key`` (by default well, type and date).
 
     ``events``: ``gmw_bro_id, registration_type, event_date`` and the well-level fields. ``tube_rows`` and
-    ``electrode_rows`` carry the same three keys plus tube or electrode fields; they are nested into the
+    ``electrode_rows`` carry the same keys plus tube or electrode fields; they are nested into the
     events that list tubes or electrodes, ordered by tube or electrode number.
     """
-    key = ["gmw_bro_id", "registration_type", "event_date"]
     tubes = (tube_rows.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct(
         *[F.col(c) for c in tube_rows.columns if c not in key]))).alias("_tubes")))
     electrodes = (electrode_rows.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct(
         F.col("electrode_number"), F.col("electrode_packing_material"), F.col("electrode_status"),
         F.col("electrode_position")))).alias("_electrodes")))
-    joined = events.join(tubes, key, "left").join(electrodes, key, "left")
+    joined = events.join(tubes, [*key], "left").join(electrodes, [*key], "left")
     present = set(events.columns)
     json_expr, error_expr = None, None
     for kind, spec in WELL_EVENTS.items():
@@ -332,6 +332,19 @@ def four_electrode_configurations(cables: Column) -> Column:
         f"array<struct<cable_number:bigint,electrodes:array<{ELECTRODE_DDL}>>>")), per_cable))
 
 
+def resistance_listed_configuration_documents(configurations: DataFrame) -> DataFrame:
+    """``FRD_GEM_MeasurementConfiguration`` per ``document_key`` from one row per configuration."""
+    doc_type = ddl_type(CONFIGURATION_DDL)
+    listed = configurations.groupBy("document_key").agg(
+        F.array_sort(F.collect_list(F.struct(*CONFIGURATION_FIELDS))).alias("measurement_configurations"))
+    doc = F.struct("measurement_configurations").cast(doc_type)
+    return listed.select(
+        "document_key", F.lit("FRD_GEM_MeasurementConfiguration").alias("registration_type"),
+        wire_json(doc, doc_type).alias("sourcedocument_data"), errors_column(element_errors(
+            F.col("measurement_configurations"), "measurement_configurations",
+            lambda c, p: required_fields(c, CONFIGURATION_FIELDS, p))).alias("errors"))
+
+
 def resistance_configuration_documents(tubes: DataFrame) -> DataFrame:
     """``FRD_GEM_MeasurementConfiguration`` per tube with cables: the four-electrode configurations."""
     doc_type = ddl_type(CONFIGURATION_DDL)

@@ -1,7 +1,7 @@
-"""Registry documents built from the landed tables: well events, networks, water quality and resistance.
+"""Registry documents for what has happened: well events, network changes, water samples and resistance.
 
-The builders in :mod:`peilnet.operators.documents` take flat rows; the jobs here derive those rows from the
-registry's well, tube and sheet tables and return one row per document with its validation result.
+The landed tables hold one row per list item of an event or record, else one row. A document carries all
+rows of its event or record, and comes with its validation result.
 """
 
 from __future__ import annotations
@@ -9,119 +9,83 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peilnet.functions.text import quoted_list
 from peilnet.operators import documents as D
-from peilnet.operators.wells import first_records
 from peilnet.sources.tables import Tables
 
-DOCUMENT_COLUMNS = ["document_key", "registration_type", "sourcedocument_data", "valid", "errors"]
-# Well events that the registry's current state of a well and its tubes can express.
-STATE_EVENTS = ["GMW_GroundLevel", "GMW_GroundLevelMeasuring", "GMW_Shift", "GMW_Owner", "GMW_Maintainer",
-                "GMW_WellHeadProtector", "GMW_Positions", "GMW_PositionsMeasuring", "GMW_TubeStatus",
-                "GMW_Lengthening", "GMW_Shortening", "GMW_ElectrodeStatus"]
 TUBE_EVENTS = ["GMW_Positions", "GMW_PositionsMeasuring", "GMW_TubeStatus", "GMW_Lengthening", "GMW_Shortening"]
+TUBE_FIELDS = ["tube_number", "tube_top_position", "tube_top_positioning_method", "tube_status", "variable_diameter",
+               "tube_top_diameter", "tube_material", "glue", "plain_tube_part_length"]
+ELECTRODE_FIELDS = ["electrode_number", "electrode_packing_material", "electrode_status", "electrode_position"]
 
 
-def _finish(df: DataFrame, key: DataFrame | None = None) -> DataFrame:
-    return df.select("document_key", "registration_type", "sourcedocument_data",
-                     (F.size("errors") == 0).alias("valid"), "errors")
+def _finish(documents: DataFrame) -> DataFrame:
+    return documents.select("document_key", "registration_type", "sourcedocument_data",
+                            (F.size("errors") == 0).alias("valid"), "errors")
+
+
+def _first_lines(rows: DataFrame, key: str) -> DataFrame:
+    """One row per document: its first line, which carries the fields that all lines share."""
+    others = [c for c in rows.columns if c != key]
+    return rows.groupBy(key).agg(F.min_by(F.struct(*others), "line").alias("_first")).select(key, "_first.*")
 
 
 def well_event_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dated well-event documents restating each registered well's current state, dated at its last update."""
-    t = Tables(spark, tables_dir)
-    wells = first_records(t.wells).select(
-        F.col("bro_id").alias("gmw_bro_id"), F.to_date("updated_at").cast("string").alias("event_date"),
-        "ground_level_position", "ground_level_positioning_method", "well_stability", "ground_level_stable",
-        "owner", "maintenance_responsible_party", "well_head_protector")
-    events = wells.withColumn("registration_type", F.explode(F.array(*[F.lit(e) for e in STATE_EVENTS])))
-    tubes = t.tubes.join(wells.select("gmw_bro_id", "event_date"), "gmw_bro_id")
-    tube_rows = tubes.withColumn("registration_type", F.explode(F.array(*[F.lit(e) for e in TUBE_EVENTS]))).select(
-        "gmw_bro_id", "registration_type", "event_date", "tube_number", "tube_top_position",
-        "tube_top_positioning_method", "tube_status", "variable_diameter", "tube_top_diameter", "tube_material",
-        "glue", "plain_tube_part_length")
-    electrode_rows = (tubes.select("gmw_bro_id", "event_date", F.explode("geo_ohm_cables").alias("c"))
-                      .select("gmw_bro_id", "event_date", F.explode("c.electrodes").alias("e"))
-                      .select("gmw_bro_id", F.lit("GMW_ElectrodeStatus").alias("registration_type"), "event_date",
-                              "e.*"))
-    docs = D.well_event_documents(events, tube_rows, electrode_rows)
-    keyed = docs.withColumn("document_key", F.concat_ws("/", "gmw_bro_id", "registration_type", "event_date"))
-    return _finish(keyed)
-
-
-DEFAULT_NETWORK = {"delivery_context": "publiekeTaak", "monitoring_purpose": "strategischBeheerKwantiteitRegionaal",
-                   "groundwater_aspect": "kwantiteit"}
-
-
-def network_documents(spark: SparkSession, tables_dir: str, network_fields: dict[str, str] | None = None) -> DataFrame:
-    """Network start registrations (with their measuring points) and added-point documents for every
-    monitoring net the start sheet names; monitoring starts at the earliest construction date of its wells."""
-    t = Tables(spark, tables_dir)
-    fields = {**DEFAULT_NETWORK, **(network_fields or {})}
-    points = (t.start_sheet.select(F.explode(quoted_list("groundwaterMonitoringNets")).alias("network_id"),
-                                   F.coalesce("objectIdAccountableParty",
-                                              F.concat_ws("-", "gmwBroId", F.format_string("%03d", "tubeNumber")))
-                                   .alias("measuring_point_code"),
-                                   F.col("gmwBroId").alias("bro_id"), F.col("tubeNumber").alias("tube_number"))
-              .dropDuplicates())
-    built = first_records(t.wells).select(F.col("bro_id"), F.substring("well_construction_date", 1, 10).alias("built"))
-    located = points.join(built, "bro_id", "left")
-    networks = located.groupBy("network_id").agg(F.min("built").alias("start_date_monitoring")).select(
-        "network_id", F.col("network_id").alias("object_id_accountable_party"), F.col("network_id").alias("name"),
-        *[F.lit(v).alias(k) for k, v in fields.items()], "start_date_monitoring")
-    starts = D.network_start_documents(networks, points)
-    added = located.select("network_id", F.lit("GMN_MeasuringPoint").alias("registration_type"),
-                           F.col("built").alias("event_date"), "measuring_point_code", "bro_id", "tube_number")
-    events = D.network_event_documents(added)
-    both = starts.unionByName(events.select("network_id", "registration_type", "sourcedocument_data", "errors"))
-    keyed = both.withColumn("document_key", F.concat_ws("/", "network_id", "registration_type",
-                                                        F.get_json_object("sourcedocument_data", "$.measuringPointCode")))
-    return _finish(keyed)
-
-
-DEFAULT_SAMPLING = {"quality_control_method": "onbekend", "sampling_standard": "onbekend", "pump_type": "onbekend"}
-YES_NO_FIELDS = ["abnormality_in_cooling", "abnormality_in_device", "polluted_by_engine", "filter_aerated",
-                 "ground_water_level_dropped_too_much", "abnormal_filter", "sample_aerated", "hose_reused",
-                 "temperature_difficult_to_measure"]
-
-
-def water_quality_documents(spark: SparkSession, tables_dir: str, sampling: dict[str, str] | None = None,
-                            field_measurements: DataFrame | None = None,
-                            analyses: DataFrame | None = None) -> DataFrame:
-    """Water-quality documents for a sampling round over every usable tube of the registered wells.
-
-    Without field and laboratory rows the documents carry the sampling itself; rows passed in are nested
-    as field measurements and as laboratories, processes and analyses.
-    """
-    t = Tables(spark, tables_dir)
-    setup = {**DEFAULT_SAMPLING, **(sampling or {})}
-    wells = first_records(t.wells).select(F.col("bro_id").alias("gmw_bro_id"), "updated_at")
-    samples = t.tubes.join(wells, "gmw_bro_id").select(
-        F.concat_ws("-", "gmw_bro_id", F.format_string("%03d", "tube_number")).alias("sample_id"),
-        F.col("uuid").alias("object_id_accountable_party"), F.lit(setup["quality_control_method"])
-        .alias("quality_control_method"), F.lit(None).cast("array<string>").alias("groundwater_monitoring_nets"),
-        "gmw_bro_id", "tube_number", F.date_format("updated_at", "yyyy-MM-dd'T'HH:mm:ss").alias("sampling_date_time"),
-        F.lit(setup["sampling_standard"]).alias("sampling_standard"), F.lit(setup["pump_type"]).alias("pump_type"),
-        *[F.lit("nee").alias(n) for n in YES_NO_FIELDS])
-    fm = field_measurements if field_measurements is not None else spark.createDataFrame(
-        [], "sample_id string, parameter bigint, unit string, field_measurement_value double, "
-            "quality_control_status string")
-    an = analyses if analyses is not None else spark.createDataFrame(
-        [], "sample_id string, responsible_laboratory_kvk string, analysis_date string, analytical_technique string, "
-            "valuation_method string, parameter string, unit string, analysis_measurement_value double, "
-            "limit_symbol string, reporting_limit string, quality_control_status string")
-    docs = D.water_quality_documents(samples, fm, an)
-    return _finish(docs.withColumnRenamed("sample_id", "document_key"))
+    """One document per dated well event, all fourteen types; tubes and electrodes nested."""
+    lines = Tables(spark, tables_dir).well_events.dropDuplicates(["event_id", "line"]).withColumnRenamed(
+        "event_type", "registration_type")
+    key = ["event_id", "registration_type"]
+    documents = D.well_event_documents(
+        _first_lines(lines, "event_id"), lines.where(F.col("registration_type").isin(*TUBE_EVENTS)).select(*key, *TUBE_FIELDS),
+        lines.where("registration_type = 'GMW_ElectrodeStatus'").select(*key, *ELECTRODE_FIELDS), tuple(key))
+    return _finish(documents.withColumn("document_key", F.col("event_id").cast("string")))
+
+
+def _records(spark: SparkSession, tables_dir: str, prefix: str) -> DataFrame:
+    records = Tables(spark, tables_dir).registry_records
+    return records.where(F.col("record_type").startswith(prefix)).dropDuplicates(["record_id", "line"])
+
+
+def network_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Network starts with their measuring points, added points, end dates, tube references and closures."""
+    lines = _records(spark, tables_dir, "GMN_").withColumnsRenamed(
+        {"record_id": "network_id", "record_type": "registration_type"}).drop("bro_id")
+    lines = lines.withColumn("bro_id", F.col("gmw_bro_id"))
+    starts = lines.where("registration_type = 'GMN_Startregistration'")
+    networks = _first_lines(starts, "network_id").withColumn("start_date_monitoring", F.col("event_date"))
+    changes = lines.where("registration_type != 'GMN_Startregistration'").withColumn(
+        "end_date_monitoring", F.col("event_date"))
+    documents = D.network_start_documents(networks, starts.select(
+        "network_id", "measuring_point_code", "bro_id", "tube_number")).unionByName(D.network_event_documents(changes))
+    return _finish(documents.withColumnRenamed("network_id", "document_key"))
+
+
+def water_quality_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One document per groundwater sample, with its field measurements and its laboratories' analyses."""
+    lines = _records(spark, tables_dir, "GAR").withColumnRenamed("record_id", "sample_id")
+    documents = D.water_quality_documents(
+        _first_lines(lines.where("record_type = 'GAR'"), "sample_id"), lines.where("record_type = 'GAR_FieldMeasurement'"),
+        lines.where("record_type = 'GAR_Analysis'").withColumnRenamed("date", "analysis_date"))
+    return _finish(documents.withColumnRenamed("sample_id", "document_key"))
 
 
 def resistance_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Formation-resistance start registrations and four-electrode configurations for every tube with
-    geo-ohm cables."""
-    tubes = Tables(spark, tables_dir).tubes.where(F.size("geo_ohm_cables") > 0).select(
-        F.concat_ws("-", "gmw_bro_id", F.format_string("%03d", "tube_number")).alias("document_key"),
-        F.concat_ws("-", "gmw_bro_id", F.format_string("%03d", "tube_number"), F.lit("FRD"))
-        .alias("object_id_accountable_party"),
-        F.lit(None).cast("array<string>").alias("groundwater_monitoring_nets"), "gmw_bro_id", "tube_number",
-        "geo_ohm_cables")
-    docs = D.resistance_start_documents(tubes).unionByName(D.resistance_configuration_documents(tubes))
-    return _finish(docs)
+    """Formation-resistance starts, geo-electric configurations and measurements, and electromagnetic
+    instruments and measurements."""
+    lines = _records(spark, tables_dir, "FRD_").withColumnRenamed("record_id", "document_key")
+
+    def of(kind: str) -> DataFrame:
+        return lines.where(F.col("record_type") == f"FRD_{kind}")
+
+    values = of("GemMeasurement").groupBy("document_key").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("line", "value", "unit", "configuration"))),
+        lambda m: F.struct(m["value"], m["unit"], m["configuration"])).alias("measurements"))
+    calculated = F.struct("calculation_operator_kvk", F.col("calculation_evaluation_procedure").alias("evaluation_procedure"),
+                          F.col("calculation_count").alias("element_count"), F.col("calculation_values").alias("values"))
+    gem = _first_lines(of("GemMeasurement"), "document_key").join(values, "document_key").withColumn(
+        "related_calculated_apparent_formation_resistance",
+        F.when(F.col("calculation_operator_kvk").isNotNull(), calculated))
+    measured = D.resistance_measurement_documents(
+        gem, _first_lines(of("EmmInstrumentConfiguration"), "document_key"), _first_lines(of("EmmMeasurement"), "document_key"))
+    return _finish(D.resistance_start_documents(_first_lines(of("StartRegistration"), "document_key"))
+                   .unionByName(D.resistance_listed_configuration_documents(of("GemMeasurementConfiguration")))
+                   .unionByName(measured))

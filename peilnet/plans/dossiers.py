@@ -211,6 +211,41 @@ def closure_documents(closures: DataFrame) -> DataFrame:
 DEFAULT_PROJECT = "0"
 
 
+def closure_tasks(tables: Tables) -> DataFrame:
+    """A closure task for each level dossier of a removed well that no task has closed yet.
+
+    A well's first dated removal counts; a dossier of several removed wells is closed with the last of them.
+    """
+    removed = tables.well_events.where((F.col("event_type") == "GMW_Removal") & F.col("event_date").isNotNull()).groupBy(
+        "gmw_bro_id").agg(F.min("event_date").alias("event_date"))
+    named = tables.locations.select(F.regexp_extract("code", r"^(.*)-[0-9]{3}$", 1).alias("gmw_bro_id"),
+                                    F.get_json_object("extra_metadata", "$.bro.broid_gld_imbro").alias("gld_bro_id"))
+    closed = tables.upload_tasks.where(
+        (F.col("registration_type") == "GLD_Closure") & (F.col("request_type") == "registration")
+        & ~F.col("status").eqNullSafe("FAILED")).select(json_text("metadata", "broId").alias("gld_bro_id"))
+    # The latest date first, then the smallest well id.
+    due = (named.where("gld_bro_id is not null").join(removed, "gmw_bro_id").join(closed, "gld_bro_id", "left_anti")
+           .groupBy("gld_bro_id", "event_date").agg(F.min("gmw_bro_id").alias("gmw_bro_id"))
+           .groupBy("gld_bro_id").agg(F.max(F.struct("event_date", "gmw_bro_id")).alias("last"))
+           .select("gld_bro_id", "last.gmw_bro_id", "last.event_date"))
+    documents = closure_documents(due).select("gld_bro_id", "sourcedocument_data")
+    metadata = F.struct(F.concat_ws(" ", "gld_bro_id", F.lit("GLD_Closure")).alias("request_reference"),
+                        F.lit(None).cast("string").alias("delivery_accountable_party"), F.col("gld_bro_id").alias("bro_id"),
+                        F.lit("IMBRO").alias("quality_regime"), F.lit(None).cast("string").alias("correction_reason"))
+    return due.join(documents, "gld_bro_id").select(
+        "gld_bro_id", "gmw_bro_id", "event_date", F.lit("GLD").alias("bro_domain"),
+        F.lit("GLD_Closure").alias("registration_type"), F.lit("registration").alias("request_type"),
+        F.lit("IMBRO").alias("quality_regime"), F.lit(DEFAULT_PROJECT).alias("project_number"),
+        stable_key(F.lit("GLD_Closure"), F.col("gld_bro_id"), F.col("event_date")).alias("task_key"),
+        wire_json(metadata, ddl_type(START_METADATA_DDL)).alias("metadata"), "sourcedocument_data")
+
+
+def dossier_closures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The level dossiers of removed wells that are still to close, dated on the removal."""
+    return closure_tasks(Tables(spark, tables_dir)).select(
+        "gld_bro_id", "gmw_bro_id", "event_date", "bro_domain", "registration_type", "request_type", "quality_regime")
+
+
 def start_plan(tables: Tables, project_number: str | None = None) -> DataFrame:
     """Each start-sheet row with the action to take and the id of an earlier registration.
 

@@ -101,9 +101,14 @@ def matched_measurements(tables: Tables, newest_only: bool = True, keep_censored
                                M.procedure_intervals(tables.timeseries))
 
 
-def chunked(tables: Tables, size: int, newest_only: bool = True, keep_censored: bool = False) -> DataFrame:
-    """Matched measurements numbered into chunks (see :func:`peilnet.operators.measurements.assign_chunks`)."""
-    return M.assign_chunks(matched_measurements(tables, newest_only, keep_censored), size)
+def chunked(tables: Tables, size: int, newest_only: bool = True, keep_censored: bool = False,
+            carried: DataFrame | None = None) -> DataFrame:
+    """Matched measurements numbered into chunks (see :func:`peilnet.operators.measurements.assign_chunks`),
+    without the matches that an earlier task still carries."""
+    matched = matched_measurements(tables, newest_only, keep_censored)
+    if carried is not None:
+        matched = matched.join(carried, ["measurement_id", "last_modified", "procedure_idx"], "left_anti")
+    return M.assign_chunks(matched, size)
 
 
 def assign_procedures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,10 +139,10 @@ TVP_DDL = ("struct<time:string,value:double,status_quality_control:string,censor
            "censoring_limitvalue:double>")
 
 
-def chunk_rows(tables: Tables, size: int, newest_only: bool = True,
-               keep_censored: bool = False) -> DataFrame:
+def chunk_rows(tables: Tables, size: int, newest_only: bool = True, keep_censored: bool = False,
+               carried: DataFrame | None = None) -> DataFrame:
     """One row per chunk with its bounds, procedure attributes, pairs in order and its member versions."""
-    chunks = chunked(tables, size, newest_only, keep_censored)
+    chunks = chunked(tables, size, newest_only, keep_censored, carried)
     pair = M.time_value_pair()
     if keep_censored:  # only a measurement without a value has a censoring limit
         chunks = chunks.join(series_limits(tables), "series_id", "left")
@@ -219,13 +224,14 @@ def run_stamp(run_time: _dt.datetime | None = None) -> str:
 def level_addition_tasks(tables: Tables, prefix: str = "", kvk: str = DEFAULT_KVK,
                          project_number: str = DEFAULT_PROJECT, run_time: _dt.datetime | None = None,
                          size: int = M.DEFAULT_CHUNK_SIZE, newest_only: bool = True,
-                         keep_censored: bool = False) -> DataFrame:
+                         keep_censored: bool = False, carried: DataFrame | None = None) -> DataFrame:
     """All level-addition documents of qualifying locations, with task key, envelope, JSON and errors.
 
     A location qualifies when its code starts with ``prefix`` and it names a dossier; each of its level
     types needs exactly one series. Qualifying series are chosen on the small tables before the
     measurements are touched, so only their rows are joined and chunked; Spark broadcasts the chosen ids
-    while they are within its limit.
+    while they are within its limit. ``carried`` (measurement_id, last_modified, procedure_idx) names matches
+    that are not to be sent again.
     """
     locations = M.location_limits(tables.locations).where(F.col("code").startswith(prefix))
     pairs = level_series(locations.select("code"), tables.timeseries)
@@ -233,7 +239,7 @@ def level_addition_tasks(tables: Tables, prefix: str = "", kvk: str = DEFAULT_KV
         F.col("code").alias("location_code"), "series_id", "gld_bro_id", "upper_limit", "lower_limit")
     measurements = tables.measurements.join(chosen.select("series_id"), "series_id", "left_semi")
     scoped = tables.replaced(measurements=measurements)
-    docs = chunk_rows(scoped, size, newest_only, keep_censored).join(
+    docs = chunk_rows(scoped, size, newest_only, keep_censored, carried).join(
         chosen.select("series_id", "location_code", "gld_bro_id"), "series_id")
     doc = F.struct(
         F.col("date"), F.lit(None).cast("string").alias("observation_id"),

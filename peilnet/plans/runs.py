@@ -169,3 +169,10 @@ def run_backfill(spark: SparkSession, tables_dir: str, out_path: str) -> str:
     """Write a new locations snapshot carrying the dossier ids of completed start registrations."""
     backfilled_locations(Tables(spark, tables_dir)).write.mode("overwrite").parquet(out_path)
     return out_path
+
+
+def run_dossier_closures(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Closures of removed wells' level dossiers to the outbox."""
+    paths = {"outbox": f"{out_dir}/outbox"}
+    write_outbox(spark, D.closure_tasks(Tables(spark, tables_dir)), paths["outbox"])
+    return paths

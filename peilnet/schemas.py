@@ -60,6 +60,45 @@ TABLE_DDL: dict[str, str] = {
     "start_sheet": (
         "objectIdAccountableParty string, gmwBroId string, tubeNumber bigint, deliveryAccountableParty bigint, "
         "groundwaterMonitoringNets string, projectNumber bigint"),
+    "outbox": (
+        "task_key string, step int, bro_domain string, project_number string, registration_type string, "
+        "request_type string, metadata string, sourcedocument_data string, written_at timestamp_ntz"),
+    "delivery_members": (
+        "task_key string, measurement_id bigint, last_modified string, procedure_idx int"),
+    "well_events": (
+        "event_id bigint, line bigint, event_type string, gmw_bro_id string, event_date string, "
+        "well_stability string, ground_level_stable string, ground_level_position double, "
+        "ground_level_positioning_method string, owner string, maintenance_responsible_party string, "
+        "well_head_protector string, tube_number bigint, tube_status string, tube_top_position double, "
+        "tube_top_positioning_method string, tube_top_diameter bigint, variable_diameter string, "
+        "tube_material string, glue string, plain_tube_part_length double, inserted_part_length double, "
+        "inserted_part_diameter bigint, inserted_part_material string, electrode_number bigint, "
+        "electrode_packing_material string, electrode_status string, electrode_position double"),
+    "registry_records": (
+        "record_id bigint, line bigint, record_type string, object_id_accountable_party string, "
+        "groundwater_monitoring_nets array<string>, gmw_bro_id string, tube_number bigint, gmn_bro_id string, "
+        "event_date string, year_month string, year string, void_reason string, name string, delivery_context "
+        "string, monitoring_purpose string, groundwater_aspect string, measuring_point_code string, "
+        "quality_control_method string, sampling_date_time string, sampling_operator string, "
+        "sampling_standard string, pump_type string, primary_colour string, secondary_colour string, "
+        "colour_strength string, abnormality_in_cooling string, abnormality_in_device string, "
+        "polluted_by_engine string, filter_aerated string, ground_water_level_dropped_too_much string, "
+        "abnormal_filter string, sample_aerated string, hose_reused string, temperature_difficult_to_measure "
+        "string, responsible_laboratory_kvk string, date string, analytical_technique string, "
+        "valuation_method string, parameter bigint, unit string, field_measurement_value double, "
+        "analysis_measurement_value double, limit_symbol string, reporting_limit string, "
+        "quality_control_status string, measurement_configuration_id string, measurement_e1_cable_number "
+        "bigint, measurement_e1_electrode_number bigint, measurement_e2_cable_number bigint, "
+        "measurement_e2_electrode_number bigint, current_e1_cable_number bigint, current_e1_electrode_number "
+        "bigint, current_e2_cable_number bigint, current_e2_electrode_number bigint, "
+        "instrument_configuration_id string, relative_position_transmitter_coil string, "
+        "relative_position_primary_receiver_coil string, secondary_receiver_coil_available string, "
+        "relative_position_secondary_receiver_coil string, coil_frequency_known string, coil_frequency "
+        "bigint, instrument_length bigint, measurement_date string, measurement_operator_kvk string, "
+        "determination_procedure string, evaluation_procedure string, value double, configuration string, "
+        "measurement_evaluation_procedure string, measurement_series_count bigint, measurement_series_values "
+        "string, related_instrument_configuration_id string, calculation_operator_kvk string, "
+        "calculation_evaluation_procedure string, calculation_count bigint, calculation_values string"),
 }
 
 

@@ -39,7 +39,7 @@ def test_landing_twice_gives_the_same_snapshot(spark, sf_small, scratch):
 
 def test_delivered_marks_apply_as_a_patch_and_twice_is_stable(spark, sf_small, scratch):
     current = read_table(spark, sf_small, "measurements").select("measurement_id").distinct()
-    members = current.limit(0).select(F.lit("none").alias("task_key"), "measurement_id")
+    members = current.limit(0).select(F.lit("none").alias("task_key"), "measurement_id", F.lit("").alias("last_modified"))
     snapshot = apply_delivered(spark, sf_small, f"{scratch}/marked", members)
     assert snapshot.count() == current.count()
 
