@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
+import sys
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +15,24 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 600_000
+
+# White space, visible ASCII and Latin-1 letters. On such text two ranges stand for all letters and numbers,
+# and Python's own expressions, which know no \p classes, split it twice as fast.
+PLAIN = re.compile("[ \\t\\n\\r!-~À-ÿ]*")
+PLAIN_CLASSES = {r"\p{L}": "A-Za-zÀ-ÖØ-öø-ÿ", r"\p{N}": "0-9"}
+
+
+def plain_pattern(pattern: str) -> str | None:
+    """The pattern for plain text, or None if it uses other classes."""
+    def ranges(found: re.Match) -> str:
+        text = found[0]
+        for name, characters in PLAIN_CLASSES.items():
+            text = text.replace(name, characters if text[0] == "[" else f"[{characters}]")
+        return text
+
+    plain = re.sub(r"\[(?:\\.|[^\]])*\]|\\p\{\w+\}", ranges, pattern)
+    return None if "\\p" in plain else plain
 
 
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -73,28 +93,111 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines()) if token}
 
 
+class ShortWords:
+    """Merges many short words side by side: a segment tree each, as rows of one array."""
+
+    LONGEST = 64
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.none = np.int64(len(ranks) + (1 << 32)) * self.LONGEST
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        pairs = sorted((ranks[word[:cut]] << 32 | ranks[word[cut:]], rank) for word, rank in ranks.items()
+                       for cut in range(1, len(word)) if word[:cut] in ranks and word[cut:] in ranks)
+        self.pairs, self.merged = (np.array(x, np.int64) for x in zip(*pairs, (np.iinfo(np.int64).max, 0)))
+
+    def _pair(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+        """Rank and position of each pair as one number; a missing side (-1) makes no pair."""
+        key = np.where((left < 0) | (right < 0), -1, left << 32 | right)
+        place = np.searchsorted(self.pairs, key)
+        return np.where(self.pairs[place] == key, self.merged[place] * width + at, self.none)
+
+    def merge(self, words: list[bytes], width: int) -> list[bytes]:
+        """The ids of words of at most ``width`` bytes (a power of two), each as 32-bit integers."""
+        count = len(words)
+        sizes = np.array([len(word) for word in words])
+        data = np.frombuffer(b"".join([word.ljust(width, b"\0") for word in words]), np.uint8).reshape(count, width)
+        token = np.full((count, width + 1), -1, np.int64)
+        token[:, :-1] = np.where(np.arange(width) < sizes[:, None], self.single[data], -1)
+        after = np.tile(np.minimum(np.arange(1, width + 2), width), (count, 1))
+        before = np.tile(np.arange(-1, width), (count, 1))
+        tree = np.full((count, 2 * width), self.none, np.int64)
+        tree[:, width:] = self._pair(token[:, :-1], token[:, 1:], np.arange(width), width)
+        level = width
+        while level > 1:
+            tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2])
+            level //= 2
+        row = np.flatnonzero(tree[:, 1] < self.none)
+        while len(row):
+            new, at = np.divmod(tree[row, 1], width)
+            gone = after[row, at]
+            end = after[row, gone]
+            token[row, at], token[row, gone] = new, -1
+            after[row, at], before[row, end] = end, at
+            previous = before[row, at]
+            first = previous < 0
+            previous = np.where(first, at, previous)
+            tree[row, width + gone] = self.none
+            tree[row, width + previous] = self._pair(token[row, previous], new, previous, width)
+            tree[row, width + at] = self._pair(new, token[row, end], at, width)
+            for leaf in (gone, at, previous):
+                node = width + leaf
+                for _ in range(width.bit_length() - 1):
+                    node = node >> 1
+                    tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
+            row = row[tree[row, 1] < self.none]
+        live = token >= 0
+        ids, ends = token[live].astype(np.int32).tobytes(), np.cumsum(live.sum(axis=1) * 4).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class Codec:
     """Encodes and decodes with one set of ranks; ids of distinct words are kept, up to ``MEMO_ENTRIES``."""
 
     def __init__(self, lines: bytes, pattern: str):
         self.ranks = read_ranks(lines)
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.split = regex.compile(pattern).findall
+        self.tokens = [b""] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
+        self.short = ShortWords(self.ranks)
+        self.split_any = regex.compile(pattern).findall
+        plain = plain_pattern(pattern)
+        self.split_plain = re.compile(plain).findall if plain else self.split_any
         self.memo: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text as 32-bit integers in the machine's order."""
-        if not text:
-            return b""
-        split, memo = self.split(text), self.memo
+    def split(self, text: str) -> list[str]:
+        return self.split_plain(text) if PLAIN.fullmatch(text) else self.split_any(text)
+
+    def _learn(self, words: list[str]) -> None:
+        """Whole tokens need no merge; short words go side by side, in arrays of the next power of two."""
+        by_width: dict[int, tuple[list[str], list[bytes]]] = {}
+        for word in words:
+            data = word.encode("utf-8")
+            rank = self.ranks.get(data)
+            if rank is not None:
+                self.memo[word] = rank.to_bytes(4, sys.byteorder)
+            elif len(data) > ShortWords.LONGEST:
+                self.memo[word] = np.array(merge(data, self.ranks), np.int32).tobytes()
+            else:
+                width = max(4, 1 << (len(data) - 1).bit_length())
+                if width not in by_width:
+                    by_width[width] = [], []
+                known, encoded = by_width[width]
+                known.append(word)
+                encoded.append(data)
+        for width, (known, encoded) in by_width.items():
+            for at in range(0, len(known), 2048):
+                self.memo.update(zip(known[at:at + 2048], self.short.merge(encoded[at:at + 2048], width)))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as 32-bit integers in the machine's order; null counts as empty."""
+        split, memo = [self.split(text or "") for text in texts], self.memo
         if len(memo) > MEMO_ENTRIES:
             memo.clear()
-        for word in set(split).difference(memo):
-            memo[word] = np.array(merge(word.encode("utf-8"), self.ranks), np.int32).tobytes()
-        return b"".join([memo[word] for word in split])
+        self._learn(list(set(filterfalse(memo.__contains__, chain.from_iterable(split)))))
+        return [b"".join(map(memo.__getitem__, words)) for words in split]
 
     def decode(self, ids: list[int]) -> bytes:
-        return b"".join([self.tokens[i] for i in ids])
+        return b"".join(map(self.tokens.__getitem__, ids))
 
 
 @functools.lru_cache(maxsize=1)
@@ -121,7 +224,7 @@ def encode(docs: DataFrame, ranks: str, pattern: str, id_column: str = "doc_id",
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                ids = [codec.encode(text) for text in part.column(1).to_pylist()]
+                ids = codec.encode(part.column(1).to_pylist())
                 offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
                 yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(offsets), values)],
@@ -141,7 +244,10 @@ def decode(encoded: DataFrame, ranks: str, pattern: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                decoded = [None if ids is None else codec.decode(ids) for ids in part.column("ids").to_pylist()]
+                lists = part.column("ids")
+                ids, ends = lists.flatten().to_pylist(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
+                decoded = [codec.decode(ids[a:b]) if known else None
+                           for a, b, known in zip([0, *ends], ends, lists.is_valid().to_pylist())]
                 yield pa.record_batch([*part.columns, pa.array(decoded, pa.binary())],
                                       names=[*part.schema.names, "decoded"])
 

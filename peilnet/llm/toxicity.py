@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from peilnet.llm.quality_rules import span_hashes
 
-SIZES = (4, 5, 6)
+SIZES = (4, 5)
 BUCKETS = 1 << 19
 #: At most so many labelled texts of each class are fitted on, chosen by a hash of their ids; they are weighted
 #: by the sizes of the classes among all labelled texts.
