@@ -15,6 +15,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peilnet.llm.storage import small_batches
+
 MEMO_ENTRIES = 600_000
 
 # White space, visible ASCII and Latin-1 letters. On such text two ranges stand for all letters and numbers,
@@ -211,45 +213,55 @@ def _read(path: str) -> bytes:
         return source.read()
 
 
+def _with_ids(part: pa.RecordBatch, codec: Codec) -> pa.RecordBatch:
+    """The ids of the texts in the second column, beside the first."""
+    ids = codec.encode(part.column(1).to_pylist())
+    offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
+    values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+    return pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(offsets), values)],
+                           names=["doc_id", "ids"])
+
+
+def _with_decoded(part: pa.RecordBatch, codec: Codec) -> pa.RecordBatch:
+    """The batch and the bytes that its ids stand for."""
+    lists = part.column("ids")
+    ids, ends = lists.flatten().to_pylist(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
+    decoded = [codec.decode(ids[a:b]) if known else None
+               for a, b, known in zip([0, *ends], ends, lists.is_valid().to_pylist())]
+    return pa.record_batch([*part.columns, pa.array(decoded, pa.binary())], names=[*part.schema.names, "decoded"])
+
+
+def _apply(rows: DataFrame, ranks: str, pattern: str, steps: list, schema: str) -> DataFrame:
+    """The steps, one after the other, over a few rows at a time."""
+    lines = rows.sparkSession.sparkContext.broadcast(_read(ranks))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(lines.value, pattern)
+        for part in small_batches(batches):
+            for step in steps:
+                part = step(part, codec)
+            yield part
+
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {schema}")
+
+
 def encode(docs: DataFrame, ranks: str, pattern: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document its id and ``ids`` (array of int), encoded by the rank file at ``ranks``.
 
     Each match of ``pattern`` is encoded on its own; there are no special tokens. Null and empty texts have no
     ids. Every row gets a result, equal ones too; other columns are not read.
     """
-    lines = docs.sparkSession.sparkContext.broadcast(_read(ranks))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(lines.value, pattern)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                ids = codec.encode(part.column(1).to_pylist())
-                offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(offsets), values)],
-                                      names=["doc_id", "ids"])
-
-    kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column)).mapInArrow(
-        run, f"doc_id {kind}, ids array<int>")
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column))
+    return _apply(texts, ranks, pattern, [_with_ids], "ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: str, pattern: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``decoded``: the bytes that the ids stand for; null ids give null."""
-    lines = encoded.sparkSession.sparkContext.broadcast(_read(ranks))
+    return _apply(encoded.select("doc_id", "ids"), ranks, pattern, [_with_decoded], "ids array<int>, decoded binary")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(lines.value, pattern)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                lists = part.column("ids")
-                ids, ends = lists.flatten().to_pylist(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
-                decoded = [codec.decode(ids[a:b]) if known else None
-                           for a, b, known in zip([0, *ends], ends, lists.is_valid().to_pylist())]
-                yield pa.record_batch([*part.columns, pa.array(decoded, pa.binary())],
-                                      names=[*part.schema.names, "decoded"])
-
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded binary")
+
+def round_trip(docs: DataFrame, ranks: str, pattern: str, id_column: str = "doc_id",
+               text_column: str = "text") -> DataFrame:
+    """What ``decode`` makes of ``encode``, with one Python worker a task instead of two."""
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column))
+    return _apply(texts, ranks, pattern, [_with_ids, _with_decoded], "ids array<int>, decoded binary")

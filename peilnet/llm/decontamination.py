@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peilnet.llm.storage import stored
+from peilnet.llm.storage import small_batches, stored
 
 WINDOW = 10
 #: Test items are searched for in blocks of at most about this much text, so tables and broadcasts stay small.
@@ -133,7 +133,7 @@ def _pass(state: DataFrame, items: list[tuple], window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = searches(block.value, window)
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, spans, found = [], [], []
             for text, old_spans, old_items in zip(batch.column("text").cast(pa.binary()).to_pylist(),
                                                   batch.column("spans").to_pylist(),
@@ -164,7 +164,7 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "
 
         def clean(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             tables = searches(block.value, window)
-            for batch in batches:
+            for batch in small_batches(batches):
                 texts = batch.column(text_column).cast(pa.binary()).to_pylist()
                 yield batch.filter(pa.array([not search(words(text), tables)[1] for text in texts], pa.bool_()))
 

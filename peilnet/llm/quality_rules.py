@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peilnet.llm.storage import small_batches
+
 #: Texts are measured together up to about this many bytes; a longer text is measured whole, on its own.
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 300_000
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -154,7 +156,7 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     too; other columns are not read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             at = 0
             for texts in chunks(batch.column(1).cast(pa.binary()).to_pylist()):
                 found = judged(texts)
@@ -172,7 +174,7 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
 def kept_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents, all columns kept, that the rules keep."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             verdicts = [judged(x)["kept"] for x in chunks(batch.column(text_column).cast(pa.binary()).to_pylist())]
             if verdicts:
                 yield batch.filter(pa.array(np.concatenate(verdicts)))

@@ -49,8 +49,7 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """Byte-level BPE ids of every text, with digests of the ids and of what they decode to."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks, WORD_PATTERN), ranks, WORD_PATTERN)
+    decoded = byte_bpe.round_trip(docs, tokenizer_file("byte_bpe_50k.tiktoken"), WORD_PATTERN)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"), "ids")

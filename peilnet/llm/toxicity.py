@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peilnet.llm.quality_rules import span_hashes
+from peilnet.llm.storage import small_batches
 
 SIZES = (4, 5)
 BUCKETS = 1 << 19
@@ -123,7 +124,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_column: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = Grams()
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [grams(text).tobytes() for text in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), batch.column("label"), pa.array(found, pa.binary())],
                                   names=["doc_id", "label", "grams"])
@@ -147,7 +148,7 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = Grams()
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [shared.value.score(grams(text)) for text in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.float64())], names=["doc_id", "score"])
 
@@ -162,7 +163,7 @@ def without_toxic(docs: DataFrame, model: Model, text_column: str = "text", thre
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = Grams()
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [shared.value.score(grams(text)) < threshold for text in batch.column(text_column).to_pylist()]
             yield batch.filter(pa.array(found, pa.bool_()))
 

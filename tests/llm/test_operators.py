@@ -139,6 +139,7 @@ def test_byte_bpe_equals_the_library_and_decodes(spark, odd):
     library = tiktoken.Encoding("own", pat_str=queries.WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoded = byte_bpe.encode(odd, path, queries.WORD_PATTERN)
     rows = byte_bpe.decode(encoded, path, queries.WORD_PATTERN).collect()
+    assert byte_bpe.round_trip(odd, path, queries.WORD_PATTERN).collect() == rows
     got = sorted((r.doc_id or 0, tuple(r.ids), bytes(r.decoded)) for r in rows)
     assert got == sorted((r.doc_id or 0, tuple(library.encode_ordinary(r.text or "")), (r.text or "").encode()) for r in odd.collect())
     assert os.path.exists(path)
