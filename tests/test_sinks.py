@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from peilnet.plans.delivery import apply_delivered, deliver_level_additions, land_measurements
+from peilnet.plans.delivery import apply_delivered, deliver_level_additions, land_measurements, write_bulk_bundles
 from peilnet.plans.dossiers import read_delete_sheet, start_plan, start_tasks, write_delete_sheet
 from peilnet.sources.landing import (SHEET_HEADERS, land_measurements_job, scan_pages, scan_sheet_files,
                                      sheet_column_name)
@@ -110,3 +110,26 @@ def test_sheet_exports_map_headers_and_reject_files_without_keys(spark, scratch)
     assert [os.path.basename(p) for p in rejected] == ["b.csv"]
     assert sheet_column_name("Filterlengte (meters)") == "filterlengte_m"
     assert sheet_column_name("Nieuwe Kolom (meters)") == "nieuwe_kolom_m"
+
+
+def test_bulk_bundles_pair_files_with_the_metadata_of_their_domain(spark, sf_small, scratch):
+    for name in ("locations", "timeseries", "measurements"):
+        os.symlink(f"{sf_small}/{name}.parquet", f"{scratch}/{name}.parquet")
+    # made-up stored documents: one analysis and one network
+    tasks = read_table(spark, sf_small, "upload_tasks").limit(2).coalesce(1).withColumn("n", F.monotonically_increasing_id())
+    analysis = ('{"qualityControlMethod": "handboek", "groundwaterMonitoringNets": ["GMN1"], '
+                '"fieldResearch": {"samplingOperator": "123"}, "laboratoryAnalyses": []}')
+    tasks.withColumns({"bro_domain": F.when(F.col("n") == 0, "GAR").otherwise("GMN"),
+                       "bro_id": F.when(F.col("n") == 0, "GAR7").otherwise("GMN7"),
+                       "sourcedocument_data": F.lit(analysis)}).drop("n").write.parquet(f"{scratch}/upload_tasks.parquet")
+    found = write_bulk_bundles(spark, scratch, f"{scratch}/bundles", "27", "IMBRO/A").collect()
+    common = {"qualityRegime": "IMBRO/A", "deliveryAccountableParty": "27"}
+    metadata = {r.file_role: json.loads(r.metadata) for r in found if r.bundle_kind != "GLD"}
+    assert metadata["fieldwork_file"] == metadata["lab_file"] == {
+        "requestReference": "GAR7: bulk GAR", **common, "qualityControlMethod": "handboek",
+        "groundwaterMonitoringNets": ["GMN1"], "samplingOperator": 123}
+    assert metadata["measurement_tvp_file"] == {"requestReference": "GMN7: bulk GMN", **common, "broId": "GMN7"}
+    levels = [r for r in found if r.bundle_kind == "GLD"]
+    assert levels and all(json.loads(r.metadata)["broId"] == r.bundle_key for r in levels)
+    for row in (levels[0], *(r for r in found if r.bundle_kind != "GLD")):
+        assert spark.read.options(**SHEET_READ).option("header", True).csv(row.data_folder).count() == row.rows
