@@ -8,7 +8,7 @@ template's words that find a partner says how much of the notice is there.
 from __future__ import annotations
 
 import bisect
-import re
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,8 +21,31 @@ from peilnet.llm.decontamination import words
 
 MIN_COVERAGE = 0.8
 
-# Notices by SPDX identifier: the short forms in use and the standard paragraphs.
+# The kinds and versions of two families whose notices differ in nothing else.
+GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+       ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+CREATIVE_COMMONS = [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
+    "list of conditions and the following disclaimer.")
+BSD_BINARY = (
+    " Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.")
+BSD_ADVERTISING = (
+    " All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by the organization.")
+BSD_NAMES = (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.")
+
+# Notices by SPDX identifier, or the family's name where a notice gives no version: the short forms in use and the
+# standard paragraphs.
 NOTICES = {
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
@@ -40,43 +63,63 @@ NOTICES = {
         "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
         "following conditions: The above copyright notice and this permission notice shall be included in all "
         "copies or substantial portions of the Software."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
-        "(at your option) any later version."],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met: Redistributions of source code must retain the above copyright "
-        "notice, this list of conditions and the following disclaimer."],
+    "ISC": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "BSD": ["Licensed under the BSD License.", BSD_OPENING],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", BSD_OPENING + BSD_BINARY],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", BSD_OPENING + BSD_BINARY + BSD_NAMES],
+    "BSD-4-Clause": [BSD_OPENING + BSD_BINARY + BSD_ADVERTISING + BSD_NAMES],
     "MPL-2.0": [
+        "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work."],
+} | {
+    name: [
+        f"This work is licensed under the GNU {kind} Public License, version {version}.",
+        f"Licensed under the GNU {kind} Public License, version {version}.",
+        f"Licensed under the GNU {kind} Public License v{version}.",
+        f"Licensed under the {name.split('-')[0]}v{version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+        f"Public License as published by the Free Software Foundation, either version {version} of the License, "
+        "or (at your option) any later version.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+        f"Public License version {version} as published by the Free Software Foundation."]
+    for name, kind, version in GNU
+} | {
+    name.split("-")[0]: [f"Licensed under the GNU {kind} Public License."] for name, kind, _ in GNU
+} | {
+    f"CC-{short}-{version}": [
+        f"Licensed under CC {short} {version}.",
+        f"This work is licensed under a Creative Commons {long} {version} {scope} License."]
+    for short, long in CREATIVE_COMMONS for version, scope in (("3.0", "Unported"), ("4.0", "International"))
 }
 
-# Every notice holds a word with one of these beginnings; only their surroundings are aligned.
-CUES = (b"licen", b"permission", b"redistribut", b"copyright")
-CUE = re.compile(b"|".join(CUES), re.IGNORECASE)
-
 
 @dataclass(frozen=True)
 class Notice:
     license: str
-    words: tuple[bytes, ...]
-    cues: tuple[tuple[bytes, int], ...]
+    words: list[bytes]
+
 
+def notices(templates: dict[str, list[str]], least: float = MIN_COVERAGE) -> dict[bytes, list[tuple[Notice, int]]]:
+    """The notices, and the position in them, by cue word: no notice of enough coverage lacks all its cues.
 
-def notices(templates: dict[str, list[str]]) -> list[Notice]:
-    return [Notice(name, tuple(split), tuple((w, at) for at, w in enumerate(split) if w.startswith(CUES)))
-            for name, texts in templates.items() for text in texts if (split := words(text.encode("utf-8")))]
+    The longest words are the cues, as they are rare elsewhere, one more than may be missing.
+    """
+    known: dict[bytes, list[tuple[Notice, int]]] = {}
+    for name, texts in templates.items():
+        for text in texts:
+            split = words(text.encode("utf-8"))
+            missing = len(split) - math.ceil(least * len(split))
+            places = sorted(range(len(split)), key=lambda at: -len(split[at]))
+            for at in places[:missing + 1]:
+                known.setdefault(split[at], []).append((Notice(name, split), at))
+    return known
 
 
 def longest_ascending(values: list[int]) -> list[int]:
@@ -118,24 +161,31 @@ def align(text: list[bytes], template: tuple[bytes, ...] | list[bytes]) -> list[
     return sorted(matched)
 
 
-def scan(text: bytes | None, templates: list[Notice], least: float = MIN_COVERAGE) -> list[tuple[str, float, int, int]]:
+def place(text: list[bytes], notice: Notice, at: int, offset: int) -> list[tuple[int, int]]:
+    """The alignment that puts a notice's word ``offset`` on the text's word ``at``."""
+    begin, size = at - offset, len(notice.words)
+    slack = size // 4 + 1
+    first = max(0, begin - slack)
+    before = align(text[first:at], notice.words[:offset])
+    after = align(text[at + 1:begin + size + slack], notice.words[offset + 1:])
+    return [*((first + x, y) for x, y in before), (at, offset), *((at + 1 + x, offset + 1 + y) for x, y in after)]
+
+
+def scan(text: bytes | None, known: dict[bytes, list[tuple[Notice, int]]],
+         least: float = MIN_COVERAGE) -> list[tuple[str, float, int, int]]:
     """The notices in a text (licence, coverage, first word, past the last word), best first where they overlap."""
-    if not text or not CUE.search(text):
-        return []
     split = words(text)
-    places: dict[bytes, list[int]] = {}
+    if known.keys().isdisjoint(split):
+        return []
+    found, tried = set(), set()
     for at, word in enumerate(split):
-        if word.startswith(CUES):
-            places.setdefault(word, []).append(at)
-    found = set()
-    for notice in templates:
-        size = len(notice.words)
-        slack = size // 4 + 1
-        for begin in {at - offset for cue, offset in notice.cues for at in places.get(cue, ())}:
-            first = max(0, begin - slack)
-            pairs = align(split[first:begin + size + slack], notice.words)
+        for notice, offset in known.get(word, ()):
+            if (id(notice.words), at - offset) in tried:
+                continue
+            tried.add((id(notice.words), at - offset))
+            pairs, size = place(split, notice, at, offset), len(notice.words)
             if len(pairs) >= least * size:
-                found.add((len(pairs) / size, len(pairs), notice.license, first + pairs[0][0], first + pairs[-1][0] + 1))
+                found.add((len(pairs) / size, len(pairs), notice.license, pairs[0][0], pairs[-1][0] + 1))
     kept: list[tuple[str, float, int, int]] = []
     taken: set[int] = set()
     # The longest notice of full coverage explains a passage best.

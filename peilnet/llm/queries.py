@@ -100,7 +100,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licence notices in every document, and the licence that the fullest of them names."""
     found = licenses.find_notices(table(spark, sf_dir, "documents"))
-    best = F.array_max(F.transform("notices", lambda n: F.struct(n["coverage"], n["license"])))
+    # A whole licence counts for more than the "all rights reserved" above it.
+    best = F.array_max(F.transform("notices", lambda n: F.struct(
+        (n["coverage"] ** 2 * (n["last"] - n["first"])).alias("words"), n["coverage"], n["license"])))
     return found.select("doc_id", best["license"].alias("license"), best["coverage"].alias("coverage"),
                         F.size("notices").alias("n_notices"), "notices")
 

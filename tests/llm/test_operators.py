@@ -62,6 +62,16 @@ def test_notices_are_found_by_alignment(odd):
     assert licenses.find_notices(odd).where("size(notices) = 0").count() == odd.count()
 
 
+def test_every_notice_is_found(spark):
+    templates = licenses.NOTICES | {"own": ["Free for use by water boards."]}
+    known = licenses.notices(templates)
+    for name, texts in templates.items():
+        for text in texts:
+            assert [n for n, *_ in licenses.scan(f"{prose(4, 40)}. {text} {prose(5, 40)}".encode(), known)] == [name]
+    assert {"GPL-2.0", "LGPL-2.1", "AGPL-3.0", "BSD-2-Clause", "ISC", "CC0-1.0"} <= templates.keys()
+    assert [n for n, *_ in licenses.scan(b"(c) Put en Peil. All rights reserved.", known)] == ["LicenseRef-All-Rights-Reserved"]
+
+
 def test_classifiers_tell_held_out_texts_apart(spark, odd):
     # made-up labels: toxic texts hold one of two invented insults, poor texts are mostly symbols
     rows = [(i, prose(i, 60) + (" zwamneus" if i % 4 == 0 else "") + (" %%% $$$ ###" * 30 if i % 3 == 0 else ""),
