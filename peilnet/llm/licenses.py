@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import bisect
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from peilnet.llm.decontamination import words
 
 MIN_COVERAGE = 0.8
 
+KEY = re.compile(r"\[\[(.*?)\]\]", re.DOTALL)
+
 # The kinds and versions of two families whose notices differ in nothing else.
 GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
        ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
@@ -29,34 +32,34 @@ CREATIVE_COMMONS = [
     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
 BSD_OPENING = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "[[Redistribution and use]] in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
     "list of conditions and the following disclaimer.")
 BSD_BINARY = (
     " Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
     "following disclaimer in the documentation and/or other materials provided with the distribution.")
 BSD_ADVERTISING = (
-    " All advertising materials mentioning features or use of this software must display the following "
+    " [[All advertising materials]] mentioning features or use of this software must display the following "
     "acknowledgement: This product includes software developed by the organization.")
 BSD_NAMES = (
-    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    " Neither the name of the copyright holder nor the names of its contributors may be used to [[endorse or promote]] "
     "products derived from this software without specific prior written permission.")
 
 # Notices by SPDX identifier, or the family's name where a notice gives no version: the short forms in use and the
-# standard paragraphs.
+# standard paragraphs. Words in double brackets tell the licence from others and must stand in the text just so.
 NOTICES = {
-    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
+    "LicenseRef-All-Rights-Reserved": ["[[All rights reserved]]."],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "Licensed under the [[Apache License]], [[Version 2]].0.",
+        'Licensed under the [[Apache License]], [[Version 2]].0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0. Unless required by applicable law or agreed to in writing, "
         'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR '
         "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
         "permissions and limitations under the License."],
     "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
+        "Released under the [[MIT]] License.",
+        "Licensed under the [[MIT]] License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction, including '
         "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
@@ -64,38 +67,38 @@ NOTICES = {
         "following conditions: The above copyright notice and this permission notice shall be included in all "
         "copies or substantial portions of the Software."],
     "ISC": [
-        "Licensed under the ISC License.",
+        "Licensed under the [[ISC]] License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
-    "BSD": ["Licensed under the BSD License.", BSD_OPENING],
-    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", BSD_OPENING + BSD_BINARY],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", BSD_OPENING + BSD_BINARY + BSD_NAMES],
+        "hereby granted, provided that the above copyright notice and [[this permission notice appear in all copies]]."],
+    "BSD": ["Licensed under the [[BSD License]].", BSD_OPENING],
+    "BSD-2-Clause": ["Licensed under the [[BSD 2-Clause]] License.", BSD_OPENING + BSD_BINARY],
+    "BSD-3-Clause": ["Licensed under the [[BSD 3-Clause]] License.", BSD_OPENING + BSD_BINARY + BSD_NAMES],
     "BSD-4-Clause": [BSD_OPENING + BSD_BINARY + BSD_ADVERTISING + BSD_NAMES],
     "MPL-2.0": [
-        "Licensed under the Mozilla Public License, version 2.0.",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+        "Licensed under the [[Mozilla Public License]], version [[2.0]].",
+        "This Source Code Form is subject to the terms of the [[Mozilla Public License]], v. [[2.0]]."],
     "CC0-1.0": [
-        "Licensed under CC0 1.0.",
+        "Licensed under [[CC0]] 1.0.",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
         "this work."],
 } | {
     name: [
-        f"This work is licensed under the GNU {kind} Public License, version {version}.",
-        f"Licensed under the GNU {kind} Public License, version {version}.",
-        f"Licensed under the GNU {kind} Public License v{version}.",
-        f"Licensed under the {name.split('-')[0]}v{version}.",
-        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
-        f"Public License as published by the Free Software Foundation, either version {version} of the License, "
+        f"This work is licensed under the [[GNU {kind} Public License]], [[version {version}]].",
+        f"Licensed under the [[GNU {kind} Public License]], [[version {version}]].",
+        f"Licensed under the [[GNU {kind} Public License v{version}]].",
+        f"Licensed under the [[{name.split('-')[0]}v{version}]].",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the [[GNU {kind} "
+        f"Public License]] as published by the Free Software Foundation, either [[version {version}]] of the License, "
         "or (at your option) any later version.",
-        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
-        f"Public License version {version} as published by the Free Software Foundation."]
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the [[GNU {kind} "
+        f"Public License]] [[version {version}]] as published by the Free Software Foundation."]
     for name, kind, version in GNU
 } | {
-    name.split("-")[0]: [f"Licensed under the GNU {kind} Public License."] for name, kind, _ in GNU
+    name.split("-")[0]: [f"Licensed under the [[GNU {kind} Public License]]."] for name, kind, _ in GNU
 } | {
     f"CC-{short}-{version}": [
-        f"Licensed under CC {short} {version}.",
-        f"This work is licensed under a Creative Commons {long} {version} {scope} License."]
+        f"Licensed under [[CC {short} {version}]].",
+        f"This work is licensed under a Creative Commons [[{long} {version}]] {scope} License."]
     for short, long in CREATIVE_COMMONS for version, scope in (("3.0", "Unported"), ("4.0", "International"))
 }
 
@@ -104,21 +107,29 @@ NOTICES = {
 class Notice:
     license: str
     words: list[bytes]
+    #: Spans of words that must occur without a gap.
+    keys: list[tuple[int, int]]
 
 
 def notices(templates: dict[str, list[str]], least: float = MIN_COVERAGE) -> dict[bytes, list[tuple[Notice, int]]]:
     """The notices, and the position in them, by cue word: no notice of enough coverage lacks all its cues.
 
-    The longest words are the cues, as they are rare elsewhere, one more than may be missing.
+    The longest words are the cues, as they are rare elsewhere: one of the first key, or without keys one more
+    than may be missing.
     """
     known: dict[bytes, list[tuple[Notice, int]]] = {}
     for name, texts in templates.items():
         for text in texts:
-            split = words(text.encode("utf-8"))
+            split, keys = [], []
+            for at, part in enumerate(KEY.split(text)):
+                first = len(split)
+                split += words(part.encode("utf-8"))
+                if at % 2 and len(split) > first:
+                    keys.append((first, len(split)))
             missing = len(split) - math.ceil(least * len(split))
-            places = sorted(range(len(split)), key=lambda at: -len(split[at]))
-            for at in places[:missing + 1]:
-                known.setdefault(split[at], []).append((Notice(name, split), at))
+            places = sorted(range(*keys[0]) if keys else range(len(split)), key=lambda at: -len(split[at]))
+            for at in places[:1 if keys else missing + 1]:
+                known.setdefault(split[at], []).append((Notice(name, split, keys), at))
     return known
 
 
@@ -162,13 +173,18 @@ def align(text: list[bytes], template: tuple[bytes, ...] | list[bytes]) -> list[
 
 
 def place(text: list[bytes], notice: Notice, at: int, offset: int) -> list[tuple[int, int]]:
-    """The alignment that puts a notice's word ``offset`` on the text's word ``at``."""
+    """The alignment that puts a notice's word ``offset`` on the text's word ``at``; empty if a key is not there."""
     begin, size = at - offset, len(notice.words)
+    if any(text[begin + c:begin + d] != notice.words[c:d] for c, d in notice.keys[:1]):
+        return []
     slack = size // 4 + 1
     first = max(0, begin - slack)
     before = align(text[first:at], notice.words[:offset])
     after = align(text[at + 1:begin + size + slack], notice.words[offset + 1:])
-    return [*((first + x, y) for x, y in before), (at, offset), *((at + 1 + x, offset + 1 + y) for x, y in after)]
+    pairs = [*((first + x, y) for x, y in before), (at, offset), *((at + 1 + x, offset + 1 + y) for x, y in after)]
+    found = {y: x for x, y in pairs}
+    whole = all(y in found and found[y] - y == found.get(c, 0) - c for c, d in notice.keys for y in range(c, d))
+    return pairs if whole else []
 
 
 def scan(text: bytes | None, known: dict[bytes, list[tuple[Notice, int]]],
@@ -184,7 +200,7 @@ def scan(text: bytes | None, known: dict[bytes, list[tuple[Notice, int]]],
                 continue
             tried.add((id(notice.words), at - offset))
             pairs, size = place(split, notice, at, offset), len(notice.words)
-            if len(pairs) >= least * size:
+            if pairs and len(pairs) >= least * size:
                 found.add((len(pairs) / size, len(pairs), notice.license, pairs[0][0], pairs[-1][0] + 1))
     kept: list[tuple[str, float, int, int]] = []
     taken: set[int] = set()
@@ -201,7 +217,7 @@ def find_notices(docs: DataFrame, templates: dict[str, list[str]] | None = None,
     """Per document its id and ``notices``: licence, coverage and span of words of each notice, in text order.
 
     Whole texts are scanned. Null and empty texts have no notices; every row gets a result, equal ones too;
-    other columns are not read.
+    other columns are not read. In ``templates``, double brackets mark the words that name a licence and its version.
     """
     known = notices(templates or NOTICES)
     kind = "array<struct<license:string, coverage:double, first:int, last:int>>"

@@ -72,6 +72,21 @@ def test_every_notice_is_found(spark):
     assert [n for n, *_ in licenses.scan(b"(c) Put en Peil. All rights reserved.", known)] == ["LicenseRef-All-Rights-Reserved"]
 
 
+@pytest.mark.parametrize("text, license", [
+    ("Licensed under the BSD License", ["BSD"]),
+    ("Licensed under the Zope License", []),
+    ("Distributed under the MIT License", ["MIT"]),
+    ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 3", ["GPL-3.0"]),
+    ("This work is licensed under the GNU General Public License", ["GPL"]),
+    ("This work is licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+    ("Licensed under the Apache License, Version 1.1", []),
+    ("Licensed under CC BY-NC-SA 4.0", ["CC-BY-NC-SA-4.0"]),
+    ("Licensed under CC BY-SA 2.5", [])])
+def test_notices_keep_the_name_and_version(text, license):
+    assert [n for n, *_ in licenses.scan(text.encode(), licenses.notices(licenses.NOTICES))] == license
+
+
 def test_classifiers_tell_held_out_texts_apart(spark, odd):
     # made-up labels: toxic texts hold one of two invented insults, poor texts are mostly symbols
     rows = [(i, prose(i, 60) + (" zwamneus" if i % 4 == 0 else "") + (" %%% $$$ ###" * 30 if i % 3 == 0 else ""),
