@@ -140,6 +140,11 @@ def possibly_in(docs: DataFrame, chosen: DataFrame, doc_id: Column, text_key: Co
     return docs.join(F.broadcast(maps), same & found, "left_semi" if inside else "left_anti")
 
 
+def _document() -> Column:
+    """What documents are ordered by: those without an id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+
+
 def fingerprints(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Per row: doc_id, text_key, node (equal for equal shingle sets) and signature (null without words)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,7 +301,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     prints = stored(fingerprints(docs, id_column, text_column), "fingerprints")
     nodes = stored(prints.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("source"), F.count("*").alias("copies"),
+        F.min(_document()).alias("source"), F.count("*").alias("copies"),
         F.first("signature").alias("signature")), "nodes")
     near = components(neighbours(nodes, threshold))
     sizes = near.groupBy("component").agg(F.count("*").alias("size"))
@@ -304,7 +309,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "source.doc_id", "source.text_key", "node", "component", "size", "copies", "signature"), "neighbourhoods")
     texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(F.col(text_column)).alias("text_key"),
                         F.col(text_column).alias("text"))
-    texts = possibly_in(texts, chosen, texts["doc_id"], texts["text_key"]).join(chosen, ["doc_id", "text_key"])
+    same = texts["doc_id"].eqNullSafe(chosen["doc_id"]) & (texts["text_key"] == chosen["text_key"])
+    texts = possibly_in(texts, chosen, texts["doc_id"], texts["text_key"]).join(chosen, same).select(
+        "node", "component", "size", "copies", "signature", "text")
     links = stored(exact_links(texts, threshold), "links")
     classes = nodes.select("node", "source", "copies").join(
         components(links.select("node", "other")), "node", "left").join(
@@ -313,7 +320,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.coalesce("component", "node").alias("component"))
     heads = classes.groupBy("component").agg(F.min("source").alias("head"))
     named = stored(classes.join(heads, "component").select("node", "n_links", "head"), "classes")
-    alone = F.struct("doc_id", "text_key")
+    alone = _document()
     return prints.select("doc_id", "text_key", "node").where("node is not null").join(named, "node").drop("node").unionByName(
         prints.where("node is null").select("doc_id", "text_key", F.lit(0).cast("long").alias("n_links"), alone.alias("head"))
     ).select("doc_id", "text_key", F.col("head.doc_id").alias("class_id"), "n_links", (alone == F.col("head")).alias("first"))

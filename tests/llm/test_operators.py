@@ -134,6 +134,15 @@ def test_near_duplicates_equal_all_pairs(spark, odd, monkeypatch):
     assert near_duplicates.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_texts_without_an_id(spark):
+    one, other = prose(1, 120), prose(2, 120)
+    rows = [(None, one), (4, one), (5, one + " anders"), (None, other), (6, other + " anders"), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs).groupBy("class_id", "n_links").count().collect()
+    assert sorted(tuple(r) for r in found) == [(4, 2, 3), (6, 2, 3)]
+    assert sorted(r.doc_id for r in near_duplicates.one_of_each(docs).collect()) == [4, 6]
+
+
 def test_shards_are_even_and_gapless(spark, odd):
     rows = [(i, "kopie " * 50 if i % 3 == 0 else prose(i, i % 40)) for i in range(600)]
     placed = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 6).collect()
