@@ -103,18 +103,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
                     text_column: str = "text") -> tuple[DataFrame, dict[int, int]]:
     """Texts to fit on (text, label), at most ``per_class`` of label 0 and of label 1, and the classes' sizes.
 
-    Rows with a null id or label and labels of absent documents are left out. Only ids are shuffled; the
-    chosen ids, at most twice ``per_class``, are broadcast to the texts.
+    Rows with a null id or label and labels of absent documents are left out. An id counts once, however often
+    it is repeated, and gives its least text. Only ids and chosen texts are shuffled; the chosen ids, at most
+    twice ``per_class``, are broadcast to the texts.
     """
     known = (docs.select(F.col(id_column).alias("doc_id")).join(
         labels.select(F.col("doc_id"), F.col(label).cast("int").alias("label")), "doc_id")
-        .where(F.col("label").isin(0, 1)))
+        .where(F.col("label").isin(0, 1)).distinct())
     sizes = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     order = [F.xxhash64("doc_id"), "doc_id"]
     chosen = [known.where(F.col("label") == kind).orderBy(*order).limit(per_class) for kind in (0, 1)]
-    ids = F.broadcast(chosen[0].unionByName(chosen[1]).distinct())
+    ids = F.broadcast(chosen[0].unionByName(chosen[1]))
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    return texts.join(ids, "doc_id").select("doc_id", "text", "label"), sizes
+    single = texts.join(ids, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return single.select("doc_id", "text", "label"), sizes
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_column: str = "doc_id",

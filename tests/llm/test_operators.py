@@ -106,6 +106,15 @@ def test_classifiers_tell_held_out_texts_apart(spark, odd):
     assert quality_ranking.score(empty, quality_ranking.train(empty, empty)).count() == 0
 
 
+def test_repeated_rows_leave_the_labelled_sample_whole(spark):
+    rows = [(i, f"tekst {i}", i % 2) for i in range(12) for _ in range(40 if i < 8 else 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    sample, sizes = toxicity.labelled_sample(docs, docs, "toxic", 5)
+    found = sample.collect()
+    assert sizes == {0: 6, 1: 6} and len(found) == len({r.doc_id for r in found}) == 10
+    assert all(r.text == f"tekst {r.doc_id}" and r.label == r.doc_id % 2 for r in found)
+
+
 def _similar(texts):
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if (w := decontamination.words((t or "").encode())) else set()
             for t in texts]
