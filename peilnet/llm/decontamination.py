@@ -93,9 +93,9 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Iterator[list[tuple]]:
-    """The test items in blocks of bounded size, one at a time on the driver."""
+    """The distinct test items in blocks of bounded size, one at a time on the driver."""
     items = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).cast("binary").alias("text"))
-    items = items.where(F.col("text").isNotNull() & F.col("item").isNotNull())
+    items = items.where(F.col("text").isNotNull() & F.col("item").isNotNull()).distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = -(-total // BLOCK_BYTES)
     for number in range(count):

@@ -52,6 +52,12 @@ def test_passages_equal_a_search_for_every_window(spark, odd):
     assert decontamination.find_passages(odd, items.limit(0)).where("size(spans) = 0").count() == odd.count()
 
 
+def test_repeated_test_items_are_taken_once(spark):
+    items = spark.createDataFrame([(1, prose(1, 14))] * 50 + [(2, prose(2, 14))], "item_id long, text string")
+    blocks = list(decontamination._blocks(items, "item_id", "text"))
+    assert sorted(row for block in blocks for row in block) == [(1, prose(1, 14).encode()), (2, prose(2, 14).encode())]
+
+
 def test_notices_are_found_by_alignment(odd):
     known = licenses.notices(licenses.NOTICES)
     notice = licenses.NOTICES["MIT"][2]
