@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peilnet.llm import (byte_bpe, decontamination, licenses, near_duplicates, quality_ranking, quality_rules, sharding,
-                         token_files, toxicity)
+from peilnet.llm import (alignment, byte_bpe, decontamination, licenses, near_duplicates, packing, quality_ranking,
+                         quality_rules, sharding, token_files, toxicity, vector_codes)
 from peilnet.llm.storage import work_folder
 from peilnet.sources.tables import table_path
 
-END_OF_DOCUMENT = 2
+END_OF_DOCUMENT, END_OF_PACKED = 2, 1
 SHARDS = 24
 #: Labelled documents are set aside for measuring by the remainder of the checksum of their id.
 TOXIC_FOLDS, TOXIC_HELD_OUT = 4, 2
@@ -110,3 +111,32 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document its class of near duplicates and how many documents it is linked to."""
     return near_duplicates.near_duplicates(table(spark, sf_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 ids: where each piece of a document lies."""
+    packed = packing.pack(table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_PACKED)
+    piece = packed.select("sequence_id", "ids", F.explode("pieces").alias("piece"))
+    ids = F.col("ids").substr((F.col("piece.offset") * 4 + 1).cast("int"), (F.col("piece.length") * 4).cast("int"))
+    return piece.select("piece.doc_id", "piece.start", "piece.length", F.crc32(ids).alias("ids_crc32"), "piece.doc_tokens",
+                        "sequence_id", "piece.offset")
+
+
+def tokenizer_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in the corpus."""
+    index = alignment.index_alignments(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                       tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = alignment.alignments(index).select("block", "position", "doc_id", "n_a", "n_b", "n_groups", "n_links", digest)
+    scores = alignment.link_scores(index, alignment.pair_counts(index))
+    return aligned.join(scores, ["block", "position"], "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
+
+
+def vector_codes_and_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings as codes of 16 parts, with the error of each vector and of each label."""
+    codes, codebooks = vector_codes.compress(table(spark, sf_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_errors(codes).select("vec_id", "code", "error", "label_error",
+                                                        F.lit(digest).alias("codebooks_sha256"))
