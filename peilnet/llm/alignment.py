@@ -32,9 +32,10 @@ WIDE = re.compile(r"\s\s")
 #: Longer texts are cut at such a space, so that few words at a time become Python objects.
 SLICE = 1 << 20
 #: The table of words met is emptied beyond these sizes.
-MEMO_WORDS, MEMO_CHARACTERS = 500_000, 1 << 25
+MEMO_WORDS, MEMO_CHARACTERS = 300_000, 1 << 24
+TOGETHER = 500
 #: A block is closed at so many documents or so many pairs of a document and a token pair.
-BLOCK_DOCUMENTS, BLOCK_LINKS = 1 << 15, 1 << 22
+BLOCK_DOCUMENTS, BLOCK_LINKS = 1 << 15, 1 << 20
 
 INDEX_TYPES = {"block": pa.int64(), "position": pa.int32(), "doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(),
                "n_groups": pa.int64(), "n_links": pa.int64(), "groups": pa.string(),
@@ -80,35 +81,44 @@ class Words:
         return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
 
     def _add(self, new: list[str]) -> None:
-        b_ids = self.b.encode([word[1:] for word in new], num_threads=1)
-        lost = [i for i, (word, ids) in enumerate(zip(new, b_ids))
-                if b"".join([self.b_bytes[i] for i in ids]) != word.encode()]
-        for i in reversed(lost):
-            new.append(new.pop(i))
-            b_ids.pop(i)
-        n_words = len(b_ids)
-        a_ids = [x.ids for x in self.a.encode_batch_fast(new[:n_words], add_special_tokens=False)] if n_words else []
-        groups, sizes, n_pairs, pairs = self._aligned(a_ids, b_ids)
-        self.number.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
-        self.groups += groups + [""] * len(lost)
+        # Words that neither begin nor end with more white space than their first space can be encoded together.
+        apart = [word for word in new if word[-1].isspace() or word[1].isspace()]
+        usual = list(set(new).difference(apart)) if apart else new
+        kept = [part for at in range(0, len(usual), TOGETHER) for part in self._given_back(usual[at:at + TOGETHER])]
+        kept += [part for word in apart for part in self._given_back([word])]
+        words = [word for part, _ in kept for word in part]
+        lost = list(set(new).difference(words)) if len(words) < len(new) else []
+        self.number.update(zip(words + lost, range(len(self.groups), len(self.groups) + len(new))))
         self.held += sum(map(len, new))
-        self.sizes = np.concatenate([self.sizes, sizes, np.full((len(lost), 3), -1)])
-        n_pairs = np.concatenate([n_pairs, np.zeros(len(lost), np.int64)])
+        n_pairs = np.zeros(len(new), np.int64)
+        if words:
+            groups, sizes, n_pairs[:len(words)], pairs = self._aligned(words, kept)
+            self.groups += groups
+            self.sizes, self.pairs = np.concatenate([self.sizes, sizes]), np.concatenate([self.pairs, pairs])
+        self.groups += [""] * len(lost)
+        self.sizes = np.concatenate([self.sizes, np.full((len(lost), 3), -1)])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(n_pairs)])
-        self.pairs = np.concatenate([self.pairs, pairs])
 
-    def _aligned(self, a_ids: list[list[int]], b_ids: list[list[int]]
+    def _given_back(self, words: list[str]) -> list[tuple[list[str], list[int]]]:
+        """The words whose bytes the second tokenizer gives back, in parts with the ids of each part."""
+        text = "".join(words)
+        ids = self.b.encode(text[1:])
+        if b"".join(map(self.b_bytes.__getitem__, ids)) == text.encode():
+            return [(words, ids)]
+        half = len(words) // 2
+        return self._given_back(words[:half]) + self._given_back(words[half:]) if half else []
+
+    def _aligned(self, words: list[str], parts: list[tuple[list[str], list[int]]]
                  ) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-        """For words with both their ids: groups as text, sizes, how many pairs each has, and all pairs."""
-        if not a_ids:
-            return [], np.zeros((0, 3), np.int64), np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
-        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a_ids, b_ids))
-        a, b = (np.fromiter(itertools.chain.from_iterable(x), np.int64) for x in (a_ids, b_ids))
+        """For each word its groups as text, its sizes and how many pairs it has; and the pairs of all words."""
+        a_ids = [x.ids for x in self.a.encode_batch_fast(["".join(part) for part, _ in parts], add_special_tokens=False)]
+        a, b = (np.fromiter(itertools.chain.from_iterable(x), np.int64) for x in (a_ids, (ids for _, ids in parts)))
         # Words are laid end to end, so their own ends are ends of both kinds too.
         a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+        word_ends = np.cumsum(np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)))
         ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
-        last = np.searchsorted(ends, a_ends[np.cumsum(n_a) - 1]) + 1
+        last = np.searchsorted(ends, word_ends) + 1
         # In the order of the text: each group's tokens of the first kind, then those of the second.
         side = np.concatenate([2 * a_group, 2 * b_group + 1])
         order = np.argsort(side, kind="stable")
@@ -118,8 +128,8 @@ class Words:
         mark[np.searchsorted(side, 2 * last) - 1] = 3
         text = "".join([self.decimals[i] + ",|;\n"[m] for i, m in zip(ids.tolist(), mark.tolist())])
         group, pairs = linked_pairs(a, a_group, b, b_group, len(ends))
-        n_pairs = np.diff(np.searchsorted(group, last), prepend=0)
-        return text.split("\n")[:-1], np.stack([n_a, n_b, np.diff(last, prepend=0)], axis=1), n_pairs, pairs
+        sizes = [np.diff(np.searchsorted(x, word_ends, "right"), prepend=0) for x in (a_ends, b_ends, ends)]
+        return text.split("\n")[:-1], np.stack(sizes, axis=1), np.diff(np.searchsorted(group, last), prepend=0), pairs
 
 
 def linked_pairs(a: np.ndarray, a_group: np.ndarray, b: np.ndarray, b_group: np.ndarray, groups: int
