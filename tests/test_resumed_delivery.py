@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from peilnet.plans.delivery import deliver_level_additions, mark_delivered, resume_delivery, undelivered_documents
 from peilnet.plans.dossiers import closure_tasks
 from peilnet.plans.levels import level_additions
+from peilnet.sources.outbox import read_members, read_outbox
 from peilnet.sources.tables import Tables, read_table
 
 
@@ -73,3 +76,25 @@ def test_dossiers_of_removed_wells_are_closed_once(spark, sf_small):
     due = closure_tasks(tables.replaced(well_events=events, locations=locations, upload_tasks=stored)).collect()
     assert [(r.gld_bro_id, r.gmw_bro_id, r.event_date, r.sourcedocument_data) for r in due] == [
         ("D1", "GMW2", "2024-02-01", '{"eventDate":"2024-02-01"}')]
+
+
+@pytest.mark.parametrize("last_write", ["members", "outbox"])
+def test_a_stopped_run_loses_and_repeats_nothing(spark, sf_small, scratch, monkeypatch, last_write):
+    whole = deliver_level_additions(spark, sf_small, f"{scratch}/whole")
+    write = DataFrameWriter.parquet
+
+    def stop_after(writer, path, **options):
+        write(writer, path, **options)
+        if path.endswith(last_write):
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(DataFrameWriter, "parquet", stop_after)
+        deliver_level_additions(spark, sf_small, f"{scratch}/out")
+    assert read_outbox(spark, f"{scratch}/out/outbox").count() == 0
+    for _ in range(2):
+        paths = deliver_level_additions(spark, sf_small, f"{scratch}/out")
+        for read in (lambda p: read_outbox(spark, p["outbox"]).select("task_key", "step", "sourcedocument_data"),
+                     lambda p: read_members(spark, p["members"], p["outbox"])):
+            expected, found = read(whole), read(paths)
+            assert expected.count() > 0 and expected.exceptAll(found).count() == found.exceptAll(expected).count() == 0
