@@ -233,9 +233,20 @@ GAR_DDL = ("object_id_accountable_party string, quality_control_method string, g
            + ",".join(f"{n}:string" for n in FIELD_RESEARCH_TEXT)
            + f",field_measurements:array<struct<{FIELD_MEASUREMENT_DDL}>>>, "
            f"laboratory_analyses array<struct<{LAB_DDL}>>")
+PROCESS_REQUIRED = ["date", "analytical_technique", "valuation_method"]
+ANALYSIS_REQUIRED = ["parameter", "unit", "analysis_measurement_value", "quality_control_status"]
 GAR_REQUIRED = ["object_id_accountable_party", "quality_control_method", "gmw_bro_id", "tube_number", "field_research"]
 
 
+def _laboratory_errors(laboratory: Column, base: Column) -> list:
+    def process_errors(process: Column, base: Column) -> list:
+        analyses = element_errors(process.getField("analyses"), F.concat(base, F.lit("analyses")),
+                                  lambda a, p: required_fields(a, ANALYSIS_REQUIRED, p))
+        return [*required_fields(process, PROCESS_REQUIRED, base), analyses]
+
+    return [element_errors(laboratory.getField("analysis_processes"), F.concat(base, F.lit("analysis_processes")), process_errors)]
+
+
 def water_quality_documents(samples: DataFrame, field_measurements: DataFrame, analyses: DataFrame) -> DataFrame:
     """One ``GAR`` document per sample: field research with its field measurements, and laboratories with
     their analysis processes and analyses (three ordered nesting levels)."""
@@ -269,6 +280,7 @@ def water_quality_documents(samples: DataFrame, field_measurements: DataFrame, a
                                  "field_research.field_measurements",
                                  lambda m, p: required_fields(m, ["parameter", "unit", "field_measurement_value",
                                                                   "quality_control_status"], p)))
+    checks.append(element_errors(doc.getField("laboratory_analyses"), "laboratory_analyses", _laboratory_errors))
     return joined.select("sample_id", F.lit("GAR").alias("registration_type"),
                          wire_json(doc, doc_type).alias("sourcedocument_data"), errors_column(*checks).alias("errors"))
 

@@ -176,3 +176,13 @@ def run_dossier_closures(spark: SparkSession, tables_dir: str, out_dir: str) ->
     paths = {"outbox": f"{out_dir}/outbox"}
     write_outbox(spark, D.closure_tasks(Tables(spark, tables_dir)), paths["outbox"])
     return paths
+
+
+def run_document_validation(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Stored tasks whose document fits its record, and the others, with path and rule of every error."""
+    checked = T.checked_documents(Tables(spark, tables_dir).upload_tasks).cache()
+    paths = {"valid": f"{out_dir}/valid", "quarantine": f"{out_dir}/quarantine"}
+    checked.where(F.size("errors") == 0).drop("errors").write.mode("overwrite").parquet(paths["valid"])
+    checked.where(F.size("errors") > 0).write.mode("overwrite").parquet(paths["quarantine"])
+    checked.unpersist()
+    return paths

@@ -366,3 +366,16 @@ def task_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = tasks.select("uuid", "bro_domain", "registration_type", envelope_errors(tasks).alias("errors"))
     return checked.select("uuid", "bro_domain", "registration_type", (F.size("errors") == 0).alias("valid"),
                           "errors")
+
+
+def checked_documents(tasks: DataFrame) -> DataFrame:
+    """Stored tasks with the ``errors`` of their document against the record of its registration type."""
+    from peilnet.functions.recordcheck import document_errors
+    parsed = tasks.withColumn("_document", F.try_parse_json("sourcedocument_data"))
+    return parsed.withColumn("errors", document_errors("_document", "registration_type")).drop("_document")
+
+
+def validate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored document checked against its record, at every depth: what is missing, null or of a wrong type."""
+    checked = checked_documents(Tables(spark, tables_dir).upload_tasks)
+    return checked.select("uuid", "registration_type", (F.size("errors") == 0).alias("valid"), "errors")
