@@ -18,7 +18,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default="local[*]")
     sub = parser.add_subparsers(dest="job", required=True)
     for name in ("deliver-levels", "register-wells", "move-wells", "replace-wells", "merge-dossiers",
-                 "start-dossiers", "rebuild-wells", "validate-tubes", "backfill-locations"):
+                 "start-dossiers", "rebuild-wells", "validate-tubes", "validate-documents", "replace-levels", "update-wells",
+                 "backfill-locations"):
         job = sub.add_parser(name)
         job.add_argument("tables_dir")
         job.add_argument("out_dir")
@@ -44,8 +45,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.job == "report":
-        from peilnet.plans import documents, dossiers, levels, reconcile, tasks, wells
-        for module in (levels, tasks, wells, dossiers, documents, reconcile, delivery):
+        from peilnet.plans import corrections, documents, dossiers, levels, reconcile, tasks, wells
+        for module in (levels, corrections, tasks, wells, dossiers, documents, reconcile, delivery):
             if hasattr(module, args.name):
                 getattr(module, args.name)(spark, args.tables_dir).write.mode("overwrite").parquet(args.out_dir)
                 break
@@ -81,6 +82,12 @@ def main(argv: list[str] | None = None) -> None:
         written = runs.run_assembled_wells(spark, args.tables_dir, args.out_dir)
     elif args.job == "validate-tubes":
         written = runs.run_tube_validation(spark, args.tables_dir, args.out_dir)
+    elif args.job == "validate-documents":
+        written = runs.run_document_validation(spark, args.tables_dir, args.out_dir)
+    elif args.job == "replace-levels":
+        written = runs.run_replacements(spark, args.tables_dir, args.out_dir)
+    elif args.job == "update-wells":
+        written = runs.run_current_wells(spark, args.tables_dir, args.out_dir)
     else:
         written = {"locations": runs.run_backfill(spark, args.tables_dir, f"{args.out_dir}/locations")}
     for name, path in written.items():

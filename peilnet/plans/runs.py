@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peilnet.functions.jsondoc import patch_document, stable_key, wire_json
+from peilnet.plans import corrections as C
 from peilnet.plans import dossiers as D
 from peilnet.plans import tasks as T
 from peilnet.plans import wells as P
 from peilnet.schemas import ddl_type
-from peilnet.sources.outbox import write_outbox
+from peilnet.session import materialize
+from peilnet.sources.outbox import read_members, write_outbox
 from peilnet.sources.snapshots import DELETE, PATCH, apply_changes, change_set
 from peilnet.sources.tables import SHEET_WRITE, Tables
 
@@ -186,3 +188,26 @@ def run_document_validation(spark: SparkSession, tables_dir: str, out_dir: str)
     checked.where(F.size("errors") > 0).write.mode("overwrite").parquet(paths["quarantine"])
     checked.unpersist()
     return paths
+
+
+def run_replacements(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Replace tasks for corrected level additions to the outbox, with the measurement versions they carry.
+
+    What earlier runs into ``out_dir`` have sent counts as carried, so a second run adds nothing.
+    """
+    tables = Tables(spark, tables_dir)
+    paths = {"outbox": f"{out_dir}/outbox", "members": f"{out_dir}/members"}
+    sent = read_members(spark, paths["members"], paths["outbox"])
+    members = tables.delivery_members if sent is None else tables.delivery_members.unionByName(sent)
+    tasks = materialize(C.replacement_additions(tables, members))
+    carried = tasks.select("task_key", F.explode("members").alias("m")).select("task_key", "m.*")
+    write_outbox(spark, tasks, paths["outbox"], carried, paths["members"])
+    return paths
+
+
+def run_current_wells(spark: SparkSession, tables_dir: str, out_dir: str, as_of: str = C.AS_OF) -> dict[str, str]:
+    """The present state of registered wells and tubes; events of unknown wells go to the quarantine."""
+    paths = {"state": f"{out_dir}/state", "quarantine": f"{out_dir}/quarantine"}
+    C.current_well_state(spark, tables_dir, as_of).write.mode("overwrite").parquet(paths["state"])
+    C.events_of_unknown_wells(Tables(spark, tables_dir)).write.mode("overwrite").parquet(paths["quarantine"])
+    return paths
