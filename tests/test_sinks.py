@@ -112,6 +112,21 @@ def test_sheet_exports_map_headers_and_reject_files_without_keys(spark, scratch)
     assert sheet_column_name("Nieuwe Kolom (meters)") == "nieuwe_kolom_m"
 
 
+def test_exports_with_equal_headers_are_one_scan(spark, scratch):
+    # made-up exports: two kinds of headers in turn, names with a space, one file without lines
+    for file in range(1000):
+        with open(f"{scratch}/sheet {file:04d}.csv", "w") as handle:
+            handle.write("Filternummer,Putnaam\n" if file % 2 else "Putnaam,Lijm,Filternummer\n")
+            for row in range(file % 4):
+                handle.write(f"{row},put{file}\n" if file % 2 else f'put{file},"a, b",{row}\n')
+    open(f"{scratch}/sheet 9999.csv", "w").close()
+    rows, rejected = scan_sheet_files(spark, scratch)
+    got = [(r.row_ord, r.putnaam, r.filternummer, r.lijm) for r in rows.orderBy("row_ord").collect()]
+    expected = [(f"put{file}", row, None if file % 2 else "a, b") for file in range(1000) for row in range(file % 4)]
+    assert got == [(at, *row) for at, row in enumerate(expected)] and rejected == []
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Relation") <= 4
+
+
 def test_bulk_bundles_pair_files_with_the_metadata_of_their_domain(spark, sf_small, scratch):
     for name in ("locations", "timeseries", "measurements"):
         os.symlink(f"{sf_small}/{name}.parquet", f"{scratch}/{name}.parquet")
