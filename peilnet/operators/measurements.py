@@ -9,8 +9,6 @@ from peilnet.functions.quality import censor_reason, censoring_limit, quality_st
 from peilnet.functions.timetext import OPEN_END, lenient_utc, local_time_text, strict_utc
 
 DEFAULT_CHUNK_SIZE = 7000
-# Rows one task numbers in a single sort when a (series, procedure) is cut into chunks. A hot series is
-# split into time buckets of about this many rows, so no window partition grows with the data.
 
 PROCEDURE_DDL = ("array<struct<start:string,eind:string,observationtype:string,processreference:string,"
                  "evaluationprocedure:string,measurementinstrumenttype:string,"

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peilnet.session import materialize
 from peilnet.sources.tables import SHEET_WRITE
 
 BUNDLE_KEY = "bundle_key"
@@ -18,8 +19,9 @@ BUNDLE_KEY = "bundle_key"
 
 def write_bundle_files(rows: DataFrame, key: Column, folder: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Write the rows of every key to ``folder/bundle_key=<key>/`` as CSV with a header; returns counts."""
-    keyed = rows.withColumn(BUNDLE_KEY, key)
-    counts = keyed.groupBy(BUNDLE_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    # The rows are computed once; counts, files and the manifest all start from what was kept of them.
+    keyed = materialize(rows.withColumn(BUNDLE_KEY, key))
+    counts = materialize(keyed.groupBy(BUNDLE_KEY).agg(F.count(F.lit(1)).alias("rows")))
     spreads = counts.select(BUNDLE_KEY, F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_file)))
                             .cast("long").alias("_spread"))
     salted = keyed.join(spreads, BUNDLE_KEY).withColumn(
