@@ -24,9 +24,10 @@ MIN_COVERAGE = 0.8
 
 KEY = re.compile(r"\[\[(.*?)\]\]", re.DOTALL)
 
-# The kinds and versions of two families whose notices differ in nothing else.
-GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
-       ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+# The kinds, versions and dates of two families whose notices differ in nothing else.
+GNU = [("GPL-2.0", "General", "2", "June 1991"), ("GPL-3.0", "General", "3", "29 June 2007"),
+       ("LGPL-2.0", "Library General", "2", "June 1991"), ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+       ("LGPL-3.0", "Lesser General", "3", "29 June 2007"), ("AGPL-3.0", "Affero General", "3", "19 November 2007")]
 CREATIVE_COMMONS = [
     ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
@@ -50,6 +51,7 @@ BSD_NAMES = (
 NOTICES = {
     "LicenseRef-All-Rights-Reserved": ["[[All rights reserved]]."],
     "Apache-2.0": [
+        "[[Apache License Version 2.0]], January 2004",
         "Licensed under the [[Apache License]], [[Version 2]].0.",
         'Licensed under the [[Apache License]], [[Version 2]].0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at "
@@ -71,12 +73,20 @@ NOTICES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and [[this permission notice appear in all copies]]."],
     "BSD": ["Licensed under the [[BSD License]].", BSD_OPENING],
-    "BSD-2-Clause": ["Licensed under the [[BSD 2-Clause]] License.", BSD_OPENING + BSD_BINARY],
-    "BSD-3-Clause": ["Licensed under the [[BSD 3-Clause]] License.", BSD_OPENING + BSD_BINARY + BSD_NAMES],
+    "BSD-2-Clause": ["Licensed under the [[BSD 2-Clause]] License.", "[[2-Clause BSD]] License", BSD_OPENING + BSD_BINARY],
+    "BSD-3-Clause": ["Licensed under the [[BSD 3-Clause]] License.", "[[3-Clause BSD]] License",
+                     BSD_OPENING + BSD_BINARY + BSD_NAMES],
     "BSD-4-Clause": [BSD_OPENING + BSD_BINARY + BSD_ADVERTISING + BSD_NAMES],
     "MPL-2.0": [
         "Licensed under the [[Mozilla Public License]], version [[2.0]].",
         "This Source Code Form is subject to the terms of the [[Mozilla Public License]], v. [[2.0]]."],
+    "BSL-1.0": [
+        "Distributed under the [[Boost Software License]], [[Version 1.0]].",
+        "[[Boost Software License]] - [[Version 1.0]] - August 17th, 2003"],
+    "Unlicense": [
+        "Licensed under the [[Unlicense]].",
+        "This is [[free and unencumbered software]] released into the public domain."],
+    "MIT-0": ["Licensed under the [[MIT No Attribution]] License."],
     "CC0-1.0": [
         "Licensed under [[CC0]] 1.0.",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
@@ -86,21 +96,32 @@ NOTICES = {
         f"This work is licensed under the [[GNU {kind} Public License]], [[version {version}]].",
         f"Licensed under the [[GNU {kind} Public License]], [[version {version}]].",
         f"Licensed under the [[GNU {kind} Public License v{version}]].",
-        f"Licensed under the [[{name.split('-')[0]}v{version}]].",
+        f"Licensed under [[{name.split('-')[0]}v{version}]].",
+        f"[[GNU {kind} Public License Version {version}]], {date}",
         f"This program is free software: you can redistribute it and/or modify it under the terms of the [[GNU {kind} "
         f"Public License]] as published by the Free Software Foundation, either [[version {version}]] of the License, "
         "or (at your option) any later version.",
         f"This program is free software: you can redistribute it and/or modify it under the terms of the [[GNU {kind} "
         f"Public License]] [[version {version}]] as published by the Free Software Foundation."]
-    for name, kind, version in GNU
+    for name, kind, version, date in GNU
 } | {
-    name.split("-")[0]: [f"Licensed under the [[GNU {kind} Public License]]."] for name, kind, _ in GNU
+    name.split("-")[0]: [f"Licensed under the [[GNU {kind} Public License]]."] for name, kind, *_ in GNU
 } | {
     f"CC-{short}-{version}": [
         f"Licensed under [[CC {short} {version}]].",
         f"This work is licensed under a Creative Commons [[{long} {version}]] {scope} License."]
     for short, long in CREATIVE_COMMONS for version, scope in (("3.0", "Unported"), ("4.0", "International"))
+} | {
+    f"EPL-{version}": [
+        f"Licensed under the [[Eclipse Public License]], version [[{version}]].",
+        f"[[Eclipse Public License]] - v [[{version}]]",
+        f"This program and the accompanying materials are made available under the terms of the [[Eclipse Public License]] "
+        f"v. [[{version}]]"]
+    for version in ("1.0", "2.0")
 }
+FAMILIES = {"LicenseRef-All-Rights-Reserved", "BSD", "GPL", "LGPL", "AGPL"}
+for _name in NOTICES.keys() - FAMILIES:
+    NOTICES[_name].append(f"[[SPDX-License-Identifier: {_name}]]")
 
 
 @dataclass(frozen=True)

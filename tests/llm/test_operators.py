@@ -88,8 +88,23 @@ def test_every_notice_is_found(spark):
     ("This work is licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
     ("Licensed under the Apache License, Version 1.1", []),
     ("Licensed under CC BY-NC-SA 4.0", ["CC-BY-NC-SA-4.0"]),
-    ("Licensed under CC BY-SA 2.5", [])])
+    ("Licensed under CC BY-SA 2.5", []),
+    ("SPDX-License-Identifier: MIT", ["MIT"]), ("SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+    ("// SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"]), ("SPDX-License-Identifier: Apache-1.1", []),
+    ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]), ("SPDX-License-Identifier: CC-BY-SA-4.0", ["CC-BY-SA-4.0"]),
+    ("Apache License\n Version 2.0, January 2004", ["Apache-2.0"]), ("Apache License Version 1.1, January 2000", []),
+    ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", ["GPL-3.0"]),
+    ("GNU GENERAL PUBLIC LICENSE Version 2, June 1991", ["GPL-2.0"]),
+    ("GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", ["LGPL-2.1"]),
+    ("Licensed under GPLv3", ["GPL-3.0"]), ("Licensed under the GPLv2", ["GPL-2.0"]),
+    ("3-clause BSD license", ["BSD-3-Clause"]), ("under the 2-Clause BSD License", ["BSD-2-Clause"]),
+    ("Eclipse Public License - v 2.0", ["EPL-2.0"]), ("made available under the terms of the Eclipse Public License 3.0", []),
+    ("Distributed under the Boost Software License, Version 1.0. (See accompanying file)", ["BSL-1.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("free software released into the public domain", [])])
 def test_notices_keep_the_name_and_version(text, license):
+    inside = f"{prose(6, 40)}\n{text}\n{prose(7, 40)}".encode()
+    assert [n for n, *_ in licenses.scan(inside, licenses.notices(licenses.NOTICES))] == license
     assert [n for n, *_ in licenses.scan(text.encode(), licenses.notices(licenses.NOTICES))] == license
 
 
