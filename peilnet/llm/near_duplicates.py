@@ -5,8 +5,9 @@ MinHash signatures agrees. Each meeting pair is then compared a few hash values
 posterior probability that its Jaccard similarity reaches the threshold falls below a tolerance. What survives
 ties nodes into small neighbourhoods, in which the similarity of the pairs still standing is computed exactly.
 
-Meetings and neighbourhoods of any size are cut into tiles of two blocks of nodes, so no task holds a whole
-group; a tile returns at most one row per node, never its pairs.
+Meetings and neighbourhoods of any size are cut into tiles of two blocks, so no task holds a whole group. A node goes
+to as many tiles as its group has blocks; blocks hold many nodes, so few groups have more than one. A tile returns at
+most one row per node, never its pairs.
 """
 
 from __future__ import annotations
@@ -32,7 +33,13 @@ HASHES = BANDS * ROWS
 #: Pairs are dropped when the chance that they reach the threshold is below this; looked at after each step.
 TOLERANCE, STEP = 1e-6, 16
 SKETCH = 64
-BLOCK = 256
+#: Nodes in a block of a meeting (136 bytes each), and bytes of text in a block of a neighbourhood.
+MEETING_BLOCK, TEXT_BLOCK = 1 << 14, 1 << 23
+#: So many rows of a tile at a time are compared with so many others.
+ROWS_AT_ONCE = 256
+PAIRS_AT_ONCE = 1 << 18
+#: Tiles of up to so many rows are compared side by side, pair by pair.
+SMALL_TILE = 16
 FILTER_BITS = 1 << 25
 
 # Letters a-z, digits and everything beyond ASCII make words; A-Z count as a-z.
@@ -90,6 +97,33 @@ def surviving(values: np.ndarray, one: np.ndarray, other: np.ndarray, threshold:
     return one, other
 
 
+def tied_rows(values: np.ndarray, threshold: float) -> np.ndarray:
+    """For each row of ``values`` a row that a chain of surviving pairs ties it to, the same one along the whole chain.
+
+    Rows are first gathered around representatives: each takes what survives of the rows that are left. After that, only
+    rows that are not tied yet are compared, so a large group of near copies takes few comparisons.
+    """
+    label, left, gathered = np.arange(len(values)), np.arange(len(values)), []
+    while len(left):
+        _, near = surviving(values, np.full(len(left) - 1, left[0]), left[1:], threshold)
+        label[near] = left[0]
+        if len(near):
+            gathered.append(np.concatenate([left[:1], near]))
+        left = np.setdiff1d(left[1:], near, assume_unique=True)
+    done = np.zeros(len(values), bool)
+    for group in gathered:
+        done[group] = True
+        while len(group):
+            others = np.flatnonzero(~done & (label != label[group[0]]))
+            if not len(others):
+                break
+            part, group_left = np.split(group, [max(1, PAIRS_AT_ONCE // len(others))])
+            _, near = surviving(values, np.repeat(part, len(others)), np.tile(others, len(part)), threshold)
+            label[np.isin(label, label[near])] = label[group[0]]
+            group = group_left
+    return label
+
+
 def linked(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each of ``size`` rows the first row that it is tied to through any chain of pairs."""
     label = np.arange(size)
@@ -146,7 +180,7 @@ def _document() -> Column:
 
 
 def fingerprints(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Per row: doc_id, text_key, node (equal for equal shingle sets) and signature (null without words)."""
+    """Per row: doc_id, text_key, length in bytes, node (equal for equal shingle sets) and signature (null without words)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, signatures = [], []
@@ -155,18 +189,18 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str) -> DataFrame
                     nodes.append(int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(),
                                                 "little", signed=True) if len(shingles) else None)
                     signatures.append(signature(shingles).tobytes() if len(shingles) else None)
-            yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array(nodes, pa.int64()),
-                                   pa.array(signatures, pa.binary())], names=["doc_id", "text_key", "node", "signature"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), batch.column("length"), pa.array(nodes, pa.int64()),
+                                   pa.array(signatures, pa.binary())], names=["doc_id", "text_key", "length", "node", "signature"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(F.col(text_column)).alias("text_key"),
-                       F.col(text_column).alias("text")).mapInArrow(
-        run, f"doc_id {kind}, text_key long, node long, signature binary")
+                       F.octet_length(text_column).cast("long").alias("length"), F.col(text_column).alias("text")).mapInArrow(
+        run, f"doc_id {kind}, text_key long, length long, node long, signature binary")
 
 
 def _tiles(rows: DataFrame, group: str, size: Column) -> DataFrame:
     """Rows with ``tile``: every two blocks of a group meet in one tile, a small group is one."""
-    blocks = F.ceil(size / BLOCK)
+    blocks = F.ceil(size / MEETING_BLOCK)
     block = F.pmod(F.xxhash64("node", F.lit("block")), blocks)
     other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
     spread = rows.select("*", block.alias("_block"), other.alias("_other"))
@@ -186,13 +220,17 @@ def neighbours(nodes: DataFrame, threshold: float) -> DataFrame:
         for table in whole_groups(batches, "tile"):
             tile, node = table["tile"].to_numpy(), table["node"].to_numpy()
             values = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(len(node), -1)
+            cuts = np.flatnonzero(np.diff(tile, prepend=tile[0] - 1, append=tile[-1] + 1))
+            sizes = np.diff(cuts)
+            small = np.flatnonzero(np.repeat(sizes <= SMALL_TILE, sizes))
             found = [(np.zeros(0, np.int64),) * 2]
-            for apart in range(1, len(node)):
-                one = np.flatnonzero(tile[apart:] == tile[:-apart])
-                if not len(one):
-                    break
-                found.append(surviving(values, one, one + apart, threshold))
+            for apart in range(1, SMALL_TILE):
+                one = np.flatnonzero(tile[small[apart:]] == tile[small[:-apart]])
+                found.append(surviving(values, small[one], small[one + apart], threshold))
             first = linked(len(node), *(np.concatenate(x) for x in zip(*found)))
+            for at, size in zip(cuts, sizes):
+                if size > SMALL_TILE:
+                    first[at:at + size] = at + tied_rows(values[at:at + size], threshold)
             tied = np.flatnonzero(node[first] != node)
             ties = np.unique(np.stack([node[tied], node[first[tied]]]), axis=1)
             yield pa.record_batch([pa.array(x) for x in ties], names=["node", "other"])
@@ -246,10 +284,19 @@ def similar(sets: list[np.ndarray], one: np.ndarray, other: np.ndarray, threshol
     return both >= threshold * (sizes[one] + sizes[other] - both) - 1e-9
 
 
+def runs_of_pairs(size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of ``size`` rows, those of two runs of rows at a time."""
+    for first in range(0, size, ROWS_AT_ONCE):
+        for second in range(first, size, ROWS_AT_ONCE):
+            one, other = (x.ravel() for x in np.meshgrid(np.arange(first, min(first + ROWS_AT_ONCE, size)),
+                                                         np.arange(second, min(second + ROWS_AT_ONCE, size)), indexing="ij"))
+            yield one[one < other], other[one < other]
+
+
 def exact_links(texts: DataFrame, threshold: float) -> DataFrame:
     """Ties (node, other) of exactly verified pairs, and ``links``: documents newly linked to the node.
 
-    ``texts`` has node, component, size, copies, signature and text. Pairs within one block meet in several
+    ``texts`` has node, component, size (bytes of all its texts), copies, signature and text. Pairs within one block meet in several
     tiles; only the block's own tile counts them.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,25 +309,30 @@ def exact_links(texts: DataFrame, threshold: float) -> DataFrame:
                 node, at = np.unique(part["node"].to_numpy(), return_index=True)
                 part = part.take(pa.array(at))
                 block, own = part["block"].to_numpy(), part["own"].to_numpy()
-                one, other = np.triu_indices(len(node), 1)
-                counted = own[one] | (block[one] != block[other])
                 values = np.frombuffer(b"".join(part["signature"].to_pylist()), np.uint16).reshape(len(node), -1)
-                one, other = surviving(values, one[counted], other[counted], threshold)
-                if not len(one):
-                    continue
-                sets = [s for texts in chunks(part["text"].cast(pa.binary()).to_pylist()) for s in shingle_sets(texts)]
-                held = similar(sets, one, other, threshold)
-                one, other = one[held], other[held]
-                copies = part["copies"].to_numpy()
-                links = np.bincount(one, copies[other], len(node)) + np.bincount(other, copies[one], len(node))
-                label = linked(len(node), one, other)
-                used = np.flatnonzero(links)
-                rows.append((node[used], node[label[used]], links[used].astype(np.int64)))
+                copies, links = part["copies"].to_numpy(), np.zeros(len(node), np.int64)
+                sets, ties = None, []
+                for one, other in runs_of_pairs(len(node)):
+                    counted = own[one] | (block[one] != block[other])
+                    one, other = surviving(values, one[counted], other[counted], threshold)
+                    if not len(one):
+                        continue
+                    sets = sets or [s for texts in chunks(part["text"].cast(pa.binary()).to_pylist()) for s in shingle_sets(texts)]
+                    used, at = np.unique(np.concatenate([one, other]), return_inverse=True)
+                    held = similar([sets[i] for i in used], at[:len(one)], at[len(one):], threshold)
+                    one, other = one[held], other[held]
+                    np.add.at(links, one, copies[other])
+                    np.add.at(links, other, copies[one])
+                    ties.append((one, other))
+                if ties:
+                    label = linked(len(node), *(np.concatenate(x) for x in zip(*ties)))
+                    used = np.flatnonzero(links)
+                    rows.append((node[used], node[label[used]], links[used]))
             if rows:
                 yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*rows)],
                                       names=["node", "other", "links"])
 
-    blocks = F.ceil(F.col("size") / BLOCK)
+    blocks = F.ceil(F.col("size") / TEXT_BLOCK)
     block = F.pmod(F.xxhash64("node", F.lit("block")), blocks)
     spread = texts.select("*", block.alias("block"),
                           F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("with"))
@@ -301,11 +353,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     prints = stored(fingerprints(docs, id_column, text_column), "fingerprints")
     nodes = stored(prints.where("node is not null").groupBy("node").agg(
-        F.min(_document()).alias("source"), F.count("*").alias("copies"),
+        F.min(_document()).alias("source"), F.count("*").alias("copies"), F.max("length").alias("length"),
         F.first("signature").alias("signature")), "nodes")
     near = components(neighbours(nodes, threshold))
-    sizes = near.groupBy("component").agg(F.count("*").alias("size"))
-    chosen = stored(nodes.join(near, "node").join(sizes, "component").select(
+    gathered = nodes.join(near, "node")
+    sizes = gathered.groupBy("component").agg(F.sum("length").alias("size"))
+    chosen = stored(gathered.join(sizes, "component").select(
         "source.doc_id", "source.text_key", "node", "component", "size", "copies", "signature"), "neighbourhoods")
     texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(F.col(text_column)).alias("text_key"),
                         F.col(text_column).alias("text"))

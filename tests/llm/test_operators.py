@@ -143,7 +143,11 @@ def _similar(texts):
 
 
 def test_near_duplicates_equal_all_pairs(spark, odd, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 4)  # so small groups already span several tiles
+    # so that small groups already span several tiles
+    monkeypatch.setattr(near_duplicates, "MEETING_BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "TEXT_BLOCK", 2000)
+    monkeypatch.setattr(near_duplicates, "ROWS_AT_ONCE", 3)
+    monkeypatch.setattr(near_duplicates, "SMALL_TILE", 3)
     texts = [prose(i, 120) for i in range(12)] + [None, "", "kort", "kort", "Kort!"]
     pick = random.Random(5)
     for i in range(25):  # near copies of text 0 and 1 with one to four changed words
@@ -164,6 +168,17 @@ def test_near_duplicates_equal_all_pairs(spark, odd, monkeypatch):
     assert near_duplicates.near_duplicates(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("changed", [0.02, 0.1, 0.2])
+def test_rows_are_tied_as_by_all_pairs(changed):
+    rng = np.random.default_rng(int(100 * changed))
+    heads = rng.integers(0, 1 << 16, (4, 64), dtype=np.uint16)
+    values = heads[rng.integers(0, 4, 150)]
+    values = np.where(rng.random(values.shape) < changed, rng.integers(0, 1 << 16, values.shape, dtype=np.uint16), values)
+    pairs = near_duplicates.surviving(values, *np.triu_indices(150, 1), 0.8)
+    expected, found = near_duplicates.linked(150, *pairs), near_duplicates.tied_rows(values, 0.8)
+    assert ((expected[:, None] == expected) == (found[:, None] == found)).all()
+
+
 def test_near_duplicates_of_texts_without_an_id(spark):
     one, other = prose(1, 120), prose(2, 120)
     rows = [(None, one), (4, one), (5, one + " anders"), (None, other), (6, other + " anders"), (None, other)]
