@@ -30,12 +30,12 @@ from peilnet.llm.storage import small_batches, stored
 CUT = re.compile(r"(?<=\S)(?= \S)")
 WIDE = re.compile(r"\s\s")
 #: Longer texts are cut at such a space, so that few words at a time become Python objects.
-SLICE = 1 << 20
+SLICE = 1 << 18
 #: The table of words met is emptied beyond these sizes.
-MEMO_WORDS, MEMO_CHARACTERS = 300_000, 1 << 24
+MEMO_WORDS, MEMO_CHARACTERS = 100_000, 1 << 23
 TOGETHER = 500
 #: A block is closed at so many documents or so many pairs of a document and a token pair.
-BLOCK_DOCUMENTS, BLOCK_LINKS = 1 << 15, 1 << 20
+BLOCK_DOCUMENTS, BLOCK_LINKS = 1 << 15, 1 << 19
 
 INDEX_TYPES = {"block": pa.int64(), "position": pa.int32(), "doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(),
                "n_groups": pa.int64(), "n_links": pa.int64(), "groups": pa.string(),
@@ -194,7 +194,7 @@ class Document:
 
 
 def align_texts(table: Words, texts: list[str | None]) -> list[Document]:
-    """Align texts, about a megabyte at a time."""
+    """Align texts, about ``SLICE`` characters at a time."""
     found = [Document() for _ in texts]
     parts = ((document, part) for document, text in zip(found, texts) if text for part in slices(" " + text))
     held, size = [], 0
@@ -255,7 +255,7 @@ def index_alignments(docs: DataFrame, byte_level: str, pieces: str, id_column: s
     model (B), both on the machine that plans the job. Every text is encoded with a space before it. ``alignments``,
     ``pair_counts`` and ``link_scores`` read the table. Null and empty texts, and texts that a tokenizer does not
     give back byte for byte, have no tokens. Repeated rows and rows with null ids are documents of their own. Other
-    columns are not read. A worker holds one block, and the words of a megabyte of text, at a time.
+    columns are not read. A worker holds one block, and the words of ``SLICE`` characters, at a time.
     """
     with open(byte_level, encoding="utf-8") as a, open(pieces, "rb") as b:
         definitions = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
