@@ -147,8 +147,8 @@ def linked_pairs(a: np.ndarray, a_group: np.ndarray, b: np.ndarray, b_group: np.
 
 
 def words_of(text: str) -> list[str]:
-    """A text that begins with a space, cut before each single space."""
-    if WIDE.search(text):
+    """A text that begins with a space, cut before each single space; a space at its end stays with the last word."""
+    if text.endswith(" ") or WIDE.search(text):
         return CUT.split(text)
     return [" " + word for word in text.split(" ")[1:]]
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from peilnet.llm import alignment, queries
 
-TEXTS = ["the water level rises, the water level falls", "the the the the", "  two  spaces \n\n and\tmore", "漢字 é😀 end",
+TEXTS = ["the water level rises, the water level falls", "ends with a space ", "x ", "the the the the", "  two  spaces \n\n and\tmore", "漢字 é😀 end",
          "a▁b is not given back", None, "", " ", "x" * 300, "-" * 100 + " <|endoftext|> </s>", "the water level rises, the water level falls"]
 
 
