@@ -78,10 +78,13 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents dealt to shards of near-equal bytes."""
-    placed = sharding.assign_shards(table(spark, sf_dir, "documents"), SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"))
+    """All documents written to shards of near-equal bytes, and what each shard holds, read back."""
+    folder = sharding.write_shards(table(spark, sf_dir, "documents"), SHARDS, work_folder(spark, "shards"))
+    text = F.coalesce("text", F.lit(""))
+    return sharding.read_shards(spark, folder).select(
+        "doc_id", (F.octet_length(text) + sharding.OVERHEAD_BYTES).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
 
 
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -20,8 +20,8 @@ BITS = 10
 #: A border may miss its place by this share of a shard. Copies of one text are parted only if keeping them
 #: together would miss it by more, and by more than half the largest text.
 TOLERANCE = 0.005
-#: Rows are numbered in parts of about this many.
-PART_ROWS = 500_000
+#: Rows are numbered in parts of about so many bytes at most.
+PART_BYTES = 1 << 28
 OVERHEAD_BYTES = 8
 
 
@@ -118,7 +118,7 @@ def shard_of(borders: list[Border]) -> Column:
 
 
 def assign_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document: its id, size, text_crc32, shard (from 0) and slot (gapless from 0 within its shard).
+    """Per document: its id, text, size, text_crc32, shard (from 0) and slot (gapless from 0 within its shard).
 
     The size is the text's UTF-8 bytes plus 8; a null text counts as empty. Shards hold near-equal bytes and
     copies of a text stay in one shard unless they outweigh the tolerance. Equal rows each get a slot; an
@@ -126,16 +126,32 @@ def assign_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_
     numbering splits every shard into parts, so no task holds a whole shard.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    keys = stored(docs.select(
-        F.col(id_column).alias("doc_id"), (F.octet_length(text) + OVERHEAD_BYTES).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_key"),
-        F.xxhash64(F.col(id_column)).alias("id_key")), "shard-keys")
-    parts = 16 + keys.count() // (PART_ROWS * shards)
-    placed = keys.withColumn("shard", shard_of(find_borders(keys, shards))).withColumn(
-        "part", F.pmod("id_key", F.lit(parts)))
+    rows = docs.select(
+        F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
+        (F.octet_length(text) + OVERHEAD_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_key"), F.xxhash64(F.col(id_column)).alias("id_key"))
+    keys = stored(rows.select("size", "text_key", "id_key"), "shard-keys")
+    parts = 16 + (keys.agg(F.sum("size")).first()[0] or 0) // (PART_BYTES * shards)
+    shard, part = shard_of(find_borders(keys, shards)), F.pmod("id_key", F.lit(parts))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy("shard", "part").agg(F.count("*").alias("rows")).select(
+    offsets = keys.groupBy(shard.alias("shard"), part.alias("part")).agg(F.count("*").alias("rows")).select(
         "shard", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
     order = Window.partitionBy("shard", "part").orderBy("text_key", "id_key", "doc_id")
-    return (placed.withColumn("place", F.row_number().over(order)).join(offsets, ["shard", "part"])
-            .select("doc_id", "size", "text_crc32", "shard", (F.col("offset") + F.col("place") - 1).alias("slot")))
+    placed = rows.withColumn("shard", shard).withColumn("part", part).withColumn("place", F.row_number().over(order))
+    return placed.join(F.broadcast(offsets), ["shard", "part"]).select(
+        "doc_id", "text", "size", "text_crc32", "shard", (F.col("offset") + F.col("place") - 1).alias("slot"))
+
+
+def write_shards(docs: DataFrame, shards: int, folder: str, id_column: str = "doc_id", text_column: str = "text") -> str:
+    """Write every document into its shard: Parquet files of doc_id, text and slot below ``folder/shard=N``.
+
+    The folder must not exist yet. ``read_shards`` reads it.
+    """
+    assign_shards(docs, shards, id_column, text_column).select("doc_id", "text", "slot", "shard").write.partitionBy(
+        "shard").parquet(folder)
+    return folder
+
+
+def read_shards(spark: SparkSession, folder: str, id_type: str = "long") -> DataFrame:
+    """The documents in the shards of a folder: doc_id, text, slot and shard."""
+    return spark.read.schema(f"doc_id {id_type}, text string, slot long, shard int").parquet(folder)

@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -185,6 +186,13 @@ def test_shards_are_even_and_gapless(spark, odd):
     assert sharding.assign_shards(odd.limit(0), 3).count() == 0
 
 
+def test_shards_hold_the_whole_documents(spark, odd, tmp_path):
+    held = sharding.read_shards(spark, sharding.write_shards(odd, 3, str(tmp_path / "shards")))
+    assert Counter((r.doc_id, r.text) for r in held.collect()) == Counter((r.doc_id, r.text) for r in odd.collect())
+    slots = sorted((r.shard, r.slot) for r in held.collect())
+    assert slots == [(shard, at) for shard, n in sorted(Counter(s for s, _ in slots).items()) for at in range(n)]
+
+
 def test_quality_counts_equal_plain_counting(spark, odd):
     texts = [prose(1, 30), "a b\na b\n\n a b\na b", prose(2, 30) + "\n" + prose(2, 30), "#$ <x>\x0b é漢", None, ""]
     found = quality_rules.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
