@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from peilnet.operators import measurements as M
 from peilnet.plans import levels as L
 from peilnet.sources.tables import Tables
 
@@ -74,3 +75,16 @@ def test_censored_measurements_go_out_only_when_asked(spark, sf_small):
         if r.p.censor_reason == "onbekend":
             assert r.p.censoring_limitvalue is None
     assert kept_pairs.count() == plain_pairs.count() + len(censored)
+
+
+def test_large_tables_are_dealt_out_in_parts_of_one_size(spark, monkeypatch):
+    monkeypatch.setattr(M, "PART_ROWS", 100)
+    kept = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for parts in (kept + 5, 3 * kept):
+        rows = spark.range(parts * 100 - 50).select(
+            (F.col("id") / 2).cast("long").alias("measurement_id"), F.col("id").cast("string").alias("last_modified"),
+            F.lit(None).cast("timestamp_ntz").alias("landed_at"))
+        newest = M.current_versions(rows)
+        used = newest.select(F.spark_partition_id().alias("part"), "measurement_id")
+        assert used.agg(F.count_distinct("measurement_id"), F.count("*")).first()[:] == (parts * 50 - 25,) * 2
+        assert used.select("part").distinct().count() > kept
