@@ -3,10 +3,14 @@
 Each pair of a good and a poor document says which should rank higher. The Bradley-Terry model gives the odds
 of a preference as the difference of two scores, so logistic loss on differences of features learns the
 scores. A quantile of the training scores then sets the threshold between good and poor.
+
+Every labelled text is learned from: tasks fit blocks of texts, dealt out by a hash of their ids, and the mean of all
+blocks' weights is the model. Its scale and its threshold come from all labelled texts.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,10 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peilnet.llm.quality_rules import Texts, chunks
-from peilnet.llm.toxicity import labelled_sample
-
-#: At most so many labelled texts of each class are fitted on, chosen by a hash of their ids.
-SAMPLE_PER_CLASS = 5000
+from peilnet.llm.storage import small_batches, stored
+from peilnet.llm.toxicity import labelled_texts
+
+#: So many texts are fitted at a time, which bounds a task's memory.
+BLOCK = 50_000
+#: A task fits about so many texts at least.
+TASK_TEXTS = 10_000
+#: Preferences in a block: every text is in one at least.
 PAIRS = 100_000
 THRESHOLD = 0.3
 
@@ -50,39 +58,35 @@ class Ranking:
     cut: float = 0.0
     width: float = 1.0
 
+    def scaled(self, rows: np.ndarray) -> np.ndarray:
+        return np.clip((rows - self.centre) / self.spread, -5, 5)
+
     def raw(self, rows: np.ndarray) -> np.ndarray:
-        return np.clip((rows - self.centre) / self.spread, -5, 5) @ self.weights
+        return self.scaled(rows) @ self.weights
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         margin = (self.raw(rows) - self.cut) / self.width + np.log(THRESHOLD / (1 - THRESHOLD))
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit(rows: np.ndarray, good: np.ndarray, share_poor: float, steps: int = 400, rate: float = 0.5,
-        decay: float = 1e-4) -> Ranking:
-    """Learn scores from pairs of a good and a poor text; the cut leaves ``share_poor`` of all texts below it.
-
-    With texts of one class only there are no preferences, and every text scores alike.
-    """
-    spread = np.maximum(rows.std(axis=0), 1e-6) if len(rows) else np.ones(rows.shape[1])
-    model = Ranking(rows.mean(axis=0) if len(rows) else np.zeros(rows.shape[1]), spread, np.zeros(rows.shape[1]))
-    if good.all() or not good.any():
-        model.cut = -1.0 if good.any() else 1.0
-        return model
+def fit(scaled: np.ndarray, good: np.ndarray, steps: int = 400, rate: float = 0.5, decay: float = 1e-4,
+        batch_size: int = 4096) -> np.ndarray:
+    """Weights learned from pairs of a good and a poor text of one block, given as standardised features."""
     pick = np.random.default_rng(0)
-    scaled = np.clip((rows - model.centre) / spread, -5, 5)
-    better, worse = (pick.choice(np.flatnonzero(good == kind), PAIRS) for kind in (True, False))
-    difference = scaled[better] - scaled[worse]
+
+    def side(kind: bool) -> np.ndarray:
+        """The texts of one class, each as often as the others, in random order."""
+        at, size = np.flatnonzero(good == kind), max(PAIRS, len(good))
+        return np.concatenate([pick.permutation(at) for _ in range(-(-size // len(at)))])[:size]
+
+    better, worse = side(True), side(False)
+    weights = np.zeros(scaled.shape[1])
     for step in range(steps):
-        batch = difference[pick.integers(0, PAIRS, 4096)]
-        missed = 1 / (1 + np.exp(np.clip(batch @ model.weights, -30, 30)))
-        model.weights += rate / np.sqrt(1 + step / 20) * (missed @ batch / len(batch) - decay * model.weights)
-    scores = model.raw(rows)
-    weight = np.where(good, (1 - share_poor) / good.sum(), share_poor / (~good).sum())
-    order = np.argsort(scores)
-    model.cut = float(scores[order][min(np.searchsorted(np.cumsum(weight[order]), share_poor), len(order) - 1)])
-    model.width = float(max(np.std(scores) / 4, 1e-6))
-    return model
+        at = np.arange(step * batch_size, (step + 1) * batch_size) % len(better)
+        batch = scaled[better[at]] - scaled[worse[at]]
+        missed = 1 / (1 + np.exp(np.clip(batch @ weights, -30, 30)))
+        weights += rate / np.sqrt(1 + step / 20) * (missed @ batch / len(batch) - decay * weights)
+    return weights
 
 
 def _features(texts: list[bytes | None]) -> np.ndarray:
@@ -90,22 +94,56 @@ def _features(texts: list[bytes | None]) -> np.ndarray:
     return np.concatenate(found) if found else features([b""])[:0]
 
 
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("row").flatten().to_numpy().reshape(batch.num_rows, -1)
+
+
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column: str = "doc_id",
-          text_column: str = "text", per_class: int = SAMPLE_PER_CLASS) -> Ranking:
-    """Fit a ranking on documents labelled good (1) or poor (0); only their features reach the caller."""
-    sample, sizes = labelled_sample(docs, labels, label, per_class, id_column, text_column)
+          text_column: str = "text", block: int = BLOCK) -> Ranking:
+    """Fit a ranking on all documents labelled good (1) or poor (0).
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    Their features are stored once. Only sums and quantiles over them, and the weights of each task, reach the caller.
+    With texts of one class only there are no preferences, and every text scores alike.
+    """
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
             rows = _features(batch.column("text").cast(pa.binary()).to_pylist())
-            yield pa.record_batch([batch.column("doc_id"), batch.column("label"),
-                                   pa.array(rows.tolist(), pa.list_(pa.float64()))], names=["doc_id", "label", "row"])
+            yield pa.record_batch([batch.column("label"), pa.array(list(rows), pa.list_(pa.float64()))], names=["label", "row"])
 
-    kind = sample.schema["doc_id"].dataType.simpleString()
-    rows = sorted(sample.mapInArrow(run, f"doc_id {kind}, label int, row array<double>").collect())
+    texts = labelled_texts(docs, labels, label, id_column, text_column).select("text", "label")
+    known = stored(texts.mapInArrow(describe, "label int, row array<double>"), "features")
     width = features([b""]).shape[1]
-    return fit(np.array([row["row"] for row in rows]).reshape(-1, width), np.array([row.label == 1 for row in rows], bool),
-               sizes.get(0, 0) / max(1, sum(sizes.values())))
+    columns = [F.col("row")[i] for i in range(width)]
+    count, share_good, *facts = known.agg(F.count("*"), F.avg("label"), *map(F.avg, columns), *map(F.stddev_pop, columns)).first()
+    if share_good in (None, 0, 1):
+        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), cut=-1.0 if share_good else 1.0)
+    model = Ranking(np.array(facts[:width]), np.maximum(facts[width:], 1e-6), np.zeros(width))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in itertools.chain(small_batches(batches), [None]):
+            if held and (batch is None or size >= block):
+                good = np.concatenate([x.column("label").to_numpy() for x in held]) == 1
+                if good.any() and not good.all():
+                    weights = fit(model.scaled(np.concatenate([_matrix(x) for x in held])), good)
+                    yield pa.record_batch([pa.array([size]), pa.array([weights.tolist()])], names=["size", "weights"])
+                held, size = [], 0
+            if batch is not None:
+                held.append(batch)
+                size += batch.num_rows
+
+    blocks = known.coalesce(count // TASK_TEXTS + 1).mapInArrow(learn, "size long, weights array<double>")
+    means = [F.sum(F.col("size") * F.col("weights")[i]) / F.sum("size") for i in range(width)]
+    model.weights = np.array(blocks.agg(*means).first(), float)
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array(model.raw(_matrix(batch)))], names=["score"])
+
+    model.cut, deviation = known.mapInArrow(rank, "score double").agg(
+        F.percentile_approx("score", 1 - share_good, 10_000), F.stddev_pop("score")).first()
+    model.width = max(deviation / 4, 1e-6)
+    return model
 
 
 def score(docs: DataFrame, model: Ranking, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

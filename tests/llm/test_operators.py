@@ -128,12 +128,21 @@ def test_classifiers_tell_held_out_texts_apart(spark, odd):
     assert quality_ranking.score(empty, quality_ranking.train(empty, empty)).count() == 0
 
 
+def test_blocks_of_texts_make_one_model(spark):
+    # made-up labels: toxic texts hold an invented insult and poor ones are full of symbols; blocks hold about 100 texts
+    rows = [(i, prose(i, 40) + (" zwamneus %%% $$$ ###" * 5 if i % 4 == 0 else ""), int(i % 4 == 0), int(i % 4 != 0))
+            for i in range(480)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, quality int")
+    model, ranking = toxicity.train(docs, docs, block_grams=2_000), quality_ranking.train(docs, docs, block=100)
+    for scored, label in ((toxicity.score(docs, model), "toxic"), (quality_ranking.score(docs, ranking), "quality")):
+        assert scored.join(docs, "doc_id").where((F.col("score") >= 0.3).cast("int") == F.col(label)).count() >= 478
+
+
 def test_repeated_rows_leave_the_labelled_sample_whole(spark):
     rows = [(i, f"tekst {i}", i % 2) for i in range(12) for _ in range(40 if i < 8 else 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    sample, sizes = toxicity.labelled_sample(docs, docs, "toxic", 5)
-    found = sample.collect()
-    assert sizes == {0: 6, 1: 6} and len(found) == len({r.doc_id for r in found}) == 10
+    found = toxicity.labelled_texts(docs, docs, "toxic").collect()
+    assert Counter(r.label for r in found) == {0: 6, 1: 6} and len(found) == len({r.doc_id for r in found}) == 12
     assert all(r.text == f"tekst {r.doc_id}" and r.label == r.doc_id % 2 for r in found)
 
 
