@@ -46,7 +46,10 @@ def encode(encoder: TextEncoder, text: str | None) -> bytes:
 
 
 def encoded_parts(docs: DataFrame, tokenizer: str, end_id: int, id_column: str, text_column: str) -> DataFrame:
-    """The first pass, stored: part, before (ids before the document in its part), doc_id, n_tokens and ids."""
+    """The first pass, stored: part, before (ids before the document in its part), doc_id, n_tokens and ids.
+
+    The ids are integers of two bytes where the vocabulary allows it, else of four.
+    """
     with open(tokenizer, encoding="utf-8") as source:
         definition = docs.sparkSession.sparkContext.broadcast(source.read())
 
@@ -56,13 +59,12 @@ def encoded_parts(docs: DataFrame, tokenizer: str, end_id: int, id_column: str,
             texts = batch.column(1).to_pylist()
             long = [text is not None and len(text) > SLICE for text in texts]
             short = iter(encoder.encode([text for text, is_long in zip(texts, long) if not is_long]))
-            ids = [np.frombuffer(encode(encoder, text) if is_long else next(short), encoder.dtype).astype("<u4")
-                   for text, is_long in zip(texts, long)]
-            sizes = np.array([len(x) for x in ids])
+            ids = [encode(encoder, text) if is_long else next(short) for text, is_long in zip(texts, long)]
+            sizes = np.array([len(x) for x in ids]) // encoder.dtype.itemsize
             before = total + np.cumsum(sizes) - sizes
             total += int(sizes.sum())
             yield pa.record_batch([pa.array(np.full(len(ids), part)), pa.array(before), batch.column(0), pa.array(sizes),
-                                   pa.array([x.tobytes() for x in ids], pa.binary())],
+                                   pa.array(ids, pa.binary())],
                                   names=["part", "before", "doc_id", "n_tokens", "ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()
@@ -118,7 +120,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id"
     # One row of two numbers for each task of the first pass.
     bases = encoded.groupBy("part").agg(F.sum("n_tokens").alias("total")).select(
         "part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    placed = encoded.join(F.broadcast(bases), "part").select((F.col("base") + F.col("before")).alias("place"), "doc_id", "ids")
+    placed = encoded.join(F.broadcast(bases), "part").select((F.col("base") + F.col("before")).alias("place"), "doc_id",
+                                                              "n_tokens", "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.int64()
@@ -127,8 +130,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id"
             nonlocal kind
             for batch in small_batches(batches):
                 kind = batch.column("doc_id").type
-                yield from zip(batch.column("place").to_pylist(), batch.column("doc_id").to_pylist(),
-                               (np.frombuffer(ids, "<u4") for ids in batch.column("ids").to_pylist()))
+                place, doc_id, n_tokens, ids = (batch.column(x).to_pylist() for x in ("place", "doc_id", "n_tokens", "ids"))
+                yield from zip(place, doc_id, (np.frombuffer(x, f"<u{len(x) // n}") for x, n in zip(ids, n_tokens)))
 
         found = windows(rows(), length)
         while held := list(itertools.islice(found, 500)):
@@ -136,7 +139,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id"
             yield pa.record_batch({
                 "sequence_id": pa.array([x.first // length for x in held]),
                 "size": pa.array([x.end - x.first for x in held]),
-                "ids": pa.array([np.concatenate(x.ids).tobytes() for x in held], pa.binary()),
+                "ids": pa.array([np.concatenate(x.ids).astype("<u4").tobytes() for x in held], pa.binary()),
                 "pieces": pa.array([x.pieces for x in held], pa.list_(pa.struct([("doc_id", kind), *counts])))})
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
