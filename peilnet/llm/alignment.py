@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from peilnet.llm.storage import small_batches, stored
+from peilnet.llm.storage import release_memory, small_batches, stored
 
 #: No token of either kind reaches over a single space between two other characters.
 CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -36,6 +36,8 @@ MEMO_WORDS, MEMO_CHARACTERS = 100_000, 1 << 23
 TOGETHER = 500
 #: A block is closed at so many documents or so many pairs of a document and a token pair.
 BLOCK_DOCUMENTS, BLOCK_LINKS = 1 << 15, 1 << 19
+#: Postings leave a worker in batches of so many rows.
+POSTING_ROWS = 1 << 14
 
 INDEX_TYPES = {"block": pa.int64(), "position": pa.int32(), "doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(),
                "n_groups": pa.int64(), "n_links": pa.int64(), "groups": pa.string(),
@@ -211,7 +213,7 @@ def align_texts(table: Words, texts: list[str | None]) -> list[Document]:
 
 
 def postings(links: np.ndarray, positions: np.ndarray, size: int) -> Iterator[dict[str, pa.Array]]:
-    """A block's inverted index, plane by plane: each pair with the bitmap of its documents.
+    """A block's inverted index, plane by plane: each pair with the bitmap of its documents, ``POSTING_ROWS`` at a time.
 
     A bitmap over ``size`` positions is a list of 16-bit positions, or one bit for each position if that is shorter.
     """
@@ -221,16 +223,18 @@ def postings(links: np.ndarray, positions: np.ndarray, size: int) -> Iterator[di
     for plane in range(int(further.max(initial=0)).bit_length() + 1):
         marked = np.flatnonzero(further >> (plane - 1) & 1) if plane else np.arange(len(links))
         pairs, held = links[marked, 0], positions[marked]
-        first = np.flatnonzero(np.diff(pairs, prepend=-1))
-        count = np.diff(first, append=len(pairs))
+        starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+        counts = np.diff(starts, append=len(pairs))
         listed = held.astype("<u2").tobytes()
-        bitmaps = [listed[2 * at:2 * (at + n)] for at, n in zip(first.tolist(), count.tolist())]
-        for row in np.flatnonzero(2 * count > dense).tolist():
-            bits = np.zeros(8 * dense, bool)
-            bits[held[first[row]:first[row] + count[row]]] = True
-            bitmaps[row] = np.packbits(bits).tobytes()
-        yield {"pair": pa.array(pairs[first]), "plane": pa.array(np.full(len(first), plane, np.int32)),
-               "n_documents": pa.array(count), "documents": pa.array(bitmaps, pa.binary())}
+        for row in range(0, len(starts), POSTING_ROWS):
+            first, count = starts[row:row + POSTING_ROWS], counts[row:row + POSTING_ROWS]
+            bitmaps = [listed[2 * at:2 * (at + n)] for at, n in zip(first.tolist(), count.tolist())]
+            for wide in np.flatnonzero(2 * count > dense).tolist():
+                bits = np.zeros(8 * dense, bool)
+                bits[held[first[wide]:first[wide] + count[wide]]] = True
+                bitmaps[wide] = np.packbits(bits).tobytes()
+            yield {"pair": pa.array(pairs[first]), "plane": pa.array(np.full(len(first), plane, np.int32)),
+                   "n_documents": pa.array(count), "documents": pa.array(bitmaps, pa.binary())}
 
 
 def positions_in(bitmap: bytes, count: int) -> np.ndarray:
@@ -261,7 +265,7 @@ def index_alignments(docs: DataFrame, byte_level: str, pieces: str, id_column: s
         definitions = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
     kind = docs.schema[id_column].dataType.simpleString()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, block, size = _words(*definitions.value), TaskContext.get().partitionId() << 32, 0
         links, positions, held = [], [], 0
 
@@ -281,6 +285,7 @@ def index_alignments(docs: DataFrame, byte_level: str, pieces: str, id_column: s
             if size + len(found) > BLOCK_DOCUMENTS or held > BLOCK_LINKS:
                 yield from close()
                 block, size, links, positions, held = block + 1, 0, [], [], 0
+                release_memory()
             pairs = [summed(np.concatenate(document.pairs)) for document in found]
             links += pairs
             positions += [np.full(len(x), size + at) for at, x in enumerate(pairs)]
@@ -294,6 +299,10 @@ def index_alignments(docs: DataFrame, byte_level: str, pieces: str, id_column: s
             size += len(found)
         yield from close()
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from indexed(batches)
+        release_memory()  # the worker stays while later stages run
+
     return stored(docs.select(F.col(id_column), F.col(text_column)).mapInArrow(
         run, f"block long, position int, doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups string, "
              "pair long, plane int, n_documents long, documents binary"), "alignments")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 import uuid
 from collections.abc import Iterator
@@ -35,6 +36,14 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterato
             yield batch.slice(at, rows)
 
 
+def release_memory() -> None:
+    """Give memory that is free within this process back to the machine, so that an idle worker holds little."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def file_system(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a Hadoop-style location, and the path within it."""
     if "://" in location and not location.startswith("file:"):

@@ -8,7 +8,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from peilnet.llm import alignment, queries
+from peilnet.llm import alignment, queries, storage
 
 TEXTS = ["the water level rises, the water level falls", "ends with a space ", "x ", "the the the the", "  two  spaces \n\n and\tmore", "漢字 é😀 end",
          "a▁b is not given back", None, "", " ", "x" * 300, "-" * 100 + " <|endoftext|> </s>", "the water level rises, the water level falls"]
@@ -83,3 +83,23 @@ def test_odd_and_missing_documents(odd, files):
     empty = alignment.index_alignments(odd.limit(0), *files)
     assert alignment.alignments(empty).count() == 0
     assert alignment.link_scores(empty, alignment.pair_counts(empty)).count() == 0
+
+
+def test_postings_leave_in_small_batches(monkeypatch):
+    monkeypatch.setattr(alignment, "POSTING_ROWS", 4)
+    links = np.stack([np.arange(10), np.full(10, 2)], axis=1)
+    parts = [(part["plane"][0].as_py(), part["pair"].to_pylist()) for part in alignment.postings(links, np.arange(10), 10)]
+    assert parts == [(plane, pairs) for plane in (0, 1) for pairs in ([0, 1, 2, 3], [4, 5, 6, 7], [8, 9])]
+
+
+def test_a_worker_gives_free_memory_back():
+    def held():
+        with open("/proc/self/status") as status:
+            return next(int(line.split()[1]) for line in status if line.startswith("VmRSS"))
+
+    blocks = [bytes(50_000) for _ in range(4_000)]
+    last = blocks.pop()  # it keeps the allocator from shrinking by itself
+    del blocks
+    before = held()
+    storage.release_memory()
+    assert held() < before - 100_000 and last
